@@ -128,3 +128,19 @@ def all_present(cols: Iterable[str]) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+def utc_day_start(d: str | Column) -> Column:
+    """The instant a calendar date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(col_(d)).cast("long") * 86400)
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / 86_400_000_000).cast("int"))
+
+
+def money_percent(part: str | Column, whole: str | Column) -> Column:
+    """100 * part / whole as a double, NULL when whole is NULL or zero (no rounding)."""
+    w = col_(whole).cast("double")
+    return F.when(w != 0, F.lit(100.0) * col_(part).cast("double") / w)
