@@ -386,3 +386,10 @@ g AS (
   FROM c GROUP BY month)
 SELECT month, closed_spend, final_spend, CAST(final_spend - closed_spend AS DECIMAL(28, 2)) AS delta,
        late_lines, restated_lines FROM g"""
+
+
+def spend_forecast_model(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Per App, a linear trend of monthly spend and a forecast of the next ``horizon`` months."""
+    from statlake.operators.forecast import spend_forecast
+
+    return spend_forecast(current(spark, root), horizon)

@@ -181,6 +181,8 @@ FROM j
 ORDER BY yearID NULLS FIRST, teamID NULLS FIRST
 """
 
+TEAM_EFFICIENCY_PREVIEW_SQL = TEAM_EFFICIENCY_SQL + "LIMIT 10\n"
+
 TEAM_EFFICIENCY_GATED_SQL = TEAM_EFFICIENCY_SQL.replace(
     "FROM batting GROUP BY",
     "FROM batting WHERE playerID IS NOT NULL AND yearID IS NOT NULL AND teamID IS NOT NULL GROUP BY",

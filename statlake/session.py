@@ -7,7 +7,6 @@ exist for command-line runs and for finding the shared work folder a cluster nam
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,9 +60,21 @@ def join_path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name.lstrip("/")
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def local_exists(path: str) -> bool:
-    return os.path.exists(path.replace("file:", ""))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (any Hadoop-compatible store)."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder; empty if the folder does not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
