@@ -27,7 +27,11 @@ from statlake.operators.ledger import known_at
 from statlake.specs import TAGS
 
 MONEY = "decimal(28,2)"
-ZERO = F.lit(0).cast("decimal(18,2)")
+
+
+def _zero():
+    """0.00 as a ledger amount (built per call: a Column needs an active session)."""
+    return F.lit(0).cast("decimal(18,2)")
 
 
 def spend_by(ledger: DataFrame, dims: Sequence[str | object]) -> DataFrame:
@@ -39,7 +43,7 @@ def spend_by(ledger: DataFrame, dims: Sequence[str | object]) -> DataFrame:
 
 def total_spend(ledger: DataFrame):
     """Ledger-wide spend as a scalar column (0.00 for an empty ledger)."""
-    return ledger.agg(F.coalesce(F.sum("amount"), ZERO).cast(MONEY)).scalar()
+    return ledger.agg(F.coalesce(F.sum("amount"), _zero()).cast(MONEY)).scalar()
 
 
 def with_share(df: DataFrame, total, col: str = "spend") -> DataFrame:
@@ -69,7 +73,7 @@ def cost_drivers_ranked(ledger: DataFrame) -> DataFrame:
 
 def cost_total(ledger: DataFrame) -> DataFrame:
     return ledger.agg(
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("spend"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("spend"),
         F.count(F.lit(1)).alias("lines"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
@@ -100,9 +104,9 @@ def tag_coverage(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
 def tag_coverage_by_spend(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     """Per tag: spend on lines carrying it, all spend, and the percent of spend."""
     wide = ledger.agg(
-        F.coalesce(F.sum("amount"), ZERO).cast(MONEY).alias("_total"),
+        F.coalesce(F.sum("amount"), _zero()).cast(MONEY).alias("_total"),
         *[
-            F.coalesce(F.sum(F.when(is_present(t), F.col("amount"))), ZERO).cast(MONEY).alias(f"_s_{t}")
+            F.coalesce(F.sum(F.when(is_present(t), F.col("amount"))), _zero()).cast(MONEY).alias(f"_s_{t}")
             for t in tags
         ],
     )
@@ -188,8 +192,8 @@ def compute_spot_share(ledger: DataFrame) -> DataFrame:
         compute.where(od | spot)
         .groupBy(month_start("date").alias("month"))
         .agg(
-            F.coalesce(F.sum(F.when(od, F.col("amount"))), ZERO).cast(MONEY).alias("ondemand_spend"),
-            F.coalesce(F.sum(F.when(spot, F.col("amount"))), ZERO).cast(MONEY).alias("spot_spend"),
+            F.coalesce(F.sum(F.when(od, F.col("amount"))), _zero()).cast(MONEY).alias("ondemand_spend"),
+            F.coalesce(F.sum(F.when(spot, F.col("amount"))), _zero()).cast(MONEY).alias("spot_spend"),
         )
     )
     both = (F.col("ondemand_spend") + F.col("spot_spend")).cast(MONEY)
@@ -209,8 +213,8 @@ def savings_estimate(ledger: DataFrame) -> DataFrame:
     stored = (F.col("service") == "object-storage") & F.col("usage_type").startswith(STORED_BYTES_PREFIX)
     base = ledger.agg(
         F.count_distinct(month_start("date")).alias("months"),
-        F.coalesce(F.sum(F.when(cat == "ondemand_compute", F.col("amount"))), ZERO).alias("od"),
-        F.coalesce(F.sum(F.when(stored, F.col("amount"))), ZERO).alias("stored"),
+        F.coalesce(F.sum(F.when(cat == "ondemand_compute", F.col("amount"))), _zero()).alias("od"),
+        F.coalesce(F.sum(F.when(stored, F.col("amount"))), _zero()).alias("stored"),
     )
     months = F.col("months")
     od_base = F.when(months != 0, F.col("od").cast("double") / months)
