@@ -14,11 +14,11 @@ staging folder, and a logged batch is never merged again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from statlake.functions.columns import month_start, utc_date
+from statlake.functions.columns import month_start, utc_date, utc_day_start
 from statlake.operators.ledger import current_ledger
 from statlake.session import join_path, path_exists, scratch_path
 from statlake.sources.sinks import replace_partitions
@@ -64,43 +64,56 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, staging:
     replace_partitions(spark.read.schema(STORED_SCHEMA).parquet(staging), table_path, [PARTITION])
 
 
+def _batch_bounds(spark: SparkSession, exports: DataFrame, period: str) -> list[tuple[str, object, object]]:
+    """Export periods present in ``exports`` as (key, start, end) UTC day boundaries.
+
+    Only the distinct period starts are collected (one row per day or month).
+    """
+    day = utc_date("exported_at")
+    start = F.trunc(day, "month") if period == "month" else day
+    end = F.add_months(start, 1) if period == "month" else F.date_add(start, 1)
+    rows = (
+        exports.select(start.alias("s"), end.alias("e"))
+        .distinct()
+        .select(F.date_format("s", "yyyy-MM-dd").alias("k"), utc_day_start("s").alias("s"), utc_day_start("e").alias("e"))
+        .collect()
+    )
+    return sorted((r.k, r.s, r.e) for r in rows)
+
+
 def upsert_ledger(
     spark: SparkSession,
     exports: DataFrame,
     table_path: str,
     log_path: str,
-    batch_of: Column | None = None,
+    period: str = "day",
 ) -> DataFrame:
-    """Merge every not-yet-merged batch of ``exports`` in batch order; return the ledger.
+    """Merge every not-yet-merged export batch in time order; return the curated ledger.
 
-    ``batch_of`` assigns rows to batches (default: the UTC calendar day of exported_at).
-    Batch keys are the only thing collected on the driver.
+    A batch is the rows exported in one UTC calendar day (or month, with ``period="month"``).
+    Each batch is selected with a range filter on exported_at, which reaches the Parquet scan.
     """
-    key = (batch_of if batch_of is not None else utc_date("exported_at")).cast("string")
-    keyed = exports.withColumn("_batch", key)
-    keys = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
     log = _read_or_none(spark, log_path, LOG_SCHEMA)
     done = {r[0] for r in log.collect()} if log is not None else set()
-    for k in keys:
-        if k in done:
+    for key, start, end in _batch_bounds(spark, exports, period):
+        if key in done:
             continue
-        batch = keyed.where(F.col("_batch") == k).drop("_batch")
-        merge_batch(spark, table_path, batch, join_path(log_path + "_staging", f"batch={k}"))
-        spark.createDataFrame([(k,)], LOG_SCHEMA).write.mode("append").parquet(log_path)
+        batch = exports.where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
+        merge_batch(spark, table_path, batch, join_path(log_path + "_staging", f"batch={key}"))
+        spark.createDataFrame([(key,)], LOG_SCHEMA).write.mode("append").parquet(log_path)
     return read_current_ledger(spark, table_path)
 
 
 def ledger_current_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The curated current ledger built by merging cost_lines in export batches.
 
-    Batches here are export months: merging is order-insensitive within the greatest-export
+    Batches here are export months: merging is order-insensitive under the greatest-export
     rule, so the final table equals the one built from daily batches.
     """
     work = scratch_path(spark, "ledger_upsert")
     lines = read_table(spark, root, "cost_lines")
     return upsert_ledger(
-        spark, lines, join_path(work, "ledger"), join_path(work, "merged_batches"),
-        batch_of=F.date_format(utc_date("exported_at"), "yyyy-MM"),
+        spark, lines, join_path(work, "ledger"), join_path(work, "merged_batches"), period="month"
     )
 
 

@@ -55,23 +55,42 @@ SPEND_STATE_SCHEMA = StructType(
 
 
 def _line_transitions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one line_id: emit retract/add deltas for each version later than the stored one."""
-    frame = pd.concat(list(pdfs), ignore_index=True)
-    frame = frame.sort_values("t", kind="stable").drop_duplicates("t", keep="last")
-    cur = state.get if state.exists else None
-    out = []
-    for row in frame.itertuples(index=False):
-        t = int(row.t)
+    """For one line_id: emit retract/add deltas for each version later than the stored one.
+
+    Works on plain lists: most lines arrive once, and pandas operations on one-row frames
+    would cost more than the logic itself.
+    """
+    ts, apps, months, cents = [], [], [], []
+    for pdf in pdfs:
+        ts += pdf["t"].tolist()
+        apps += pdf["App"].tolist()
+        months += pdf["month_day"].tolist()
+        cents += pdf["cents"].tolist()
+    cur = tuple(state.get) if state.exists else None
+    out_app, out_month, out_cents, out_lines, out_t = [], [], [], [], []
+    for i in sorted(range(len(ts)), key=ts.__getitem__):
+        t = ts[i]
         if cur is not None and t <= cur[0]:
             continue
-        app = None if pd.isna(row.App) else row.App
+        app = apps[i] if isinstance(apps[i], str) else None
         if cur is not None:
-            out.append((cur[1], cur[2], -cur[3], -1, t))
-        out.append((app, int(row.month_day), int(row.cents), 1, t))
-        cur = (t, app, int(row.month_day), int(row.cents))
+            out_app.append(cur[1])
+            out_month.append(cur[2])
+            out_cents.append(-cur[3])
+            out_lines.append(-1)
+            out_t.append(t)
+        out_app.append(app)
+        out_month.append(months[i])
+        out_cents.append(cents[i])
+        out_lines.append(1)
+        out_t.append(t)
+        cur = (t, app, months[i], cents[i])
     if cur is not None:
         state.update(cur)
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
+    yield pd.DataFrame(
+        {"App": out_app, "month_day": out_month, "d_cents": out_cents, "d_lines": out_lines, "t": out_t},
+        copy=False,
+    )
 
 
 def ledger_deltas(exports: DataFrame) -> DataFrame:
