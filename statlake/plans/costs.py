@@ -174,7 +174,7 @@ def cost_report_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the cost queries return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the cost queries return, for tests.
 
 # A tag is present when it holds a character outside Unicode white space.
 _PRESENT = r"regexp_matches({c}, '[^\t\n\x0B\f\r\x{{85}}\pZ]')"

@@ -157,7 +157,7 @@ def school_alumni_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the efficiency queries return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the efficiency queries return, for tests.
 # Exact half-away-from-zero rounding of n / d to 4 decimals: (20000 n + d) // (2 d) / 10000.
 
 TEAM_EFFICIENCY_SQL = """

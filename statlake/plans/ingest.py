@@ -304,7 +304,7 @@ def incremental_year_merge(spark: SparkSession, root: str) -> DataFrame:
     return read_back(spark, path, BATTING.schema)
 
 
-# Reference SQL (DuckDB dialect) stating what the table-level quality reports return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the table-level quality reports return, for tests.
 
 _GATES = {
     "Batting": "playerID IS NOT NULL AND yearID IS NOT NULL AND teamID IS NOT NULL",

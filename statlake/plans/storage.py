@@ -24,7 +24,7 @@ def storage_footprint(spark: SparkSession, root: str) -> DataFrame:
     return storage.storage_footprint(read_table(spark, root, "stored_objects"))
 
 
-# Reference SQL (DuckDB dialect) stating what the inventory queries return, for tests.
+# Expected-result SQL (DuckDB dialect) stating what the inventory queries return, for tests.
 
 RETENTION_TIER_SQL = """
 WITH o AS (SELECT DISTINCT ON (path) * FROM stored_objects WHERE bucket = 'raw-landing-7f3a')

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL agrees with it, on clean and on odd tables."""
+"""Every query with expected-result SQL agrees with it (run in DuckDB), on clean and odd tables."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ SLOW_ON_ODD = {ledger_merge.ledger_current_upsert}
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_dir, dataset, job, sql):
+def test_query_matches_expected_result_sql(spark, data_dir, dataset, job, sql):
     if dataset == "odd" and job in SLOW_ON_ODD:
         pytest.skip("covered on the clean tables")
     root = os.path.join(data_dir, dataset)
