@@ -61,7 +61,8 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, staging:
             existing = stored.join(months, PARTITION, "left_semi")
             merged = current_ledger(existing.unionByName(incoming))
         merged.write.mode("overwrite").parquet(staging)
-    replace_partitions(spark.read.schema(STORED_SCHEMA).parquet(staging), table_path, [PARTITION])
+    # The staged rows are one batch's touched months, already few files: no extra shuffle.
+    replace_partitions(spark.read.schema(STORED_SCHEMA).parquet(staging), table_path, [PARTITION], rebalance=False)
 
 
 def _batch_bounds(spark: SparkSession, exports: DataFrame, period: str) -> list[tuple[str, object, object]]:

@@ -56,11 +56,11 @@ def write_table(
     return fmt
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
+    out = df.hint("rebalance", *partition_by) if rebalance else df
     (
-        df.hint("rebalance", *partition_by)
-        .write.format(PARQUET)
+        out.write.format(PARQUET)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
