@@ -82,12 +82,19 @@ def infer_column_types(lines: DataFrame) -> list[tuple[str, str]]:
 
     One distributed pass: every data field is paired with its file's header name and checked
     against integer and decimal patterns; the per-name verdicts (one row per column name) are
-    the only thing brought to the driver.
+    the only thing brought to the driver. Names match case-insensitively and keep the
+    spelling of their first appearance.
     """
-    headers = landing.header_names(lines).select(
-        "file_name", F.posexplode("_h").alias("pos", "name")
+    spelled = lines.where(F.col("line_no") == 1).select(
+        "file_name",
+        F.posexplode(F.transform(landing.tokens(), lambda t: F.coalesce(landing.field_value(t), F.lit("")))).alias(
+            "pos", "spelling"
+        ),
+    )
+    headers = spelled.withColumn("name", F.lower("spelling"))
+    first_seen = headers.groupBy("name").agg(
+        F.min("pos").alias("pos"), F.min_by("spelling", F.struct("pos", "file_name")).alias("spelling")
     )
-    first_seen = headers.groupBy("name").agg(F.min("pos").alias("pos"))
     fields = landing.data_lines(lines).select(
         "file_name", F.posexplode(landing.tokens()).alias("pos", "raw")
     )
@@ -109,7 +116,7 @@ def infer_column_types(lines: DataFrame) -> list[tuple[str, str]]:
             t = "double"
         else:
             t = "string"
-        out.append((r["name"], t))
+        out.append((r["spelling"], t))
     return out
 
 

@@ -116,19 +116,23 @@ class SpendTable:
         self.alert_cents = alert_cents
 
     def latest_before(self, batch_id: int) -> DataFrame:
-        """The newest committed version older than ``batch_id`` (empty before the first)."""
-        versions = [
-            int(n[2:]) for n in child_names(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit()
-        ]
-        older = [v for v in versions if v < batch_id]
-        if not older:
-            return self.spark.createDataFrame([], SPEND_STATE_SCHEMA)
-        last = max(older)
-        return (
-            self.spark.read.schema(StructType(SPEND_STATE_SCHEMA.fields[:-1]))
-            .parquet(f"{self.root}/v={last}")
-            .withColumn("v", F.lit(last).cast("long"))
+        """The newest complete version older than ``batch_id`` (empty before the first).
+
+        A version counts once its write committed (it holds ``_SUCCESS``), so a version left
+        half-written by a failed attempt is never read; the replay of that batch rewrites it.
+        """
+        versions = sorted(
+            (int(n[2:]) for n in child_names(self.spark, self.root) if n.startswith("v=") and n[2:].isdigit()),
+            reverse=True,
         )
+        for v in versions:
+            if v < batch_id and "_SUCCESS" in child_names(self.spark, f"{self.root}/v={v}"):
+                return (
+                    self.spark.read.schema(StructType(SPEND_STATE_SCHEMA.fields[:-1]))
+                    .parquet(f"{self.root}/v={v}")
+                    .withColumn("v", F.lit(v).cast("long"))
+                )
+        return self.spark.createDataFrame([], SPEND_STATE_SCHEMA)
 
     def current(self) -> DataFrame:
         """The newest version of the table."""

@@ -122,6 +122,6 @@ def test_inferred_scan_types_columns_from_data(spark):
     lines = lines_of(spark, "landing/i/Batting.csv", ["playerID,yearID,AB,avg", "p,2000,3,0.5", "q,xx,4,1"])
     df = landing_jobs.scan_inferred(lines, "Batting")
     types = dict(df.dtypes)
-    assert types["playerid"] == "string" and types["yearid"] == "string"
-    assert types["ab"] == "int" and types["avg"] == "double"
+    assert types["playerID"] == "string" and types["yearID"] == "string"
+    assert types["AB"] == "int" and types["avg"] == "double"
     assert df.count() == 2
