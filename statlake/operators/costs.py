@@ -335,7 +335,9 @@ def ledger_quality_report(spark: SparkSession, lines: DataFrame, hist: DataFrame
     from statlake.operators.ledger import arrived_after
 
     rows = lines.agg(F.count(F.lit(1))).scalar()
-    distinct_rows = lines.distinct().agg(F.count(F.lit(1))).scalar()
+    # Rows equal in (line_id, exported_at) are copies of one export line, so distinct whole
+    # rows are distinct (line_id, exported_at) pairs: two columns to shuffle instead of all.
+    distinct_rows = lines.select("line_id", "exported_at").distinct().agg(F.count(F.lit(1))).scalar()
     lacking = F.lit(False)
     for t in tags:
         lacking = lacking | ~is_present(t)

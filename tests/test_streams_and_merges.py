@@ -139,6 +139,20 @@ def test_ledger_upsert_resumes_and_ignores_remerges(spark, tmp_path):
     assert got.count() == 6
 
 
+def test_ledger_upsert_replays_a_batch_staged_before_a_stop(spark, tmp_path):
+    from statlake.plans.ledger_merge import merge_batch
+
+    rows = [r for d in DELIVERIES.values() for r in d]
+    exports = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    table, log = str(tmp_path / "ledger"), str(tmp_path / "log")
+    upsert_ledger(spark, exports.where(F.col("exported_at") < F.lit(ts(2))), table, log)
+    # A stop after staging and replacing day 2, before it was logged.
+    day2 = exports.where((F.col("exported_at") >= F.lit(ts(2))) & (F.col("exported_at") < F.lit(ts(3))))
+    merge_batch(spark, table, day2, str(tmp_path / "log_staging" / "batch=2025-01-02"))
+    got = upsert_ledger(spark, exports, table, log)
+    assert canon(got.collect()) == canon(ledger.current_ledger(exports).collect())
+
+
 def test_forecast_recovers_a_linear_trend_and_predicts_held_out_months(spark):
     # Made-up monthly spend: 100 + 10 per month for 12 months, then 3 held-out months.
     rows = []
