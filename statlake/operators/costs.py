@@ -23,7 +23,7 @@ from statlake.functions.columns import (
     tag_or_untagged,
     utc_day_start,
 )
-from statlake.operators.ledger import known_at
+from statlake.operators.ledger import arrived_after, known_at
 from statlake.specs import TAGS
 
 MONEY = "decimal(28,2)"
@@ -332,8 +332,6 @@ def ledger_quality_report(spark: SparkSession, lines: DataFrame, hist: DataFrame
 
     ``hist`` is the line history of ``lines``; its latest versions form the current ledger.
     """
-    from statlake.operators.ledger import arrived_after
-
     rows = lines.agg(F.count(F.lit(1))).scalar()
     # Rows equal in (line_id, exported_at) are copies of one export line, so distinct whole
     # rows are distinct (line_id, exported_at) pairs: two columns to shuffle instead of all.
