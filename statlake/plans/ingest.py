@@ -117,6 +117,18 @@ def ingest_curated_tables(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, landed_tables(spark, root), scratch_path(spark, "curated"))
 
 
+def dq_report(spark: SparkSession, root: str) -> DataFrame:
+    """Gate counts per landed table without writing anything: a dry run of the daily ingestion.
+
+    One aggregation pass per table; the counts equal those the ingestion reports.
+    """
+    parts = [quality.dq_report(declared(df, spec), spec) for spec, df in landed_tables(spark, root)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
 

@@ -22,13 +22,16 @@ def read_typed(
     schema: StructType,
     keep_corrupt: bool = False,
     strict_header: bool = False,
+    recursive: bool = False,
 ) -> DataFrame:
     """Read headered CSV with a fixed schema bound by position.
 
     Malformed fields become NULL and extra fields are ignored (permissive mode). With
-    ``keep_corrupt`` the raw text of a malformed line is kept in ``_corrupt``; the frame is
-    then cached, since Spark only detects malformed lines when every column is parsed. With
-    ``strict_header`` a header whose names differ from the schema fails the read.
+    ``keep_corrupt`` the raw text of a malformed line is kept in ``_corrupt``. Spark detects a
+    malformed line only when every column is parsed, so read ``_corrupt`` together with all
+    columns (as a write or a full select does), never on its own. With
+    ``strict_header`` a header whose names differ from the schema fails the read. With
+    ``recursive`` every CSV file below ``path`` is read, whatever its folder names.
     """
     read_schema = schema
     if keep_corrupt:
@@ -39,10 +42,11 @@ def read_typed(
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("escape", '"')
         .option("enforceSchema", "false" if strict_header else "true")
+        .option("recursiveFileLookup", "true" if recursive else "false")
         .schema(read_schema)
         .csv(path)
     )
-    return df.cache() if keep_corrupt else df
+    return df
 
 
 def read_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -23,6 +23,7 @@ CASES = [
     (efficiency.team_payroll_rank, efficiency.TEAM_PAYROLL_RANK_SQL),
     (efficiency.school_alumni_counts, efficiency.SCHOOL_ALUMNI_COUNTS_SQL),
     (ingest.ingest_curated_tables, ingest.INGEST_CURATED_TABLES_SQL),
+    (ingest.dq_report, ingest.INGEST_CURATED_TABLES_SQL),
     (ingest.dq_quarantine, ingest.DQ_QUARANTINE_SQL),
     (ingest.duplicate_rows_report, ingest.DUPLICATE_ROWS_REPORT_SQL),
     (ingest.orphan_keys_report, ingest.ORPHAN_KEYS_REPORT_SQL),
