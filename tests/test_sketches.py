@@ -39,3 +39,22 @@ def test_approx_percentiles_are_values_with_ranks_near_the_quantile(spark, data_
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks, (year, q)
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (year, q)
+
+
+def test_large_groups_take_the_sketch_and_stay_within_bounds(spark):
+    from pyspark.sql import functions as F
+
+    from statlake.operators.baseball import approx_players_per_team_year
+
+    big = spark.range(20000).select(
+        F.concat(F.lit("p"), F.col("id").cast("string")).alias("playerID"),
+        F.lit("BIG").alias("teamID"),
+        F.lit(2000).alias("yearID"),
+    )
+    small = spark.createDataFrame(
+        [("a", "SML", 2000), ("b", "SML", 2000), ("b", "SML", 2000), ("c", None, None)],
+        "playerID string, teamID string, yearID int",
+    )
+    got = {(r.teamID, r.yearID): r.players for r in approx_players_per_team_year(big.unionByName(small)).collect()}
+    assert got[("SML", 2000)] == 2 and got[(None, None)] == 1
+    assert abs(got[("BIG", 2000)] - 20000) <= 0.05 * 20000
