@@ -7,7 +7,7 @@ column). Within those months the row with the greatest exported_at wins, so new
 inserted, restated lines replaced, and re-deliveries change nothing.
 
 Each merge first writes its result to a staging folder named after the batch, then replaces
-the touched month partitions from it, then records the batch in a progress log. A run stopped
+the touched month partitions from it, then records the batch in a progress log (one marker file per merged batch). A run stopped
 at any point resumes from the log: a batch that is staged but not logged is replayed from its
 staging folder, and a logged batch is never merged again.
 """
@@ -16,17 +16,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from statlake.functions.columns import month_start, utc_date, utc_day_start
 from statlake.operators.ledger import current_ledger
-from statlake.session import join_path, path_exists, scratch_path
+from statlake.session import child_names, join_path, path_exists, scratch_path, touch
 from statlake.sources.sinks import replace_partitions
 from statlake.sources.tables import read_table
 from statlake.specs import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 PARTITION = "usage_month"
-LOG_SCHEMA = StructType([StructField("batch", StringType())])
 STORED_SCHEMA = StructType([*LEDGER_SCHEMA.fields, StructField(PARTITION, LEDGER_SCHEMA["date"].dataType)])
 
 
@@ -94,14 +93,13 @@ def upsert_ledger(
     A batch is the rows exported in one UTC calendar day (or month, with ``period="month"``).
     Each batch is selected with a range filter on exported_at, which reaches the Parquet scan.
     """
-    log = _read_or_none(spark, log_path, LOG_SCHEMA)
-    done = {r[0] for r in log.collect()} if log is not None else set()
+    done = set(child_names(spark, log_path))
     for key, start, end in _batch_bounds(spark, exports, period):
         if key in done:
             continue
         batch = exports.where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
         merge_batch(spark, table_path, batch, join_path(log_path + "_staging", f"batch={key}"))
-        spark.createDataFrame([(key,)], LOG_SCHEMA).write.mode("append").parquet(log_path)
+        touch(spark, join_path(log_path, key))
     return read_current_ledger(spark, table_path)
 
 

@@ -78,3 +78,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (its parent folders too)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
