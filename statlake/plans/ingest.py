@@ -97,6 +97,14 @@ def ingest(
     return spark.createDataFrame(rows, DQ_SCHEMA)
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns, matched by name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def landed_tables(spark: SparkSession, root: str) -> list[tuple[TableSpec, DataFrame]]:
     """The five landed tables stored as Parquet under ``root``, by declared schema."""
     return [(spec, read_table(spark, root, spec.curated_name)) for spec in BASEBALL_TABLES]
@@ -123,10 +131,7 @@ def dq_report(spark: SparkSession, root: str) -> DataFrame:
     One aggregation pass per table; the counts equal those the ingestion reports.
     """
     parts = [quality.dq_report(declared(df, spec), spec) for spec, df in landed_tables(spark, root)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -193,10 +198,7 @@ def dq_report_by_file(spark: SparkSession, root: str) -> DataFrame:
                 F.coalesce("corrupt", zero).alias("corrupt"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def csv_scan_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -213,10 +215,7 @@ def csv_scan_corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
         .select("file_name", "line_no", F.lit(s.name).alias("table_name"), "line")
         for s in BASEBALL_TABLES
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def strict_header_check(spark: SparkSession, root: str) -> DataFrame:
@@ -248,19 +247,13 @@ def dq_quarantine(spark: SparkSession, root: str) -> DataFrame:
             [*spec.schema.fields, StructField("missing", StringType()), StructField("table_name", StringType())]
         )
         summaries.append(quality.quarantine_summary(read_back(spark, path, schema)))
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    return union_all(summaries)
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeated rows and repeated natural keys per landed baseball table."""
     parts = [quality.duplicate_rows(declared(df, s), s.natural_key, s.name) for s, df in landed_tables(spark, root)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def orphan_keys_report(spark: SparkSession, root: str) -> DataFrame:
@@ -273,20 +266,14 @@ def orphan_keys_report(spark: SparkSession, root: str) -> DataFrame:
         (t["CollegePlaying"], "schoolID", t["Schools"], "schoolID", "collegeplaying.schoolID"),
     ]
     parts = [quality.orphan_keys(*r) for r in refs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def out_of_range_years(spark: SparkSession, root: str) -> DataFrame:
     """Flagged seasons per kept table (Batting, Salaries, CollegePlaying)."""
     t = {s.name: (s, df) for s, df in landed_tables(spark, root)}
     parts = [quality.out_of_range_years(declared(df, s), s) for s, df in (t["Batting"], t["Salaries"], t["CollegePlaying"])]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def curated_batting_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -125,3 +125,16 @@ def test_inferred_scan_types_columns_from_data(spark):
     assert types["playerID"] == "string" and types["yearID"] == "string"
     assert types["AB"] == "int" and types["avg"] == "double"
     assert df.count() == 2
+
+
+def test_double_fields_are_plain_decimal_numbers(spark):
+    from pyspark.sql.types import DoubleType
+
+    spec = TableSpec(name="S", columns=(("p", StringType()), ("pay", DoubleType())), required=("p",))
+    values = {"a": "12.50", "b": "-3", "c": ".5", "d": "1e6", "e": "1,5", "f": "NaN", "g": "7."}
+    lines = lines_of(spark, "landing/s/S.csv", ["p,pay"] + [f'{k},"{v}"' for k, v in values.items()])
+    got = {r.p: (r.pay, r.corrupt) for r in landing.parse_by_position(lines, spec, keep_corrupt=True).collect()}
+    assert got == {
+        "a": (12.5, False), "b": (-3.0, False), "c": (0.5, False), "d": (None, True),
+        "e": (None, True), "f": (None, True), "g": (7.0, False),
+    }
