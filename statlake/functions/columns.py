@@ -75,11 +75,6 @@ def percent_of(part: str | Column, whole: str | Column, digits: int = 1, scale:
     return rounded_ratio(money_units(part, scale) * 100, money_units(whole, scale), digits, True)
 
 
-def plain_ratio(num: str | Column, den: str | Column) -> Column:
-    """num / den as a double, NULL when the divisor is NULL or zero."""
-    return F.try_divide(col_(num).cast("double"), col_(den).cast("double"))
-
-
 def is_present(c: str | Column) -> Column:
     """True when a tag value is non-NULL and holds a character that is not white space."""
     return F.coalesce(col_(c).rlike(NON_BLANK), F.lit(False))

@@ -18,7 +18,7 @@ from statlake.operators import baseball, efficiency
 from statlake.operators.quality import drop_null_keys, efficiency_checks
 from statlake.session import scratch_path
 from statlake.sources.sinks import publish, read_back, write_table
-from statlake.sources.tables import read_table
+from statlake.sources.tables import read_named, read_table
 from statlake.specs import BATTING, SALARIES
 
 TEAM_EFFICIENCY_SCHEMA = StructType(
@@ -79,7 +79,7 @@ def team_efficiency_sql(spark: SparkSession, root: str) -> DataFrame:
     salaries.createOrReplaceTempView("salaries")
     result = spark.sql(TEAM_EFFICIENCY_SPARK_SQL)
     publish(spark, result, PUBLISHED_TABLE, location=scratch_path(spark, "analytics_db"))
-    return _ordered(spark.table(PUBLISHED_TABLE))
+    return _ordered(read_named(spark, PUBLISHED_TABLE))
 
 
 def team_efficiency_gated(spark: SparkSession, root: str) -> DataFrame:

@@ -138,3 +138,15 @@ def test_double_fields_are_plain_decimal_numbers(spark):
         "a": (12.5, False), "b": (-3.0, False), "c": (0.5, False), "d": (None, True),
         "e": (None, True), "f": (None, True), "g": (7.0, False),
     }
+
+
+def test_strict_ingestion_refuses_files_with_unexpected_headers(spark, tmp_path):
+    from statlake.plans.ingest import curated_path, ingest_strict
+    from statlake.sources.sinks import read_back
+
+    good = lines_of(spark, "landing/b/1/Batting.csv", [BATTING.header, "p1,2000,1,AAA"])
+    bad = lines_of(spark, "landing/b/2/Batting.csv", [BATTING.header.lower(), "p2,2001,1,BBB"])
+    curated = str(tmp_path / "curated")
+    report = {r.table_name: r.total for r in ingest_strict(spark, good.unionByName(bad), curated).collect()}
+    assert report == {"Batting": 1}
+    assert [r.playerID for r in read_back(spark, curated_path(curated, BATTING), BATTING.schema).collect()] == ["p1"]
