@@ -45,3 +45,24 @@ def test_current_ledger_limits_versions_before_the_shuffle(spark, data_dir):
 def test_ledger_reports_read_only_needed_columns(spark, data_dir):
     plan = _plan(costs.cost_by_driver(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<line_id:bigint,service:string,usage_type:string,amount:decimal(18,2),exported_at:timestamp>" in plan
+
+
+def test_efficiency_join_reuses_the_aggregates_partitioning(spark, data_dir):
+    """With broadcast off, as for large tables, the join adds no shuffle of its own."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    adaptive = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key), spark.conf.get(adaptive, None)
+    spark.conf.set(key, "-1")
+    spark.conf.set(adaptive, "-1")
+    try:
+        df = efficiency.team_efficiency_gated(spark, os.path.join(data_dir, "sf0.001"))
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before[0])
+        if before[1] is None:
+            spark.conf.unset(adaptive)
+        else:
+            spark.conf.set(adaptive, before[1])
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2, plan
