@@ -7,9 +7,10 @@ column). Within those months the row with the greatest exported_at wins, so new
 inserted, restated lines replaced, and re-deliveries change nothing.
 
 Each merge first writes its result to a staging folder named after the batch, then replaces
-the touched month partitions from it, then records the batch in a progress log (one marker file per merged batch). A run stopped
-at any point resumes from the log: a batch that is staged but not logged is replayed from its
-staging folder, and a logged batch is never merged again.
+the touched month partitions from it, then records the batch in a progress log (one marker
+file per merged batch). A run stopped at any point resumes from the log: a batch whose staging
+write completed but which is not logged is replayed from its staging folder, a half-written
+staging folder is recomputed, and a logged batch is never merged again.
 """
 
 from __future__ import annotations
@@ -47,9 +48,14 @@ def read_current_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     return current_ledger(stored.select(*LEDGER_COLUMNS))
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a finished Spark write (its commit marker is present)."""
+    return "_SUCCESS" in child_names(spark, path)
+
+
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, staging: str) -> None:
     """Merge one batch into the table through ``staging`` (see the module notes)."""
-    if _read_or_none(spark, staging, STORED_SCHEMA) is None:
+    if not _complete(spark, staging):
         incoming = current_ledger(batch.select(*LEDGER_COLUMNS)).withColumn(PARTITION, month_start("date"))
         stored = _read_or_none(spark, table_path, STORED_SCHEMA)
         if stored is None:

@@ -149,6 +149,10 @@ def test_ledger_upsert_replays_a_batch_staged_before_a_stop(spark, tmp_path):
     # A stop after staging and replacing day 2, before it was logged.
     day2 = exports.where((F.col("exported_at") >= F.lit(ts(2))) & (F.col("exported_at") < F.lit(ts(3))))
     merge_batch(spark, table, day2, str(tmp_path / "log_staging" / "batch=2025-01-02"))
+    # A stop in the middle of staging day 3: the folder exists but its write never finished.
+    half = tmp_path / "log_staging" / "batch=2025-01-03"
+    half.mkdir(parents=True)
+    (half / "part-00000-made-up.parquet").write_bytes(b"not parquet")
     got = upsert_ledger(spark, exports, table, log)
     assert canon(got.collect()) == canon(ledger.current_ledger(exports).collect())
 
