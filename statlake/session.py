@@ -34,19 +34,17 @@ def build_session(app_name: str = "statlake", master: str | None = None) -> Spar
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Return the shared work folder named by ``spark.checkpoint.dir``.
+    """Return the shared work folder: ``spark.checkpoint.dir``, else the context's checkpoint folder.
 
     On a cluster this must be a shared file system path set by the operator. Only a local-mode
-    session without the setting gets a private folder, which is then recorded in the session.
+    session with neither gets a private temporary folder, set as its checkpoint folder.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="statlake-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="statlake-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

@@ -109,3 +109,45 @@ def test_landed_csv_counts_per_file_sum_to_per_table(spark, data_dir):
         F.sum("total").alias("t"), F.sum("dropped").alias("d"), F.sum("passed").alias("p")
     )
     assert {r.table_name: (r.t, r.d, r.p) for r in by_file.collect() if r.t} == per_table
+
+
+def test_work_folder_comes_from_the_session_setting(spark):
+    from statlake.session import CHECKPOINT_CONF, scratch_path, work_dir
+
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    assert work_dir(spark) == configured.rstrip("/")
+    a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert a != b and a.startswith(work_dir(spark) + "/job-")
+
+
+class _Context:
+    def __init__(self, master):
+        self.master, self.dir = master, None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path + "/ctx"
+
+
+class _Session:
+    """A stand-in session with no work folder configured."""
+
+    def __init__(self, master):
+        self.sparkContext = _Context(master)
+        self.conf = self
+
+    def get(self, key, default=None):
+        return default
+
+
+def test_work_folder_falls_back_only_in_local_mode():
+    from statlake.session import work_dir
+
+    local = _Session("local[4]")
+    path = work_dir(local)
+    assert path.endswith("/ctx") and os.path.isdir(path[: -len("/ctx")])
+    assert work_dir(local) == path
+    with pytest.raises(RuntimeError):
+        work_dir(_Session("spark://cluster:7077"))
