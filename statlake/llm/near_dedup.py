@@ -93,7 +93,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batch, most=1 << 20):
+    for piece in pieces(batch):
         for low in range(0, piece.num_rows, MOST_ROWS):
             yield piece.slice(low, MOST_ROWS)
 

@@ -64,7 +64,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, size, low) if size else np.zeros(0, np.uint8), offsets - low
 
 
-def pieces(batch: pa.RecordBatch, column: str = "text", most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def pieces(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows so that a piece holds about `most` bytes of text, or one row."""
     values = batch.column(column)
     _, offsets = text_bytes(values)
