@@ -10,8 +10,9 @@ one error. All pairs within the distance meet, and each link is confirmed on the
 
 Groups are never expanded into all pairs. Equal sets are one class. The members of a key are first
 compared with the key's smallest and largest member only; what that connects needs no more
-comparison. Then only members of a key that are still in different components are compared, first
-by signature distance, in blocks spread over many tasks.
+comparison. Members of a key that are still in different components are then compared by a longer
+signature, in blocks spread over many tasks: first each only with its nearest, which joins most of
+what belongs together, and at last every pair of different components that the signatures allow.
 """
 
 from __future__ import annotations
@@ -32,10 +33,13 @@ SHINGLE = 5
 PLACES = 64
 CHUNKS = 11
 DISTANCE = 2 * CHUNKS - 1
+#: The longer signature, and the distance that sets of similarity 0.85 exceed once in some ten thousand pairs.
+LONG_PLACES = 256
+LONG_DISTANCE = 62
 MOST_ROWS = 4096  # rows hashed together: twelve bits of a sort key
 _SEED = np.random.default_rng(20240501)
 _TURN = _SEED.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_HASH = _SEED.integers(1, 1 << 63, PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_HASH = _SEED.integers(1, 1 << 63, LONG_PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _EDGES = np.linspace(0, PLACES, CHUNKS + 1).round().astype(int)
 
 
@@ -61,10 +65,10 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys & np.uint64((1 << 52) - 1), bounds
 
 
-def signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of PLACES bytes for each set, none of them empty, that begins at `starts`."""
-    out = np.empty((len(starts), PLACES), np.uint8)
-    for k, turn in enumerate(_HASH):
+def signatures(sets: np.ndarray, starts: np.ndarray, places: int = PLACES) -> np.ndarray:
+    """One row of bytes for each set, none of them empty, that begins at `starts`."""
+    out = np.empty((len(starts), places), np.uint8)
+    for k, turn in enumerate(_HASH[:places]):
         out[:, k] = (mix(np.minimum.reduceat(sets * turn, starts)) >> np.uint64(56)).astype(np.uint8)
     return out
 
@@ -99,8 +103,8 @@ def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """File each signature under every place: its chunk without that place."""
-    turn = _HASH[::-1]
+    """File each signature under every place: its chunk without that place. A key's last six bits are the place."""
+    turn = _HASH[:PLACES][::-1]
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -109,46 +113,75 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.empty(places.shape, np.uint64)
         for low, high in zip(_EDGES[:-1], _EDGES[1:], strict=True):
             keys[:, low:high] = terms[:, low:high].sum(axis=1, dtype=np.uint64, keepdims=True) - terms[:, low:high]
-        keys = mix(keys + np.arange(PLACES, dtype=np.uint64) * turn)
+        left_out = np.arange(PLACES, dtype=np.uint64)
+        keys = (mix(keys + left_out * turn) & ~np.uint64(PLACES - 1)) | left_out
         member = np.repeat(batch.column("member").to_numpy(), PLACES)
         yield pa.record_batch({"key": pa.array(keys.ravel().view(np.int64)), "member": pa.array(member)})
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), PLACES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a cell in different components whose signatures and sizes allow a link."""
-    for cell in cells(batches, ["key", "block_a", "block_b"]):
-        member, component, size, own = (
-            cell.column(c).to_numpy() for c in ("member", "component", "n_shingles", "own_block")
-        )
-        places = _matrix(cell.column("places").combine_chunks())
-        within = cell.column("block_a")[0] == cell.column("block_b")[0]
-        for i in range(len(member)):
-            rest = slice(i + 1, None)
-            ok = component[rest] != component[i]
-            if not within:
-                ok &= own[rest] != own[i]
-            ok &= 100 * np.minimum(size[rest], size[i]) >= 85 * np.maximum(size[rest], size[i])
-            at = np.flatnonzero(ok) + i + 1
-            at = at[(places[at] != places[i]).sum(axis=1) <= DISTANCE]
-            if len(at):
-                yield pa.record_batch(
-                    {
-                        "a": pa.array(np.minimum(member[at], member[i])),
-                        "b": pa.array(np.maximum(member[at], member[i])),
-                    }
-                )
+def _close_pairs(nearest: bool):
+    """Pairs of a cell in different components whose signatures and sizes allow a link.
+
+    With `nearest`, each member gives only its nearest among those after it. Otherwise a pair is
+    given under the first key that it shares, and no other.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in cells(batches, ["key", "block_a", "block_b"]):
+            member, component, size, own = (
+                cell.column(c).to_numpy() for c in ("member", "component", "n_shingles", "own_block")
+            )
+            places = _matrix(cell.column("places").combine_chunks())
+            short = np.ascontiguousarray(places[:, :PLACES])
+            left_out = cell.column("key")[0].as_py() & (PLACES - 1)
+            within = cell.column("block_a")[0] == cell.column("block_b")[0]
+            for i in range(len(member) - 1):
+                ok = component[i + 1 :] != component[i]
+                if not within:
+                    ok &= own[i + 1 :] != own[i]
+                ok &= 100 * np.minimum(size[i + 1 :], size[i]) >= 85 * np.maximum(size[i + 1 :], size[i])
+                at = np.flatnonzero(ok) + i + 1
+                at = at[np.count_nonzero(short[at] != short[i], axis=1) <= DISTANCE]
+                apart = np.count_nonzero(places[at] != places[i], axis=1)
+                at, apart = at[apart <= LONG_DISTANCE], apart[apart <= LONG_DISTANCE]
+                if nearest and len(at):
+                    at = at[[apart.argmin()]]
+                elif len(at):
+                    at = at[_first_shared(short[at] != short[i]) == left_out]
+                if len(at):
+                    a, b = np.minimum(member[at], member[i]), np.maximum(member[at], member[i])
+                    yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+
+    return run
+
+
+def _first_shared(differs: np.ndarray) -> np.ndarray:
+    """The first place under which each pair meets, from the places where their signatures differ."""
+    errors = np.add.reduceat(differs, _EDGES[:-1], axis=1, dtype=np.int64)
+    return (np.repeat(errors, np.diff(_EDGES), axis=1) == differs).argmax(axis=1)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in _small(batch):
             sets, bounds = shingle_sets(piece.column("text"))
-            rows = [sets[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.record_batch({"member": piece.column("doc_id"), "shingles": pa.array(rows, pa.binary())})
+            full = np.flatnonzero(np.diff(bounds))
+            if not len(full):
+                continue
+            rows = [sets[bounds[i] : bounds[i + 1]].tobytes() for i in full]
+            places = [x.tobytes() for x in signatures(sets, bounds[full], LONG_PLACES)]
+            yield pa.record_batch(
+                {
+                    "member": piece.column("doc_id").take(pa.array(full)),
+                    "n_shingles": pa.array(np.diff(bounds)[full]),
+                    "places": pa.array(places, pa.binary()),
+                    "shingles": pa.array(rows, pa.binary()),
+                }
+            )
 
 
 def _confirm(percent: int):
@@ -198,8 +231,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs = stars.select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct()
 
     wanted = filed.select(F.col("member").alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, "member long, shingles binary"), "sets")
-    sizes = classes.select("member", "n_shingles")
+    schema = "member long, n_shingles long, places binary, shingles binary"
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, schema), "sets")
+    sizes = sets.select("member", "n_shingles")
     confirm = _confirm(percent)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -215,25 +249,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     links = stored(confirmed(pairs), "star-links")
     found = connected_components(links)
-    placed = (
-        filed.where("group_rows > 2")
-        .join(found.withColumnRenamed("node", "member"), "member", "left")
-        .select("key", "member", F.coalesce("component", "member").alias("component"))
-    )
-    split = (
-        placed.groupBy("key")
-        .agg(F.count("*").alias("group_rows"), F.min("component").alias("x"), F.max("component").alias("y"))
-        .where("x < y")
-        .select("key", "group_rows")
-    )
-    rest = (
-        deal_pairs(placed.join(classes.drop("set_a", "set_b"), "member"), ["key"], split, "member", 1024)
-        .mapInArrow(_close_pairs, "a long, b long")
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
-    )
-    more = confirmed(rest)
-    found = connected_components(links.unionByName(more))
+    for nearest in (True, False):
+        placed = (
+            filed.where("group_rows > 2")
+            .join(found.withColumnRenamed("node", "member"), "member", "left")
+            .select("key", "member", F.coalesce("component", "member").alias("component"))
+        )
+        split = (
+            placed.groupBy("key")
+            .agg(F.count("*").alias("group_rows"), F.min("component").alias("x"), F.max("component").alias("y"))
+            .where("x < y")
+            .select("key", "group_rows")
+        )
+        described = placed.join(sets.drop("shingles"), "member")
+        rest = deal_pairs(described, ["key"], split, "member", 1024).mapInArrow(_close_pairs(nearest), "a long, b long")
+        more = stored(confirmed(rest.distinct()), "more-links")
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     by_class = classes.join(found.withColumnRenamed("node", "member"), "member", "left").select(
         *same, F.coalesce("component", "member").alias("component_id")
