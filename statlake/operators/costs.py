@@ -1,8 +1,8 @@
 """Spend analytics over a ledger: drivers, shares, tags, categories, run rates, savings, budgets.
 
 Money stays DECIMAL end to end, so totals are exact to the cent and independent of row order.
-Ledger-wide totals are scalar subqueries (one small aggregate evaluated once), never a window
-over the whole table.
+Each report reads the ledger once: totals, shares and ranks come from its small rollup per driver,
+category or month.
 """
 
 from __future__ import annotations
@@ -41,9 +41,9 @@ def spend_by(ledger: DataFrame, dims: Sequence[str | object]) -> DataFrame:
     )
 
 
-def total_spend(ledger: DataFrame):
-    """Ledger-wide spend as a scalar column (0.00 for an empty ledger)."""
-    return ledger.agg(F.coalesce(F.sum("amount"), _zero()).cast(MONEY)).scalar()
+def rollup_total(col: str = "spend"):
+    """The sum of a column over a rollup that is small because few groups exist."""
+    return F.sum(col).over(Window.partitionBy()).cast(MONEY)
 
 
 def with_share(df: DataFrame, total, col: str = "spend") -> DataFrame:
@@ -67,7 +67,7 @@ def cost_by_driver(ledger: DataFrame) -> DataFrame:
 
 def cost_drivers_ranked(ledger: DataFrame) -> DataFrame:
     drivers = cost_by_driver(ledger)
-    ranked = rank_drivers(with_share(drivers, total_spend(ledger)))
+    ranked = rank_drivers(with_share(drivers, rollup_total()))
     return ranked.select("rank", "service", "usage_type", "spend", "share_pct")
 
 
@@ -125,31 +125,51 @@ def tag_gaps(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     )
 
 
-def cost_report(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
-    """Drivers ranked with shares, the grand total and tag coverage, stacked in one result.
+def report_sections(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
+    """The rows of `cost_report`, and `drivers`, the number of driver rows.
 
-    Columns not meaningful for a section are NULL.
+    The ledger is read once, into a rollup per driver that also counts lines and tags. Only that
+    rollup, whose size follows the price catalogue, is gathered and ranked.
     """
-    drivers = cost_drivers_ranked(ledger).select(
-        F.lit("driver").alias("section"), "rank", "service", "usage_type",
-        F.lit(None).cast("string").alias("tag"), "spend", "share_pct",
-        F.lit(None).cast("long").alias("populated"), F.lit(None).cast("long").alias("rows"),
-        F.lit(None).cast("double").alias("pct"),
+    per = ledger.groupBy("service", "usage_type").agg(
+        F.sum("amount").cast(MONEY).alias("spend"),
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(is_present(t)).alias(f"_p_{t}") for t in tags],
     )
-    total = cost_total(ledger).select(
-        F.lit("total").alias("section"), F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("service"), F.lit(None).cast("string").alias("usage_type"),
-        F.lit(None).cast("string").alias("tag"), "spend", F.lit(None).cast("double").alias("share_pct"),
-        F.lit(None).cast("long").alias("populated"), F.lit(None).cast("long").alias("rows"),
-        F.lit(None).cast("double").alias("pct"),
+    one = per.agg(
+        F.coalesce(F.sum("spend"), _zero()).cast(MONEY).alias("total"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("_rows"),
+        *[F.coalesce(F.sum(f"_p_{t}"), F.lit(0)).alias(f"_p_{t}") for t in tags],
+        F.array_sort(F.collect_list(F.struct((-F.col("spend")).alias("k"), "service", "usage_type", "spend"))).alias("d"),
     )
-    cover = tag_coverage(ledger, tags).select(
-        F.lit("tag").alias("section"), F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("service"), F.lit(None).cast("string").alias("usage_type"),
-        "tag", F.lit(None).cast(MONEY).alias("spend"), F.lit(None).cast("double").alias("share_pct"),
-        "populated", "rows", "pct",
+
+    def row(section: str, **given):
+        kinds = {"rank": "int", "service": "string", "usage_type": "string", "tag": "string", "spend": MONEY}
+        kinds |= {"populated": "long", "rows": "long"}
+        values = [given.get(k, F.lit(None)).cast(t).alias(k) for k, t in kinds.items()]
+        return F.struct(F.lit(section).alias("section"), *values)
+
+    drivers = F.transform(
+        "d", lambda x, i: row("driver", rank=i + 1, service=x["service"], usage_type=x["usage_type"], spend=x["spend"])
     )
-    return drivers.unionByName(total).unionByName(cover)
+    rest = [row("total", spend=F.col("total"))]
+    rest += [row("tag", tag=F.lit(t), populated=F.col(f"_p_{t}"), rows=F.col("_rows")) for t in tags]
+    sections = one.select("total", F.size("d").alias("drivers"), F.explode(F.concat(drivers, F.array(*rest))).alias("r"))
+    return sections.select("drivers", "total", "r.*").select(
+        "section", "rank", "service", "usage_type", "tag", "spend",
+        F.when(F.col("section") == "driver", percent_of(F.col("spend"), F.col("total"))).alias("share_pct"),
+        "populated", "rows",
+        F.when(F.col("rows") != 0, F.lit(100.0) * F.col("populated") / F.col("rows")).alias("pct"),
+        "drivers",
+    )
+
+
+def cost_report(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
+    """Drivers ranked with shares, the grand total and tag coverage, stacked in one result.
+
+    Columns not meaningful for a section are NULL.
+    """
+    return report_sections(ledger, tags).drop("drivers")
 
 
 def with_category(ledger: DataFrame) -> DataFrame:
@@ -159,24 +179,19 @@ def with_category(ledger: DataFrame) -> DataFrame:
 def cost_by_category(ledger: DataFrame) -> DataFrame:
     """Spend, lines and half-even share per spend category (first matching rule wins)."""
     per = spend_by(with_category(ledger), ["category"])
-    return with_share(per, total_spend(ledger)).select("category", "spend", "lines", "share_pct")
-
-
-def months_covered(ledger: DataFrame):
-    """Number of distinct calendar months of usage date over the whole ledger, as a scalar."""
-    return ledger.agg(F.count_distinct(month_start("date"))).scalar()
+    return with_share(per, rollup_total()).select("category", "spend", "lines", "share_pct")
 
 
 def monthly_run_rate(ledger: DataFrame) -> DataFrame:
-    """Per category: spend, the ledger's month count, and spend per month."""
-    months = months_covered(ledger)
-    per = spend_by(with_category(ledger), ["category"])
-    return per.select(
-        "category",
-        "spend",
-        months.alias("months"),
-        F.when(months != 0, F.col("spend").cast("double") / months).alias("run_rate"),
-    )
+    """Per category: spend, the ledger's month count, and spend per month.
+
+    Months are those of usage dates over the whole ledger, counted in the rollup per category and month.
+    """
+    per = spend_by(with_category(ledger), ["category", month_start("date").alias("month")])
+    per = per.withColumn("months", F.size(F.collect_set("month").over(Window.partitionBy())).cast("long"))
+    per = per.groupBy("category", "months").agg(F.sum("spend").cast(MONEY).alias("spend"))
+    rate = F.when(F.col("months") != 0, F.col("spend").cast("double") / F.col("months"))
+    return per.select("category", "spend", "months", rate.alias("run_rate"))
 
 
 def category_monthly_spend(ledger: DataFrame) -> DataFrame:
@@ -281,7 +296,8 @@ def budget_forecast(
         "App",
         "mtd_spend",
         forecast.alias("forecast"),
-        (forecast > lim.cast("double") * F.lit(threshold_pct / 100.0)).alias("alert"),
+        # Compared in exact decimals: a forecast equal to the limit never alerts.
+        (F.col("mtd_spend") * F.lit(100 * dim) > lim * F.lit(threshold_pct * dom)).alias("alert"),
     )
 
 

@@ -121,52 +121,37 @@ def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def report_text(spark: SparkSession, cur: DataFrame, tags=TAGS) -> DataFrame:
     """Render the cost report as fixed-width text lines, numbered from 1.
 
-    Driver lines are numbered from their rank, so rendering needs no global sort of text.
+    Each section row knows its line number; the total's row also brings the headings.
     """
-    drivers = costs.cost_drivers_ranked(cur)
-    n = drivers.agg(F.count(F.lit(1))).scalar()
-    share = F.when(F.col("share_pct").isNull(), F.lit("NULL")).otherwise(
-        F.format_string("%.1f", F.col("share_pct"))
-    )
-    driver_lines = drivers.select(
-        (F.col("rank") + 3).alias("line_no"),
-        F.concat(
-            F.lit("  "), F.format_string("%-20s", "service"), F.lit(" "),
-            F.format_string("%-30s", "usage_type"), F.lit(" $"),
-            F.format_string("%10s", F.col("spend").cast("string")), F.lit("  ("), share, F.lit("%)"),
-        ).alias("line"),
-    )
-    head = spark.createDataFrame(
-        [(1, RULE), (2, "COST DRIVERS (sorted by spend)"), (3, RULE)], "line_no int, line string"
-    )
-    total = costs.cost_total(cur).select(
-        F.lit(2).alias("k"),
-        F.concat(
-            F.lit("  "), F.format_string("%-20s", F.lit("TOTAL")), F.lit(" "), F.lit(" " * 30),
-            F.lit(" $"), F.format_string("%10s", F.col("spend").cast("string")),
-        ).alias("line"),
-    )
-    fixed = spark.createDataFrame(
-        [(1, ""), (3, ""), (4, RULE), (5, "TAG COVERAGE"), (6, RULE)], "k int, line string"
-    )
-    order = F.create_map(*[x for i, t in enumerate(tags) for x in (F.lit(t), F.lit(i))])
+    r = costs.report_sections(cur, tags)
+    n, money = F.col("drivers"), F.format_string("%10s", F.col("spend").cast("string"))
+    share = F.when(F.col("share_pct").isNull(), F.lit("NULL")).otherwise(F.format_string("%.1f", F.col("share_pct")))
     pct = rounded_ratio(F.col("populated") * 100, F.col("rows"), 0, half_even=True)
-    tag_lines = costs.tag_coverage(cur, tags).select(
-        (order[F.col("tag")] + 7).alias("k"),
-        F.concat(
-            F.lit("  "), F.format_string("%-15s", "tag"), F.lit(" "),
-            F.col("populated").cast("string"), F.lit("/"), F.col("rows").cast("string"), F.lit(" ("),
-            F.when(pct.isNull(), F.lit("NULL")).otherwise(F.format_string("%.0f", pct)), F.lit("%)"),
-        ).alias("line"),
+    order = F.create_map(*[x for i, t in enumerate(tags) for x in (F.lit(t), F.lit(i))])
+
+    def line(number, *parts):
+        return F.struct(number.cast("int").alias("line_no"), F.concat(*parts).alias("line"))
+
+    driver = line(
+        F.col("rank") + 3,
+        F.lit("  "), F.format_string("%-20s", "service"), F.lit(" "), F.format_string("%-30s", "usage_type"),
+        F.lit(" $"), money, F.lit("  ("), share, F.lit("%)"),
     )
-    tail = fixed.unionByName(total).unionByName(tag_lines).select(
-        (F.col("k") + F.lit(3) + n).cast("int").alias("line_no"), "line"
+    tag = line(
+        n + 10 + order[F.col("tag")],
+        F.lit("  "), F.format_string("%-15s", "tag"), F.lit(" "),
+        F.col("populated").cast("string"), F.lit("/"), F.col("rows").cast("string"), F.lit(" ("),
+        F.when(pct.isNull(), F.lit("NULL")).otherwise(F.format_string("%.0f", pct)), F.lit("%)"),
     )
-    return (
-        head.unionByName(driver_lines.select(F.col("line_no").cast("int"), "line"))
-        .unionByName(tail)
-        .orderBy("line_no")
+    total = line(n + 5, F.lit("  "), F.format_string("%-20s", F.lit("TOTAL")), F.lit(" " * 31), F.lit(" $"), money)
+    top = [line(F.lit(i), F.lit(x)) for i, x in ((1, RULE), (2, "COST DRIVERS (sorted by spend)"), (3, RULE))]
+    below = [line(n + i, F.lit(x)) for i, x in ((4, ""), (6, ""), (7, RULE), (8, "TAG COVERAGE"), (9, RULE))]
+    lines = (
+        F.when(F.col("section") == "driver", F.array(driver))
+        .when(F.col("section") == "tag", F.array(tag))
+        .otherwise(F.array(*top, total, *below))
     )
+    return r.select(F.explode(lines).alias("l")).select("l.line_no", "l.line").orderBy("line_no")
 
 
 def cost_report_text(spark: SparkSession, root: str) -> DataFrame:

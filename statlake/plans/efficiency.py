@@ -78,7 +78,7 @@ def team_efficiency_sql(spark: SparkSession, root: str) -> DataFrame:
     batting.createOrReplaceTempView("batting")
     salaries.createOrReplaceTempView("salaries")
     result = spark.sql(TEAM_EFFICIENCY_SPARK_SQL)
-    publish(spark, result, PUBLISHED_TABLE, location=scratch_path(spark, "analytics_db"))
+    publish(spark, result, PUBLISHED_TABLE)
     return _ordered(read_named(spark, PUBLISHED_TABLE))
 
 

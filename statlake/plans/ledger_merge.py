@@ -1,125 +1,73 @@
-"""Maintain the curated current ledger by merging export batches.
-
-The curated ledger is a Parquet table keyed by line_id and laid out by usage month. Merging a
-batch rewrites only the months it touches: the months of its own lines plus the months that
-already hold an older version of one of its lines (found with a semi-join on one pruned
-column). Within those months the row with the greatest exported_at wins, so new line ids are
-inserted, restated lines replaced, and re-deliveries change nothing.
-
-Each merge first writes its result to a staging folder named after the batch, then replaces
-the touched month partitions from it, then records the batch in a progress log (one marker
-file per merged batch). A run stopped at any point resumes from the log: a batch whose staging
-write completed but which is not logged is replayed from its staging folder, a half-written
-staging folder is recomputed, and a logged batch is never merged again.
+"""Maintain the curated current ledger by merging each day's export.
+
+The ledger is stored as one segment per export day (UTC), which holds the latest version of every
+line exported that day. Merging a day adds its segment and touches nothing else, so its cost
+follows the day's export and not the ledger. Readers take each line's version with the greatest
+exported_at over all segments: new lines are inserted, restated ones replaced, and re-deliveries
+change nothing.
+
+A log has one marker file per merged day. All days not yet in it are merged by one job; a segment
+written by a run that stopped before logging it is replaced by an identical one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
-from statlake.functions.columns import month_start, utc_date, utc_day_start
+from statlake.functions.columns import utc_date, utc_day_start
 from statlake.operators.ledger import current_ledger
 from statlake.session import child_names, join_path, path_exists, scratch_path, touch
 from statlake.sources.sinks import replace_partitions
 from statlake.sources.tables import read_table
 from statlake.specs import LEDGER_COLUMNS, LEDGER_SCHEMA
 
-PARTITION = "usage_month"
-STORED_SCHEMA = StructType([*LEDGER_SCHEMA.fields, StructField(PARTITION, LEDGER_SCHEMA["date"].dataType)])
-
-
-def _read_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path)
+SEGMENT = "export_day"
+STORED_SCHEMA = StructType([*LEDGER_SCHEMA.fields, StructField(SEGMENT, DateType())])
 
 
 def read_current_ledger(spark: SparkSession, table_path: str) -> DataFrame:
-    """The curated ledger: one row per line_id, landed columns in order.
-
-    Reading through the current-ledger rule also hides a superseded row left in a month that
-    lost its only line to a restatement with a different usage month.
-    """
-    stored = _read_or_none(spark, table_path, STORED_SCHEMA)
-    if stored is None:
+    """The curated ledger: one row per line_id, landed columns in order."""
+    if not path_exists(spark, table_path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return current_ledger(stored.select(*LEDGER_COLUMNS))
-
-
-def _complete(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a finished Spark write (its commit marker is present)."""
-    return "_SUCCESS" in child_names(spark, path)
+    return current_ledger(spark.read.schema(STORED_SCHEMA).parquet(table_path).select(*LEDGER_COLUMNS))
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, staging: str) -> None:
-    """Merge one batch into the table through ``staging`` (see the module notes)."""
-    if not _complete(spark, staging):
-        incoming = current_ledger(batch.select(*LEDGER_COLUMNS)).withColumn(PARTITION, month_start("date"))
-        stored = _read_or_none(spark, table_path, STORED_SCHEMA)
-        if stored is None:
-            merged = incoming
-        else:
-            older = stored.select("line_id", PARTITION).join(incoming.select("line_id"), "line_id", "left_semi")
-            months = incoming.select(PARTITION).unionByName(older.select(PARTITION)).distinct()
-            existing = stored.join(months, PARTITION, "left_semi")
-            merged = current_ledger(existing.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(staging)
-    # The staged rows are one batch's touched months, already few files: no extra shuffle.
-    replace_partitions(spark.read.schema(STORED_SCHEMA).parquet(staging), table_path, [PARTITION], rebalance=False)
+def merge_days(exports: DataFrame, table_path: str) -> None:
+    """Write the segment of every export day in `exports`, which must hold those days whole."""
+    latest = Window.partitionBy(SEGMENT, "line_id").orderBy(F.col("exported_at").desc())
+    rows = exports.select(*LEDGER_COLUMNS).withColumn(SEGMENT, utc_date("exported_at"))
+    rows = rows.withColumn("_place", F.row_number().over(latest)).where("_place = 1").drop("_place")
+    replace_partitions(rows, table_path, [SEGMENT])
 
 
-def _batch_bounds(spark: SparkSession, exports: DataFrame, period: str) -> list[tuple[str, object, object]]:
-    """Export periods present in ``exports`` as (key, start, end) UTC day boundaries.
+def upsert_ledger(spark: SparkSession, exports: DataFrame, table_path: str, log_path: str) -> DataFrame:
+    """Merge every export day that is not yet in the log; return the curated ledger.
 
-    Only the distinct period starts are collected (one row per day or month).
+    Only the distinct export days are collected.
     """
     day = utc_date("exported_at")
-    start = F.trunc(day, "month") if period == "month" else day
-    end = F.add_months(start, 1) if period == "month" else F.date_add(start, 1)
-    rows = (
-        exports.select(start.alias("s"), end.alias("e"))
-        .distinct()
-        .select(F.date_format("s", "yyyy-MM-dd").alias("k"), utc_day_start("s").alias("s"), utc_day_start("e").alias("e"))
-        .collect()
-    )
-    return sorted((r.k, r.s, r.e) for r in rows)
-
-
-def upsert_ledger(
-    spark: SparkSession,
-    exports: DataFrame,
-    table_path: str,
-    log_path: str,
-    period: str = "day",
-) -> DataFrame:
-    """Merge every not-yet-merged export batch in time order; return the curated ledger.
-
-    A batch is the rows exported in one UTC calendar day (or month, with ``period="month"``).
-    Each batch is selected with a range filter on exported_at, which reaches the Parquet scan.
-    """
     done = set(child_names(spark, log_path))
-    for key, start, end in _batch_bounds(spark, exports, period):
-        if key in done:
-            continue
-        batch = exports.where((F.col("exported_at") >= F.lit(start)) & (F.col("exported_at") < F.lit(end)))
-        merge_batch(spark, table_path, batch, join_path(log_path + "_staging", f"batch={key}"))
-        touch(spark, join_path(log_path, key))
+    days: list[dt.date] = sorted(r.d for r in exports.select(day.alias("d")).distinct().collect() if r.d)
+    days = [d for d in days if d.isoformat() not in done]
+    if days:
+        # The first bound reaches the Parquet scan.
+        merge_days(exports.where((F.col("exported_at") >= utc_day_start(F.lit(days[0]))) & day.isin(days)), table_path)
+        for d in days:
+            touch(spark, join_path(log_path, d.isoformat()))
     return read_current_ledger(spark, table_path)
 
 
 def ledger_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The curated current ledger built by merging cost_lines in export batches.
-
-    Batches here are export months: merging is order-insensitive under the greatest-export
-    rule, so the final table equals the one built from daily batches.
-    """
+    """The curated ledger after merging cost_lines day by day, written as a table keyed by line_id."""
     work = scratch_path(spark, "ledger_upsert")
     lines = read_table(spark, root, "cost_lines")
-    return upsert_ledger(
-        spark, lines, join_path(work, "ledger"), join_path(work, "merged_batches"), period="month"
-    )
+    current = upsert_ledger(spark, lines, join_path(work, "segments"), join_path(work, "merged_days"))
+    current.write.parquet(join_path(work, "ledger"))
+    return spark.read.schema(LEDGER_SCHEMA).parquet(join_path(work, "ledger"))
 
 
 LEDGER_CURRENT_UPSERT_SQL = """

@@ -56,15 +56,9 @@ CASES = [
     (storage.storage_footprint, storage.STORAGE_FOOTPRINT_SQL),
 ]
 
-# The incremental ledger merge runs one merge per batch; the clean tables suffice for it.
-SLOW_ON_ODD = {ledger_merge.ledger_current_upsert}
-
-
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_expected_result_sql(spark, data_dir, dataset, job, sql):
-    if dataset == "odd" and job in SLOW_ON_ODD:
-        pytest.skip("covered on the clean tables")
     root = os.path.join(data_dir, dataset)
     got = job(spark, root)
     expected = duck(root).sql(sql)

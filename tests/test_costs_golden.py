@@ -121,3 +121,11 @@ def test_retention_boundaries(spark):
     got = {r.age_days: r.tier for r in storage.retention_tier(inv, dt.date(2025, 12, 31)).collect()}
     assert got == {29: "standard", 30: "infrequent", 89: "infrequent", 90: "expired"}
     assert storage.retention_tier(inv, dt.date(2025, 12, 31)).count() == 4
+
+
+def test_forecast_equal_to_the_limit_does_not_alert(spark):
+    # Made-up lines: 250.00 by day 15 of a month of 30 days forecasts exactly 500.00.
+    day, at = dt.date(2025, 6, 3), dt.datetime(2025, 6, 4)
+    rows = [(1, day, "s", "u", Decimal("250.00"), "even", None, None, None, at), (2, day, "s", "u", Decimal("250.01"), "over", None, None, None, at)]
+    got = costs.budget_forecast(spark.createDataFrame(rows, LEDGER_SCHEMA), dt.date(2025, 6, 15), Decimal("500.00"))
+    assert {r.App: r.alert for r in got.collect()} == {"even": False, "over": True}

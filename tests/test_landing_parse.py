@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
 from statlake.plans import landing as landing_jobs
@@ -150,3 +151,13 @@ def test_strict_ingestion_refuses_files_with_unexpected_headers(spark, tmp_path)
     report = {r.table_name: r.total for r in ingest_strict(spark, good.unionByName(bad), curated).collect()}
     assert report == {"Batting": 1}
     assert [r.playerID for r in read_back(spark, curated_path(curated, BATTING), BATTING.schema).collect()] == ["p1"]
+
+
+def test_long_quoted_fields_are_parsed(spark):
+    from statlake.sources.landing import tokens, unquote
+
+    # A made-up line whose second field has commas, doubled quotes and 100,000 characters.
+    long = 'a,""b""' * 14_286
+    raw = spark.createDataFrame([(f'x,"{long}",7',)], "line string").select(tokens().alias("t"))
+    row = raw.select(F.size("t").alias("n"), unquote(F.col("t")[1]).alias("field"), F.col("t")[2].alias("last")).first()
+    assert (row.n, row.field, row.last) == (3, long.replace('""', '"'), "7")

@@ -66,3 +66,13 @@ def test_efficiency_join_reuses_the_aggregates_partitioning(spark, data_dir):
             spark.conf.set(adaptive, before[1])
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
+@pytest.mark.parametrize(
+    "report",
+    [costs.cost_by_category, costs.cost_drivers_ranked, costs.monthly_run_rate, costs.cost_report, costs.cost_report_text],
+    ids=lambda f: f.__name__,
+)
+def test_reports_read_the_ledger_once(spark, data_dir, report):
+    plan = report(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

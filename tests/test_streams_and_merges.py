@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statlake.operators import costs, ledger
 from statlake.operators.forecast import fit_trend, forecast, monthly_app_spend
-from statlake.plans.ledger_merge import upsert_ledger
+from statlake.plans.ledger_merge import merge_days, upsert_ledger
 from statlake.sources import landing
 from statlake.specs import BATTING, LEDGER_SCHEMA
 from statlake.streaming import landing as landing_stream
@@ -139,20 +139,13 @@ def test_ledger_upsert_resumes_and_ignores_remerges(spark, tmp_path):
     assert got.count() == 6
 
 
-def test_ledger_upsert_replays_a_batch_staged_before_a_stop(spark, tmp_path):
-    from statlake.plans.ledger_merge import merge_batch
-
+def test_ledger_upsert_repeats_a_day_that_was_not_logged(spark, tmp_path):
     rows = [r for d in DELIVERIES.values() for r in d]
     exports = spark.createDataFrame(rows, LEDGER_SCHEMA)
     table, log = str(tmp_path / "ledger"), str(tmp_path / "log")
     upsert_ledger(spark, exports.where(F.col("exported_at") < F.lit(ts(2))), table, log)
-    # A stop after staging and replacing day 2, before it was logged.
-    day2 = exports.where((F.col("exported_at") >= F.lit(ts(2))) & (F.col("exported_at") < F.lit(ts(3))))
-    merge_batch(spark, table, day2, str(tmp_path / "log_staging" / "batch=2025-01-02"))
-    # A stop in the middle of staging day 3: the folder exists but its write never finished.
-    half = tmp_path / "log_staging" / "batch=2025-01-03"
-    half.mkdir(parents=True)
-    (half / "part-00000-made-up.parquet").write_bytes(b"not parquet")
+    # A stop after writing day 2, before it was logged.
+    merge_days(exports.where((F.col("exported_at") >= F.lit(ts(2))) & (F.col("exported_at") < F.lit(ts(3)))), table)
     got = upsert_ledger(spark, exports, table, log)
     assert canon(got.collect()) == canon(ledger.current_ledger(exports).collect())
 
