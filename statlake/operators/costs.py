@@ -369,3 +369,35 @@ def ledger_quality_report(spark: SparkSession, lines: DataFrame, hist: DataFrame
         "late_line_ids",
         "untagged_rows",
     )
+
+
+def app_budget_review(lines: DataFrame, budgets: DataFrame, as_of: dt.date = dt.date(2025, 12, 15)) -> DataFrame:
+    """Per App and month: spend as known on ``as_of`` against the limit that held in that month.
+
+    ``budgets`` has App, monthly_limit and from_month; a limit holds until the App's next one. The
+    month of ``as_of`` is forecast in proportion to its days. Alerts compare exact decimals, so a
+    value equal to its bound never alerts; without a limit they are NULL.
+    """
+    day = F.lit(as_of)
+    known = known_at(lines, utc_day_start(F.date_add(day, 1))).where(F.col("App").isNotNull() & (F.col("date") <= day))
+    spend = known.groupBy("App", month_start("date").alias("month")).agg(F.sum("amount").cast(MONEY).alias("spend"))
+    held = budgets.select("App", "monthly_limit", "from_month").distinct()
+    following = F.lead("from_month").over(Window.partitionBy("App").orderBy("from_month"))
+    held = held.withColumn("until", following).withColumnRenamed("App", "of")
+    rows = spend.join(
+        held,
+        (F.col("App") == F.col("of"))
+        & (F.col("month") >= F.col("from_month"))
+        & (F.col("until").isNull() | (F.col("month") < F.col("until"))),
+        "left",
+    )
+    days = (dt.date(as_of.year + as_of.month // 12, as_of.month % 12 + 1, 1) - dt.timedelta(days=1)).day
+    current = F.col("month") == F.trunc(day, "month")
+    full = F.when(current, F.lit(days)).otherwise(1)
+    passed = F.when(current, F.lit(as_of.day)).otherwise(1)
+    return rows.select(
+        "App", "month", "spend", "monthly_limit",
+        (F.col("spend").cast("double") / passed * full).alias("forecast"),
+        (F.col("spend") * 100 > F.col("monthly_limit") * 80).alias("actual_alert"),
+        (F.col("spend") * full > F.col("monthly_limit") * passed).alias("forecast_alert"),
+    )

@@ -8,7 +8,7 @@ down instead of being skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.columns import month_start
@@ -68,3 +68,32 @@ def forecast(model: DataFrame, horizon: int = 3) -> DataFrame:
 
 def spend_forecast(ledger: DataFrame, horizon: int = 3) -> DataFrame:
     return forecast(fit_trend(monthly_app_spend(ledger)), horizon)
+
+
+def spend_anomalies(ledger: DataFrame, k: float = 2.0) -> DataFrame:
+    """Months whose spend is more than ``k`` standard deviations off the App's own straight trend.
+
+    The trend is the least-squares line over all of the App's months with lines. Apps with fewer
+    than three such months, or that follow their trend to half a cent, have none.
+    """
+    month = month_start("date")
+    spend = (
+        ledger.where(F.col("App").isNotNull() & F.col("date").isNotNull())
+        .groupBy("App", month.alias("month"))
+        .agg(F.sum("amount").cast("decimal(28,2)").alias("spend"))
+        .withColumn("x", ((F.year("month") - 2020) * 12 + F.month("month")).cast("double"))
+        .withColumn("y", F.col("spend").cast("double"))
+    )
+    app = Window.partitionBy("App")
+    trend = spend.select(
+        "*",
+        F.count("*").over(app).alias("n"),
+        (F.regr_intercept("y", "x").over(app) + F.regr_slope("y", "x").over(app) * F.col("x")).alias("expected"),
+    ).where("n >= 3")
+    off = trend.withColumn("deviation", F.col("y") - F.col("expected"))
+    sd = F.sqrt(F.sum(F.col("deviation") * F.col("deviation")).over(app) / (F.col("n") - 2))
+    return (
+        off.withColumn("sd", sd)
+        .where((F.col("sd") >= 0.005) & (F.abs("deviation") > F.col("sd") * k))
+        .select("App", "month", "spend", "expected", "deviation", (F.col("deviation") / F.col("sd")).alias("sds"))
+    )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.columns import all_present, out_of_range
@@ -174,3 +174,40 @@ def efficiency_checks(spark: SparkSession, result: DataFrame, batting: DataFrame
             )
         ).alias("c")
     ).select("c.check", (F.col("c.detail") == 0).alias("passed"), "c.detail")
+
+
+def delivery_gaps(lines: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Unbroken runs of days on which a table's daily landing brought no data.
+
+    ``lines`` are landed text lines (file_name, line_no, line). Files lie under
+    ``landing/baseball/dt=<day>/`` and are named after their table. A table is delivered on a day if
+    one of its files has a line after the header that is not empty. The period runs from the
+    first to the last day that any file names.
+    """
+    name = rf"^landing/baseball/dt=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/(?:.*/)?({'|'.join(tables)})\.csv$"
+    days = (
+        lines.where(F.col("file_name").rlike(name))
+        .groupBy(
+            F.regexp_extract("file_name", name, 2).alias("table_name"),
+            F.regexp_extract("file_name", name, 1).try_cast("date").alias("day"),
+        )
+        .agg(F.max(F.coalesce((F.col("line_no") > 1) & (F.col("line") != ""), F.lit(False))).alias("delivered"))
+        .where("day IS NOT NULL")
+    )
+    # The days before and after the period close the runs at its ends, for every table.
+    ends = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    ends = ends.select(
+        F.explode(F.array(*map(F.lit, tables))).alias("table_name"), F.date_sub("first", 1).alias("a"), F.date_add("last", 1).alias("b")
+    ).select("table_name", F.explode(F.array("a", "b")).alias("day"))
+    known = days.where("delivered").select("table_name", "day").unionByName(ends)
+    before = F.lag("day").over(Window.partitionBy("table_name").orderBy("day"))
+    return (
+        known.withColumn("before", before)
+        .where(F.datediff("day", "before") > 1)
+        .select(
+            "table_name",
+            F.date_add("before", 1).alias("first_day"),
+            F.date_sub("day", 1).alias("last_day"),
+            (F.datediff("day", "before") - 1).alias("days"),
+        )
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.functions.columns import rounded_ratio
-from statlake.operators import costs, ledger
+from statlake.operators import costs, forecast, ledger
 from statlake.sources.tables import read_table
 from statlake.specs import TAGS
 
@@ -118,6 +118,16 @@ def ledger_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return costs.ledger_quality_report(spark, lines, ledger.line_history(lines))
 
 
+def app_budget_review(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each App's months against the limits in the app_budgets table."""
+    return costs.app_budget_review(lines_of(spark, root), read_table(spark, root, "app_budgets"), as_of)
+
+
+def spend_anomalies(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame:
+    """Months in which an App's spend left its own trend."""
+    return forecast.spend_anomalies(current(spark, root), k)
+
+
 def report_text(spark: SparkSession, cur: DataFrame, tags=TAGS) -> DataFrame:
     """Render the cost report as fixed-width text lines, numbered from 1.
 

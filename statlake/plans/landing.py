@@ -10,13 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
-from statlake.operators import costs, efficiency
+from statlake.operators import costs, efficiency, quality
 from statlake.plans.efficiency import TEAM_EFFICIENCY_SCHEMA
 from statlake.session import scratch_path
 from statlake.sources import landing
 from statlake.sources.sinks import read_back, write_table
 from statlake.sources.tables import read_table
-from statlake.specs import BATTING, LEDGER_EXPORT, SALARIES, TableSpec
+from statlake.specs import BASEBALL_TABLES, BATTING, LEDGER_EXPORT, SALARIES, TableSpec
+
+
+def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a baseball table was not delivered."""
+    return quality.delivery_gaps(read_table(spark, root, "landing_lines"), [t.name for t in BASEBALL_TABLES])
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
