@@ -11,8 +11,8 @@ one error. All pairs within the distance meet, and each link is confirmed on the
 Groups are never expanded into all pairs. Equal sets are one class. The members of a key are first
 compared with the key's smallest and largest member only; what that connects needs no more
 comparison. Members of a key that are still in different components are then compared by a longer
-signature, in blocks spread over many tasks: first only the nearest pair of every two components,
-which joins most of what belongs together, and at last every pair that the signatures allow.
+signature, in blocks spread over many tasks: first each only with its nearest, which joins most of
+what belongs together, and at last every pair of different components that the signatures allow.
 """
 
 from __future__ import annotations
@@ -126,8 +126,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _close_pairs(nearest: bool):
     """Pairs of a cell in different components whose signatures and sizes allow a link.
 
-    With `nearest`, every two components give only their nearest pair in the cell. Otherwise each
-    pair is given, under the first key that it shares and no other.
+    A pair is given under the first key that it shares, and no other. With `nearest`, each member
+    gives only its nearest of the members after it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +139,6 @@ def _close_pairs(nearest: bool):
             short = np.ascontiguousarray(places[:, :PLACES])
             left_out = cell.column("key")[0].as_py() & (PLACES - 1)
             within = cell.column("block_a")[0] == cell.column("block_b")[0]
-            best: dict[tuple[int, int], tuple[int, int, int]] = {}
             for i in range(len(member) - 1):
                 ok = component[i + 1 :] != component[i]
                 if not within:
@@ -149,19 +148,14 @@ def _close_pairs(nearest: bool):
                 at = at[np.count_nonzero(short[at] != short[i], axis=1) <= DISTANCE]
                 apart = np.count_nonzero(places[at] != places[i], axis=1)
                 at, apart = at[apart <= LONG_DISTANCE], apart[apart <= LONG_DISTANCE]
-                if nearest and len(at):
-                    j = int(at[apart.argmin()])
-                    two = tuple(sorted((int(component[i]), int(component[j]))))
-                    best[two] = min(best.get(two, (LONG_PLACES, 0, 0)), (int(apart.min()), i, j))
-                    continue
                 if len(at):
-                    at = at[_first_shared(short[at] != short[i]) == left_out]
+                    new = _first_shared(short[at] != short[i]) == left_out
+                    at, apart = at[new], apart[new]
+                if nearest and len(at):
+                    at = at[[apart.argmin()]]
                 if len(at):
                     a, b = np.minimum(member[at], member[i]), np.maximum(member[at], member[i])
                     yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
-            if best:
-                ends = member[np.array([(i, j) for _, i, j in best.values()])]
-                yield pa.record_batch({"a": pa.array(ends.min(axis=1)), "b": pa.array(ends.max(axis=1))})
 
     return run
 
