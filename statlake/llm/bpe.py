@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +34,9 @@ _SIDE = byte_class((0x41, 0x5A), (0x61, 0x7A)).astype(np.uint8) + 2 * (
     & ~byte_class((0x27, 0x27), (0x3C, 0x3C), (0x3E, 0x3E), (0x7C, 0x7C))
 ).astype(np.uint8)
 
+#: A word of Latin letters that no Unicode normal form changes, maybe after a blank.
+_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
+
 
 def chunks_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each chunk; together the chunks are the rows' whole text."""
@@ -62,8 +66,16 @@ class Encoder:
         self.normalize = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge = self.tokenizer.model.tokenize
+        self.word_starts = {blank: self._plain_start(blank) for blank in ("", " ")}
         self._forget()
 
+    def _plain_start(self, blank: str) -> str | None:
+        """What `blank` becomes before a word, or None if the tokenizer does more to words than spell their bytes."""
+        word = f"{blank}plainÀéÿ"
+        made = self.split(self.normalize(word) if self.normalize else word)
+        spelled = (word.strip().lower() if self.fold is LOWER else word.strip()).encode().decode("latin-1").translate(_spelling())
+        return made[0][0].removesuffix(spelled) if len(made) == 1 and made[0][0].endswith(spelled) else None
+
     def _forget(self) -> None:
         self.keys = np.zeros(SLOTS, np.uint64)
         self.at = np.zeros(SLOTS, np.int32)
@@ -134,6 +146,14 @@ class Encoder:
         """Ids of a chunk; a long one goes through the tree of halves."""
         if len(chunk) > LEAF_CHARS:
             return self.encode_tree(chunk)
+        if _WORD(chunk):  # one piece as it stands, as most chunks are
+            word = chunk.removeprefix(" ")
+            start = self.word_starts[chunk[: len(chunk) - len(word)]]
+            if start is not None:
+                word = word.lower() if self.fold is LOWER else word
+                if not word.isascii():
+                    word = word.encode().decode("latin-1").translate(_spelling())
+                return [t.id for t in self.merge(start + word)]
         if any(s in chunk for s in self.special):
             return self.tokenizer.encode(chunk, add_special_tokens=False).ids
         if self.normalize:
@@ -190,6 +210,12 @@ def _letters() -> dict[str, int]:
     return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
+def _spelling() -> dict[int, str]:
+    """The character that spells each byte."""
+    return {b: c for c, b in _letters().items()}
+
+
 _TABLES: dict[int, list[bytes]] = {}
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from statlake.llm.bpe import encoder
 from statlake.llm.words import pieces
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 PASSES = 8
 FREQUENT = 1023
 PAIRS_A_PASS = 512
@@ -43,57 +43,54 @@ class Grammar(NamedTuple):
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs by rules, pass by pass, until none is frequent."""
-    symbols = ids.astype(np.uint32)
+    symbols = ids.astype(np.intp)
     first_rule = int(symbols.max(initial=0)) + 1
     rules = np.zeros((0, 2), np.uint32)
     for _ in range(PASSES):
-        new = _frequent_pairs(symbols)
+        new, symbols = _replace_frequent(symbols, first_rule + len(rules))
         if not len(new):
             break
-        symbols = _replace(symbols, new, first_rule + len(rules))
         rules = np.concatenate([rules, new])
     lengths = np.ones(len(rules), np.uint32)
     for i, pair in enumerate(rules.tolist()):
         lengths[i] = sum(1 if s < first_rule else int(lengths[s - first_rule]) for s in pair)
-    return Grammar(first_rule, rules, lengths, symbols)
+    return Grammar(first_rule, rules, lengths, symbols.astype(np.uint32))
 
 
-def _frequent_pairs(symbols: np.ndarray) -> np.ndarray:
-    """Pairs to replace in one pass. A pair is no more frequent than its rarer symbol, so the most frequent symbols are enough."""
+def _replace_frequent(symbols: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the pairs to replace, and the sequence with symbol number + i in place of pair i.
+
+    A pair is no more frequent than its rarer symbol, so the most frequent symbols are enough.
+    """
     count = np.bincount(symbols)
-    top = np.argsort(-count, kind="stable")[:FREQUENT]
-    top = top[count[top] >= LEAST_COUNT]
-    width = len(top) + 1
-    rank = np.full(len(count), len(top), np.int32)
-    rank[top] = np.arange(len(top))
+    top = np.flatnonzero(count >= LEAST_COUNT)
+    top = top[np.argsort(-count[top], kind="stable")][:FREQUENT]
+    rare, width = len(top), len(top) + 1
+    rank = np.full(len(count), rare, np.intp)
+    rank[top] = np.arange(rare)
     of = rank[symbols]
-    pairs = np.bincount(of[:-1] * width + of[1:], minlength=width * width).reshape(width, width)[:-1, :-1]
-    best = np.argsort(-pairs, axis=None, kind="stable")[: 8 * PAIRS_A_PASS]
-    best = best[pairs.ravel()[best] >= LEAST_COUNT]
+    neighbours = of[:-1] * width + of[1:]
+    pairs = np.bincount(neighbours, minlength=width * width)
+    best = np.flatnonzero(pairs >= LEAST_COUNT)
+    best = best[(best // width < rare) & (best % width < rare)]
+    best = best[np.argsort(-pairs[best], kind="stable")][: 8 * PAIRS_A_PASS]
     begins, ends, chosen = set(), set(), []
-    for a, b in zip(*(x.tolist() for x in np.unravel_index(best, pairs.shape)), strict=True):
+    for pair in best.tolist():
+        a, b = divmod(pair, width)
         if a != b and a not in ends and b not in begins and len(chosen) < PAIRS_A_PASS:
             begins.add(a)
             ends.add(b)
-            chosen.append((top[a], top[b]))
-    return np.array(chosen, np.uint32).reshape(-1, 2)
-
-
-def _replace(symbols: np.ndarray, pairs: np.ndarray, number: int) -> np.ndarray:
-    """Put symbol number + i in place of each occurrence of pairs[i]."""
-    size = int(symbols.max()) + 1
-    begin, end = np.zeros(size, np.int32), np.zeros(size, np.int32)
-    heads, tails = np.unique(pairs[:, 0]), np.unique(pairs[:, 1])
-    begin[heads], end[tails] = np.arange(1, len(heads) + 1), np.arange(1, len(tails) + 1)
-    rule = np.zeros((len(heads) + 1, len(tails) + 1), np.uint32)
-    rule[begin[pairs[:, 0]], end[pairs[:, 1]]] = np.arange(number, number + len(pairs))
-    found = rule[begin[symbols[:-1]], end[symbols[1:]]]
+            chosen.append(pair)
+    rule = np.zeros(width * width, np.int32)
+    rule[chosen] = np.arange(number, number + len(chosen))
+    found = rule[neighbours]
     at = np.flatnonzero(found)
     out = symbols.copy()
     out[at] = found[at]
     kept = np.ones(len(symbols), bool)
     kept[at + 1] = False
-    return out[kept]
+    chosen = np.array(chosen, np.intp)
+    return np.stack([top[chosen // width], top[chosen % width]], axis=1).astype(np.uint32), out[kept]
 
 
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:

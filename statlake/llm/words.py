@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 
 class Words(NamedTuple):
@@ -81,7 +81,7 @@ def _letters(fold: bytes) -> np.ndarray:
 
 
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(21, int(size).bit_length())
+    size = 1 << max(19, int(size).bit_length())
     if size not in _POWERS:
         _POWERS.clear()
         inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
