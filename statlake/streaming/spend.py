@@ -1,40 +1,27 @@
 """Streaming spend per application and usage month, with first-crossing budget alerts.
 
-Ledger export files arrive in a folder. The job keeps the current version of every line in
-Spark's state store (``applyInPandasWithState`` keyed by line_id) and turns each arrival into
-signed deltas: a restated line retracts its previous amount and adds the new one, and a
-re-delivery changes nothing. A ``foreachBatch`` sink folds each batch's deltas into a small
-versioned table of running spend per (App, month), one version per batch id. Replaying a batch
-after a failure rebuilds the same version from the previous one, so nothing is lost or counted
-twice.
+Ledger export files arrive in a folder. Each micro-batch is compared with the versions of its lines
+that earlier batches stored, which gives signed deltas: a restated line retracts its previous amount
+and adds the new one, and a re-delivery changes nothing. The deltas are folded into a small table of
+running spend per (App, month), one version per batch id. A batch reads only what batches before it
+wrote, so replaying it after a failure writes the same again: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from statlake.functions.columns import month_start
 from statlake.session import child_names, join_path
 from statlake.specs import LEDGER_SCHEMA
 
-DELTA_SCHEMA = StructType(
-    [
-        StructField("App", StringType()),
-        StructField("month_day", LongType()),
-        StructField("d_cents", LongType()),
-        StructField("d_lines", LongType()),
-        StructField("t", LongType()),
-    ]
-)
-LINE_STATE = StructType(
+LINE_SCHEMA = StructType(
     [
+        StructField("line_id", LongType()),
         StructField("t", LongType()),
         StructField("App", StringType()),
         StructField("month_day", LongType()),
@@ -54,59 +41,65 @@ SPEND_STATE_SCHEMA = StructType(
 )
 
 
-def _line_transitions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one line_id: emit retract/add deltas for each version later than the stored one.
-
-    Works on plain lists: most lines arrive once, and pandas operations on one-row frames
-    would cost more than the logic itself.
-    """
-    ts, apps, months, cents = [], [], [], []
-    for pdf in pdfs:
-        ts += pdf["t"].tolist()
-        apps += pdf["App"].tolist()
-        months += pdf["month_day"].tolist()
-        cents += pdf["cents"].tolist()
-    cur = tuple(state.get) if state.exists else None
-    out_app, out_month, out_cents, out_lines, out_t = [], [], [], [], []
-    for i in sorted(range(len(ts)), key=ts.__getitem__):
-        t = ts[i]
-        if cur is not None and t <= cur[0]:
-            continue
-        app = apps[i] if isinstance(apps[i], str) else None
-        if cur is not None:
-            out_app.append(cur[1])
-            out_month.append(cur[2])
-            out_cents.append(-cur[3])
-            out_lines.append(-1)
-            out_t.append(t)
-        out_app.append(app)
-        out_month.append(months[i])
-        out_cents.append(cents[i])
-        out_lines.append(1)
-        out_t.append(t)
-        cur = (t, app, months[i], cents[i])
-    if cur is not None:
-        state.update(cur)
-    yield pd.DataFrame(
-        {"App": out_app, "month_day": out_month, "d_cents": out_cents, "d_lines": out_lines, "t": out_t},
-        copy=False,
-    )
-
-
-def ledger_deltas(exports: DataFrame) -> DataFrame:
-    """Signed per-line spend deltas, each tagged with the export instant that caused it."""
-    keyed = exports.select(
+def line_versions(exports: DataFrame) -> DataFrame:
+    """What the running spend needs of each exported line version (LINE_SCHEMA)."""
+    return exports.select(
         "line_id",
         F.unix_micros("exported_at").alias("t"),
         "App",
         F.unix_date(month_start("date")).cast("long").alias("month_day"),
         (F.col("amount") * 100).cast("long").alias("cents"),
     )
-    return keyed.groupBy("line_id").applyInPandasWithState(
-        _line_transitions, DELTA_SCHEMA, LINE_STATE, "append", GroupStateTimeout.NoTimeout
+
+
+def ledger_deltas(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Signed spend deltas per (App, month_day, t), t being the export instant that caused them.
+
+    A version counts if it is later than all stored versions of its line and than those before it
+    in the same batch. It then replaces the version before it, which is retracted.
+    """
+    known = stored.join(arrived.select("line_id"), "line_id", "left_semi").withColumn("known", F.lit(1))
+    rows = known.unionByName(arrived.withColumn("known", F.lit(0)))
+    line = Window.partitionBy("line_id")
+    before = F.lag(F.struct("t", "App", "month_day", "cents")).over(line.orderBy("t", F.col("known").desc()))
+    rows = rows.withColumn("before", before).withColumn("known_t", F.max(F.when(F.col("known") == 1, F.col("t"))).over(line))
+    later = (F.col("t") > F.coalesce("known_t", F.lit(-(2**63)))) & (F.col("before").isNull() | (F.col("t") > F.col("before.t")))
+
+    def delta(app, month, cents, lines):
+        return F.struct(app.alias("App"), month.alias("month_day"), cents.alias("d_cents"), F.lit(lines).cast("long").alias("d_lines"))
+
+    added = delta(F.col("App"), F.col("month_day"), F.col("cents"), 1)
+    retracted = delta(F.col("before.App"), F.col("before.month_day"), -F.col("before.cents"), -1)
+    changes = F.when(F.col("before").isNull(), F.array(added)).otherwise(F.array(added, retracted))
+    return (
+        rows.where((F.col("known") == 0) & later)
+        .select("t", F.inline(changes))
+        .groupBy("App", "month_day", "t")
+        .agg(F.sum("d_cents").alias("d_cents"), F.sum("d_lines").alias("d_lines"))
     )
 
 
+class LineStore:
+    """The latest version that each batch brought of its lines, under ``root``, one folder per batch id."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def before(self, batch_id: int) -> DataFrame:
+        """Line versions stored by earlier batches."""
+        ids = [int(n[2:]) for n in child_names(self.spark, self.root) if n.startswith("b=") and n[2:].isdigit()]
+        paths = [f"{self.root}/b={i}" for i in sorted(ids) if i < batch_id]
+        if not paths:
+            return self.spark.createDataFrame([], LINE_SCHEMA)
+        return self.spark.read.schema(LINE_SCHEMA).parquet(*paths)
+
+    def add(self, arrived: DataFrame, batch_id: int) -> None:
+        """Store a batch's lines; a replay writes the same folder again."""
+        latest = arrived.groupBy("line_id").agg(F.max(F.struct("t", "App", "month_day", "cents")).alias("v"))
+        latest.select("line_id", "v.*").write.mode("overwrite").parquet(f"{self.root}/b={batch_id}")
+
+
 class SpendTable:
     """Versioned running spend per (App, month) under ``root``, one version per batch id."""
 
@@ -141,18 +134,7 @@ class SpendTable:
     def apply(self, deltas: DataFrame, batch_id: int) -> None:
         """Fold one batch of deltas into a new version; a replay rewrites the same version.
 
-        The batch's deltas feed several branches, so they are persisted for the duration of
-        the fold instead of re-running the stateful stage per branch.
-        """
-        deltas = deltas.persist()
-        try:
-            self._fold(deltas, batch_id)
-        finally:
-            deltas.unpersist()
-
-    def _fold(self, deltas: DataFrame, batch_id: int) -> None:
-        """Previous totals and this batch's deltas in one frame, one window, one aggregate.
-
+        Previous totals and the deltas form one frame, with one window and one aggregate.
         The previous version enters as a row ordered before every instant; the running sum
         over a range frame applies all deltas of an instant together, so a crossing is seen
         exactly at the instant it happens. Window and aggregate share one hash exchange on
@@ -229,8 +211,9 @@ def start_spend_stream(
 ):
     """Start the spend stream over ledger export files under ``source``.
 
-    ``checkpoint`` holds the source offsets and the per-line state; ``table_root`` holds the
-    versioned spend table. Restarting with the same folders resumes where the stream stopped.
+    ``checkpoint`` holds the source offsets; ``table_root`` holds the versioned spend table and,
+    in its folder ``lines``, the line versions seen so far. Restarting with the same folders
+    resumes where the stream stopped.
     """
     alert_cents = int(limit * 100 * threshold_pct / 100)
     table = SpendTable(spark, table_root, alert_cents)
@@ -239,11 +222,14 @@ def start_spend_stream(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source)
     )
-    writer = (
-        ledger_deltas(exports)
-        .writeStream.foreachBatch(lambda df, bid: table.apply(df, bid))
-        .option("checkpointLocation", checkpoint)
-    )
+    lines = LineStore(spark, join_path(table_root, "lines"))
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        arrived = line_versions(batch)
+        lines.add(arrived, batch_id)
+        table.apply(ledger_deltas(arrived, lines.before(batch_id)), batch_id)
+
+    writer = exports.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
