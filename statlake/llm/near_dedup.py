@@ -115,8 +115,8 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys[:, low:high] = terms[:, low:high].sum(axis=1, dtype=np.uint64, keepdims=True) - terms[:, low:high]
         left_out = np.arange(PLACES, dtype=np.uint64)
         keys = (mix(keys + left_out * turn) & ~np.uint64(PLACES - 1)) | left_out
-        member = np.repeat(batch.column("member").to_numpy(), PLACES)
-        yield pa.record_batch({"key": pa.array(keys.ravel().view(np.int64)), "member": pa.array(member)})
+        own = {c: pa.array(np.repeat(batch.column(c).to_numpy(), PLACES)) for c in ("member", "n_shingles")}
+        yield pa.record_batch({"key": pa.array(keys.ravel().view(np.int64))} | own)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -221,29 +221,30 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("member"), F.first("places").alias("places")),
         "classes",
     )
-    keys = classes.select("member", "places").mapInArrow(_keys, "key long, member long")
+    keys = classes.select("member", "n_shingles", "places").mapInArrow(_keys, "key long, member long, n_shingles long")
     hubs = (
         keys.groupBy("key")
-        .agg(F.min("member").alias("low"), F.max("member").alias("high"), F.count("*").alias("group_rows"))
+        .agg(
+            F.min("member").alias("low"),
+            F.max("member").alias("high"),
+            F.min_by("n_shingles", "member").alias("low_size"),
+            F.max_by("n_shingles", "member").alias("high_size"),
+            F.count("*").alias("group_rows"),
+        )
         .where("low < high")
     )
     filed = stored(keys.join(hubs, "key"), "filed")
-    stars = filed.select(F.explode(F.array("low", "high")).alias("hub"), "member").where("hub != member")
-    pairs = stars.select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct()
+    ends = [F.struct(F.col(end).alias("hub"), F.col(f"{end}_size").alias("hub_size")) for end in ("low", "high")]
+    stars = filed.select("member", "n_shingles", F.inline(F.array(*ends))).where("hub != member")
+    alike = F.least("hub_size", "n_shingles") * 100 >= F.greatest("hub_size", "n_shingles") * percent
+    pairs = stars.where(alike).select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct()
 
     wanted = filed.select(F.col("member").alias("doc_id")).distinct()
     schema = "member long, n_shingles long, places binary, shingles binary"
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, schema), "sets")
-    sizes = sets.select("member", "n_shingles")
     confirm = _confirm(percent)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            of = sizes.select(F.col("member").alias(side), F.col("n_shingles").alias(f"size_of_{side}"))
-            pairs = pairs.join(of, side)
-        pairs = pairs.where(
-            F.least("size_of_a", "size_of_b") * 100 >= F.greatest("size_of_a", "size_of_b") * percent
-        ).select("a", "b")
         for side in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("member").alias(side), F.col("shingles").alias(f"set_of_{side}")), side)
         return pairs.mapInArrow(confirm, "a long, b long")
