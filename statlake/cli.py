@@ -4,6 +4,9 @@
     efficiency <data> <output>          batting/salaries Parquet -> team efficiency (Delta or Parquet)
     efficiency-csv <landing> <output>   landed Batting/Salaries CSV files -> team efficiency
     cost-report <data>                  cost_lines Parquet -> the cost report as text
+    cost-report-csv <exports>           cost export CSV files -> the cost report as text
+
+``--delta`` before the job sets the session up for Delta tables.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from statlake.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="statlake")
+    parser.add_argument("--delta", action="store_true")
     sub = parser.add_subparsers(dest="job", required=True)
     p = sub.add_parser("ingest")
     p.add_argument("landing")
@@ -27,9 +31,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("output")
     p = sub.add_parser("cost-report")
     p.add_argument("data")
+    p = sub.add_parser("cost-report-csv")
+    p.add_argument("exports")
+    p.add_argument("--rejects", help="where to write lines with an unusable amount")
     args = parser.parse_args(argv)
 
-    spark = build_session(f"statlake-{args.job}")
+    spark = build_session(f"statlake-{args.job}", delta=args.delta)
     if args.job == "ingest":
         from statlake.plans import ingest
 
@@ -37,7 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "efficiency":
         from statlake.plans import efficiency
 
-        print(efficiency.run_team_efficiency(spark, args.data, args.output))
+        fmt = efficiency.run_team_efficiency(spark, args.data, args.output)
+        written = efficiency.written_efficiency(spark, args.output, fmt)
+        print(f"{written.count()} team-years written as {fmt}")
+        written.show(10)
     elif args.job == "efficiency-csv":
         from statlake.plans import landing
 
@@ -47,6 +57,11 @@ def main(argv: list[str] | None = None) -> None:
 
         for row in costs.cost_report_text(spark, args.data).toLocalIterator():
             print(row.line)
+    elif args.job == "cost-report-csv":
+        from statlake.plans import landing
+
+        for row in landing.cost_report_of_files(spark, args.exports, args.rejects).toLocalIterator():
+            print(row.line)
 
 
 if __name__ == "__main__":

@@ -349,14 +349,13 @@ def ledger_quality_report(spark: SparkSession, lines: DataFrame, hist: DataFrame
     ``hist`` is the line history of ``lines``; its latest versions form the current ledger.
     """
     rows = lines.agg(F.count(F.lit(1))).scalar()
-    # Rows equal in (line_id, exported_at) are copies of one export line, so distinct whole
-    # rows are distinct (line_id, exported_at) pairs: two columns to shuffle instead of all.
-    distinct_rows = lines.select("line_id", "exported_at").distinct().agg(F.count(F.lit(1))).scalar()
     lacking = F.lit(False)
     for t in tags:
         lacking = lacking | ~is_present(t)
     cur = hist.where("is_current").agg(
         F.count(F.lit(1)).alias("line_ids"),
+        # Rows equal in (line_id, exported_at) are copies, so distinct rows are the lines' versions.
+        F.coalesce(F.sum("versions"), F.lit(0)).alias("distinct_rows"),
         F.count_if(F.col("versions") >= 2).alias("restated_line_ids"),
         F.count_if(arrived_after("first_at", "date", 30)).alias("late_line_ids"),
         F.count_if(lacking).alias("untagged_rows"),
@@ -364,7 +363,7 @@ def ledger_quality_report(spark: SparkSession, lines: DataFrame, hist: DataFrame
     return cur.select(
         rows.alias("rows"),
         "line_ids",
-        (rows - distinct_rows).alias("redelivered_rows"),
+        (rows - F.col("distinct_rows")).alias("redelivered_rows"),
         "restated_line_ids",
         "late_line_ids",
         "untagged_rows",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statlake.functions.columns import all_present, out_of_range
@@ -81,24 +81,22 @@ def quarantine_summary(quarantined: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame, key: Sequence[str], table_name: str) -> DataFrame:
     """One row: rows, distinct rows (NULL equals NULL), repeated rows, and keys held by 2+ rows.
 
-    Distinct rows come from one grouping on every column; repeats collapse in the map-side
-    partial aggregation, so a heavily repeated row is not a hot reducer.
+    Whole rows are grouped first, then their keys. Repeats collapse in the map-side partial
+    aggregation, so a heavily repeated row or key is not a hot reducer.
     """
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    totals = distinct_rows.agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    dup = (
-        distinct_rows.where(all_present(key))
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .where(F.col("_k") > 1)
-        .agg(F.count(F.lit(1)).alias("dup_keys"))
-    )
-    return totals.select(
+    by_key = distinct_rows.groupBy(*key).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    zero = F.lit(0).cast("long")
+    return by_key.agg(
+        F.coalesce(F.sum("_n"), zero).alias("rows"),
+        F.coalesce(F.sum("_k"), zero).alias("distinct_rows"),
+        F.count_if(all_present(key) & (F.col("_k") > 1)).alias("dup_keys"),
+    ).select(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-        F.col("distinct_rows"),
-        (F.coalesce(F.col("rows"), F.lit(0)) - F.col("distinct_rows")).cast("long").alias("repeated_rows"),
-        dup.scalar().alias("dup_keys"),
+        "rows",
+        "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
+        "dup_keys",
     )
 
 
@@ -135,45 +133,46 @@ def out_of_range_years(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def efficiency_checks(spark: SparkSession, result: DataFrame, batting: DataFrame, salaries: DataFrame) -> DataFrame:
+def efficiency_checks(result: DataFrame, batting: DataFrame, salaries: DataFrame) -> DataFrame:
     """Three checks of an ungated efficiency table against its inputs.
 
     row_count: result rows minus distinct batting team-years (NULL equal to NULL).
     unpaid_kept: batting team-years without any non-NULL matching salary that are missing from
     the result or carry a payroll. ba_range: rows with BA outside [0, 1].
+
+    The three tables are stacked and grouped once by team-year.
     """
     keys = ["teamID", "yearID"]
-    team_years = batting.select(*keys).distinct()
-    paid = salaries.where(F.col("salary").isNotNull()).select(*keys).distinct()
-    unpaid = team_years.join(paid, keys, "left_anti")
-    r = result.select(
-        F.col("teamID").alias("r_team"), F.col("yearID").alias("r_year"), "total_payroll"
-    ).withColumn("_in", F.lit(True))
-    matched = unpaid.join(
-        r,
-        unpaid["teamID"].eqNullSafe(r["r_team"]) & unpaid["yearID"].eqNullSafe(r["r_year"]),
-        "left",
-    )
-    bad_unpaid = matched.where(F.col("_in").isNull() | F.col("total_payroll").isNotNull()).agg(
-        F.count(F.lit(1))
+    played = batting.select(*keys, F.lit(True).alias("played"))
+    paid = salaries.where(all_present([*keys, "salary"])).select(*keys, F.lit(True).alias("paid"))
+    found = result.select(*keys, F.lit(True).alias("found"), "total_payroll", "BA")
+    team_years = (
+        played.unionByName(paid, allowMissingColumns=True)
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            (F.count("played") > 0).alias("played"),
+            (F.count("paid") > 0).alias("paid"),
+            F.count("found").alias("found"),
+            F.count("total_payroll").alias("payrolls"),
+            F.count_if(~F.col("BA").between(0.0, 1.0)).alias("bad_ba"),
+        )
     )
-    row_diff = result.agg(F.count(F.lit(1))).scalar() - team_years.agg(F.count(F.lit(1))).scalar()
-    ba_bad = result.where(F.col("BA").isNotNull() & ~F.col("BA").between(0.0, 1.0)).agg(F.count(F.lit(1)))
-    one = spark.range(1).select(
-        row_diff.alias("row_count"),
-        bad_unpaid.scalar().alias("unpaid_kept"),
-        ba_bad.scalar().alias("ba_range"),
+    unpaid = F.col("played") & ~F.col("paid")
+    details = {
+        "row_count": F.sum("found") - F.count_if("played"),
+        "unpaid_kept": F.sum(F.when(unpaid, F.when(F.col("found") == 0, 1).otherwise(F.col("payrolls")))),
+        "ba_range": F.sum("bad_ba"),
+    }
+    checks = [
+        F.struct(F.lit(name).alias("check"), F.coalesce(detail, F.lit(0)).cast("long").alias("detail"))
+        for name, detail in details.items()
+    ]
+    return (
+        team_years.agg(F.array(*checks).alias("c"))
+        .select(F.explode("c").alias("c"))
+        .select("c.check", (F.col("c.detail") == 0).alias("passed"), "c.detail")
     )
-    return one.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("detail"))
-                    for c in ("row_count", "unpaid_kept", "ba_range")
-                ]
-            )
-        ).alias("c")
-    ).select("c.check", (F.col("c.detail") == 0).alias("passed"), "c.detail")
 
 
 def delivery_gaps(lines: DataFrame, tables: Sequence[str]) -> DataFrame:

@@ -59,11 +59,15 @@ def run_team_efficiency(spark: SparkSession, data_root: str, out_path: str, fmt:
     return write_table(result, out_path, fmt, partition_by=["yearID"])
 
 
+def written_efficiency(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A written efficiency table in output order."""
+    return _ordered(read_back(spark, path, TEAM_EFFICIENCY_SCHEMA, fmt))
+
+
 def team_efficiency(spark: SparkSession, root: str) -> DataFrame:
     """Team-year efficiency, written laid out by season and read back in output order."""
     out = scratch_path(spark, "team_efficiency")
-    fmt = run_team_efficiency(spark, root, out)
-    return _ordered(read_back(spark, out, TEAM_EFFICIENCY_SCHEMA, fmt))
+    return written_efficiency(spark, out, run_team_efficiency(spark, root, out))
 
 
 def team_efficiency_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -73,12 +77,15 @@ def team_efficiency_frame(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_efficiency_sql(spark: SparkSession, root: str) -> DataFrame:
-    """The same aggregate through SQL over named tables, published as a catalog table."""
-    batting, salaries = _inputs(spark, root)
+    """The same aggregate through SQL over named tables, published as a catalog table.
+
+    The names live in a session of their own, so they never replace views of the caller.
+    """
+    own = spark.newSession()
+    batting, salaries = _inputs(own, root)
     batting.createOrReplaceTempView("batting")
     salaries.createOrReplaceTempView("salaries")
-    result = spark.sql(TEAM_EFFICIENCY_SPARK_SQL)
-    publish(spark, result, PUBLISHED_TABLE, location=scratch_path(spark, "analytics_db"))
+    publish(own, own.sql(TEAM_EFFICIENCY_SPARK_SQL), PUBLISHED_TABLE)
     return _ordered(read_named(spark, PUBLISHED_TABLE))
 
 
@@ -99,7 +106,7 @@ def efficiency_checks_job(spark: SparkSession, root: str) -> DataFrame:
     """Row-count, unpaid-team and batting-average checks of the ungated efficiency table."""
     batting, salaries = _inputs(spark, root)
     result = efficiency.efficiency(batting, salaries)
-    return efficiency_checks(spark, result, batting, salaries)
+    return efficiency_checks(result, batting, salaries)
 
 
 def write_with_format_fallback(spark: SparkSession, root: str) -> DataFrame:

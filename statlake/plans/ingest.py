@@ -1,16 +1,14 @@
 """Ingestion jobs: gate landed baseball tables on required keys and write curated tables.
 
-The gate's counts are collected with ``DataFrame.observe`` during the write itself, so each
-landed table is scanned once: the same pass counts total, dropped and out-of-range rows and
-writes the kept rows.
+The gate's counts come from an aggregate over the key columns alone, so they stay exact when a
+lost executor makes Spark run part of a write again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -21,38 +19,17 @@ from statlake.sources.sinks import read_back, replace_partitions, write_table
 from statlake.sources.tables import read_table
 from statlake.specs import BASEBALL_TABLES, BATTING, COLLEGE_PLAYING, LEDGER_EXPORT, PEOPLE, SALARIES, SCHOOLS, TableSpec
 
-DQ_SCHEMA = StructType(
+INGEST_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),
         StructField("total", LongType()),
         StructField("dropped", LongType()),
         StructField("out_of_range", LongType()),
         StructField("passed", LongType()),
+        StructField("format", StringType()),
     ]
 )
 
-_EXCLUDED_RULES = "spark.sql.adaptive.optimizer.excludedRules"
-_EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
-
-
-@contextmanager
-def _observable_writes(spark: SparkSession):
-    """Keep observed metrics when a gate drops every row.
-
-    Adaptive execution would replace an all-empty stage with an empty relation and skip the
-    observation; excluding that one rule for the write keeps the metrics.
-    """
-    before = spark.conf.get(_EXCLUDED_RULES, None)
-    rules = [r for r in (before or "").split(",") if r]
-    spark.conf.set(_EXCLUDED_RULES, ",".join(rules + [_EMPTY_RELATION_RULE]))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_EXCLUDED_RULES)
-        else:
-            spark.conf.set(_EXCLUDED_RULES, before)
-
 
 def declared(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The spec's columns in declared order and types."""
@@ -63,38 +40,25 @@ def curated_path(curated_root: str, spec: TableSpec) -> str:
     return join_path(curated_root, spec.curated_name)
 
 
-def gate_and_write(spark: SparkSession, df: DataFrame, spec: TableSpec, path: str) -> tuple:
-    """Drop rows with NULL required keys, overwrite ``path`` with the rest, return the counts."""
-    keep = quality.required_present(df, spec.required)
-    flag = quality.year_flag(df) if spec.has_year else F.lit(False)
-    obs = Observation(f"dq_{spec.name}")
-    observed = df.observe(
-        obs,
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(~keep).alias("dropped"),
-        F.count_if(keep & flag).alias("out_of_range"),
-    )
-    with _observable_writes(spark):
-        write_table(observed.where(keep), path, "parquet", partition_by=spec.partition_by)
-    m = obs.get
-    total, dropped = int(m["total"]), int(m["dropped"])
-    oor = int(m["out_of_range"]) if spec.has_year else None
-    return (spec.name, total, dropped, oor, total - dropped)
+def gate_and_write(df: DataFrame, spec: TableSpec, path: str, fmt: str = "auto") -> tuple:
+    """Drop rows with NULL required keys, overwrite ``path`` with the rest, return counts and format."""
+    written = write_table(quality.drop_null_keys(df, spec.required), path, fmt, partition_by=spec.partition_by)
+    return (*quality.dq_report(df, spec).first(), written)
 
 
 def ingest(
-    spark: SparkSession, sources: Iterable[tuple[TableSpec, DataFrame]], curated_root: str
+    spark: SparkSession, sources: Iterable[tuple[TableSpec, DataFrame]], curated_root: str, fmt: str = "auto"
 ) -> DataFrame:
-    """Gate and write each table, in order; return one row of counts per table.
+    """Gate and write each table, in order; return its gate counts and the format written.
 
-    Each table is replaced whole (rows and schema), so a rerun or a retry after a failure
-    rebuilds every table identically; stale year partitions vanish with the overwrite.
+    Tables become Delta where the session can write it, else Parquet. Each is replaced whole
+    (rows and schema), so a rerun or a retry after a failure rebuilds every table identically;
+    stale year partitions vanish with the overwrite.
     """
     rows = [
-        gate_and_write(spark, declared(df, spec), spec, curated_path(curated_root, spec))
-        for spec, df in sources
+        gate_and_write(declared(df, spec), spec, curated_path(curated_root, spec), fmt) for spec, df in sources
     ]
-    return spark.createDataFrame(rows, DQ_SCHEMA)
+    return spark.createDataFrame(rows, INGEST_SCHEMA)
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
@@ -122,7 +86,7 @@ def landed_csv_tables(spark: SparkSession, landing_root: str) -> list[tuple[Tabl
 
 def ingest_curated_tables(spark: SparkSession, root: str) -> DataFrame:
     """Daily ingestion of the five landed tables into a fresh curated root."""
-    return ingest(spark, landed_tables(spark, root), scratch_path(spark, "curated"))
+    return ingest(spark, landed_tables(spark, root), scratch_path(spark, "curated")).select(*quality.DQ_COLUMNS)
 
 
 def dq_report(spark: SparkSession, root: str) -> DataFrame:
@@ -145,14 +109,8 @@ def parsed_landed(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 def tables_with_files(lines: DataFrame, specs: Sequence[TableSpec]) -> list[TableSpec]:
     """The specs that have at least one landed file (a small aggregate over file names)."""
-    names = landing.table_name_of()
-    present = {
-        r[0]
-        for r in lines.where(F.col("line_no") == 1)
-        .select(names.alias("t"))
-        .distinct()
-        .collect()
-    }
+    named = lines.where(F.col("line_no") == 1).select(landing.table_name_of().alias("t"))
+    present = {r.t for r in named.where(F.col("t").isin([s.name for s in specs])).distinct().collect()}
     return [s for s in specs if s.name in present]
 
 
@@ -161,7 +119,7 @@ def ingest_landed_csv(spark: SparkSession, root: str) -> DataFrame:
     lines = landing_lines(spark, root)
     specs = tables_with_files(lines, BASEBALL_TABLES)
     sources = [(s, parsed_landed(lines, s)) for s in specs]
-    return ingest(spark, sources, scratch_path(spark, "curated_from_csv"))
+    return ingest(spark, sources, scratch_path(spark, "curated_from_csv")).select(*quality.DQ_COLUMNS)
 
 
 def dq_report_by_file(spark: SparkSession, root: str) -> DataFrame:
@@ -170,32 +128,17 @@ def dq_report_by_file(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for spec in BASEBALL_TABLES:
         t_lines = landing.table_lines(lines, spec)
-        rows = landing.parse_by_position(t_lines, spec, keep_corrupt=True)
-        keep = quality.required_present(rows, spec.required)
-        oor = (
-            F.count_if(keep & quality.year_flag(rows))
-            if spec.has_year
-            else F.lit(None).cast("long")
-        )
-        counts = rows.groupBy("file_name").agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(~keep).alias("dropped"),
-            oor.alias("out_of_range"),
-            F.count_if("corrupt").alias("corrupt"),
-        )
-        files = t_lines.select("file_name").distinct()
-        zero = F.lit(0).cast("long")
+        rows = landing.parse_by_position(t_lines, spec, keep_corrupt=True, only_data=False)
+        data, keep = landing.is_data(), quality.required_present(rows, spec.required)
+        flagged = F.count_if(data & keep & quality.year_flag(rows)) if spec.has_year else F.lit(None).cast("long")
         parts.append(
-            files.join(counts, "file_name", "left").select(
-                "file_name",
+            rows.groupBy("file_name").agg(
                 F.lit(spec.name).alias("table_name"),
-                F.coalesce("total", zero).alias("total"),
-                F.coalesce("dropped", zero).alias("dropped"),
-                (F.coalesce("out_of_range", zero) if spec.has_year else F.lit(None).cast("long")).alias(
-                    "out_of_range"
-                ),
-                (F.coalesce("total", zero) - F.coalesce("dropped", zero)).alias("passed"),
-                F.coalesce("corrupt", zero).alias("corrupt"),
+                F.count_if(data).alias("total"),
+                F.count_if(data & ~keep).alias("dropped"),
+                flagged.alias("out_of_range"),
+                F.count_if(data & keep).alias("passed"),
+                F.count_if(data & F.col("corrupt")).alias("corrupt"),
             )
         )
     return union_all(parts)
@@ -219,8 +162,13 @@ def csv_scan_corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strict_header_check(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed file: whether its header matches the declared column list, and data lines."""
-    return landing.header_check(landing_lines(spark, root), (*BASEBALL_TABLES, LEDGER_EXPORT))
+    """Ingest the baseball files whose header matches the declared column list; refuse the others.
+
+    Returns, per landed file, whether its header matches and its number of data lines.
+    """
+    lines = landing_lines(spark, root)
+    ingest_strict(spark, lines, scratch_path(spark, "curated_strict"))
+    return landing.header_check(lines, (*BASEBALL_TABLES, LEDGER_EXPORT))
 
 
 def accepted_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

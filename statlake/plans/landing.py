@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType
 
 from statlake.operators import costs, efficiency, quality
+from statlake.plans.costs import report_text
 from statlake.plans.efficiency import TEAM_EFFICIENCY_SCHEMA
 from statlake.session import scratch_path
 from statlake.sources import landing
@@ -28,36 +29,49 @@ def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
 
 
-def scan_ledger_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed ledger rows from cost export files, and the lines set aside for bad amounts.
+def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed ledger rows from lines of cost exports, and the lines set aside for bad amounts.
 
-    Columns bind by header name, case-insensitively and in any order; tag text is kept as
+    Columns bind by each file's header, case-insensitively and in any order; tag text is kept as
     landed. A line whose amount is missing or not a number is a reject, not a row.
     """
-    exports = landing.cost_export_lines(lines)
-    parsed = landing.parse_by_header(exports, LEDGER_EXPORT)
-    rows = parsed.where(F.col("amount").isNotNull())
-    bad = parsed.where(F.col("amount").isNull()).select("file_name", "line_no")
-    rejects = landing.data_lines(exports).join(bad, ["file_name", "line_no"], "left_semi").select(
-        "file_name", "line_no", "line"
-    )
-    return rows, rejects
+    parsed = landing.parse_by_header(exports, LEDGER_EXPORT, keep_line=True)
+    rejects = parsed.where(F.col("amount").isNull()).select("file_name", "line_no", "line")
+    return parsed.where(F.col("amount").isNotNull()).drop("line"), rejects
 
 
-def ledger_scan(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = scan_ledger_exports(landing_lines(spark, root))
+def scan_ledger_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejects of the cost exports in a landing zone."""
+    return parse_exports(landing.cost_export_lines(lines))
+
+
+def ledger_scan(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
+    """Ledger rows of the landed exports; rejected lines are written to ``rejects_path``.
+
+    By default that is a new folder under the session's work folder.
+    """
+    rows, rejects = scan_ledger_exports(landing_lines(spark, root))
+    write_table(rejects, rejects_path or scratch_path(spark, "ledger_rejects"))
     return rows
 
 
 def ledger_scan_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the landed exports whose amount is unusable."""
     _, rejects = scan_ledger_exports(landing_lines(spark, root))
     return rejects
 
 
-def cost_report_from_exports(spark: SparkSession, root: str) -> DataFrame:
+def cost_report_from_exports(spark: SparkSession, root: str, rejects_path: str | None = None) -> DataFrame:
     """The cost report over landed export lines; every parsed line counts (no line ids)."""
-    rows, _ = scan_ledger_exports(landing_lines(spark, root))
-    return costs.cost_report(rows)
+    return costs.cost_report(ledger_scan(spark, root, rejects_path))
+
+
+def cost_report_of_files(spark: SparkSession, path: str, rejects_path: str | None = None) -> DataFrame:
+    """The cost report, as text lines, over plain export CSV files; rejects are written if a path is given."""
+    rows, rejects = parse_exports(landing.lines_from_files(spark, path))
+    if rejects_path:
+        write_table(rejects, rejects_path)
+    return report_text(spark, rows)
 
 
 def efficiency_from_lines(lines: DataFrame) -> DataFrame:
@@ -85,9 +99,9 @@ def team_efficiency_from_csv(spark: SparkSession, root: str) -> DataFrame:
 def infer_column_types(lines: DataFrame) -> list[tuple[str, str]]:
     """Header names in first-seen order, each with the narrowest type all its values fit.
 
-    One distributed pass: every data field is paired with its file's header name and checked
-    against integer and decimal patterns; the per-name verdicts (one row per column name) are
-    the only thing brought to the driver. Names match case-insensitively and keep the
+    Every data field is checked against integer and decimal patterns. Fields are counted per file
+    and position, and only these counts meet the headers. One row per column name comes to the
+    driver, which needs it for the schema. Names match case-insensitively and keep the
     spelling of their first appearance.
     """
     spelled = lines.where(F.col("line_no") == 1).select(
@@ -101,16 +115,18 @@ def infer_column_types(lines: DataFrame) -> list[tuple[str, str]]:
         F.min("pos").alias("pos"), F.min_by("spelling", F.struct("pos", "file_name")).alias("spelling")
     )
     fields = landing.data_lines(lines).select(
-        "file_name", F.posexplode(landing.tokens()).alias("pos", "raw")
-    )
-    values = fields.join(headers, ["file_name", "pos"]).select(
-        "name", landing.field_value(F.col("raw")).alias("v")
+        "file_name", F.posexplode(F.transform(landing.tokens(), landing.field_value)).alias("pos", "v")
     )
-    verdict = values.groupBy("name").agg(
+    counts = fields.groupBy("file_name", "pos").agg(
         F.count("v").alias("n"),
         F.count_if(landing.typed(F.col("v"), IntegerType()).isNotNull()).alias("ints"),
         F.count_if(landing.typed(F.col("v"), DoubleType()).isNotNull()).alias("doubles"),
     )
+    verdict = (
+        counts.join(headers, ["file_name", "pos"])
+        .groupBy("name")
+        .agg(*[F.sum(c).alias(c) for c in ("n", "ints", "doubles")])
+    )
     rows = first_seen.join(verdict, "name", "left").orderBy("pos", "name").collect()
     out = []
     for r in rows:
@@ -125,9 +141,13 @@ def infer_column_types(lines: DataFrame) -> list[tuple[str, str]]:
     return out
 
 
-def scan_inferred(lines: DataFrame, table: str) -> DataFrame:
-    """Landed files of ``table`` with columns named by each file's header and inferred types."""
-    t_lines = lines.where(F.col("file_name").endswith(f"/{table}.csv"))
+def scan_inferred(lines: DataFrame, table: str = "") -> DataFrame:
+    """Landed CSV files with columns named by each file's header and types inferred from the data.
+
+    Without ``table`` all files are read. A name has one type in all of them; a file's rows hold NULL
+    in columns that it lacks.
+    """
+    t_lines = lines.where(F.col("file_name").endswith(f"/{table}.csv" if table else ".csv"))
     types = infer_column_types(t_lines)
     spec = TableSpec(
         name=table,
@@ -140,5 +160,5 @@ def scan_inferred(lines: DataFrame, table: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, root: str) -> DataFrame:
-    """Landed Batting files read by header name with types inferred from the data."""
-    return scan_inferred(landing_lines(spark, root), BATTING.name)
+    """All landed CSV files read by header name with types inferred from the data."""
+    return scan_inferred(landing_lines(spark, root))

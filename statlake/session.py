@@ -15,11 +15,12 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str = "statlake", master: str | None = None) -> SparkSession:
+def build_session(app_name: str = "statlake", master: str | None = None, delta: bool = False) -> SparkSession:
     """Create or reuse a session with the settings every job relies on.
 
     ANSI mode stays on (Spark's default), so arithmetic overflow fails loudly; all divisions in
-    the library are guarded. Time zone is UTC because ledger export instants are UTC.
+    the library are guarded. Time zone is UTC because ledger export instants are UTC. ``delta``
+    adds the settings that Delta tables need; its package must then be on the class path.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -28,6 +29,10 @@ def build_session(app_name: str = "statlake", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if delta:
+        builder = builder.config("spark.sql.extensions", "io.delta.sql.DeltaSparkSessionExtension").config(
+            "spark.sql.catalog.spark_catalog", "org.apache.spark.sql.delta.catalog.DeltaCatalog"
+        )
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -2,17 +2,15 @@
 
 ``read_typed`` binds columns by position to a fixed schema (no inference pass);
 ``read_inferred`` names columns from the header and infers types from the data (an extra
-pass over the files); ``read_ledger`` binds the cost ledger export by header name.
+pass over the files). For files whose columns come in different orders, see
+:func:`statlake.sources.landing.parse_by_header`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from statlake.specs import LEDGER_EXPORT
-
 CORRUPT_COLUMN = "_corrupt"
 
 
@@ -57,19 +55,3 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
         .option("escape", '"')
         .csv(path)
     )
-
-
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read cost ledger exports by header name and parse dates and amounts.
-
-    Columns are matched by name (any order); unusable amounts are left NULL for the caller to
-    set aside.
-    """
-    raw = spark.read.option("header", "true").option("escape", '"').csv(path)
-    lower = {c.lower(): c for c in raw.columns}
-    cols = []
-    for name, dtype in LEDGER_EXPORT.columns:
-        src = lower.get(name.lower())
-        value = F.col(f"`{src}`") if src else F.lit(None).cast("string")
-        cols.append(value.try_cast(dtype).alias(name) if not isinstance(dtype, StringType) else value.alias(name))
-    return raw.select(*cols)

@@ -8,18 +8,28 @@ across several tasks instead of sending a whole season to one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from statlake.session import join_path
+
 DELTA = "delta"
 PARQUET = "parquet"
 
 
-def _missing_format(err: Exception) -> bool:
-    text = str(err)
-    return "DATA_SOURCE_NOT_FOUND" in text or "Failed to find the data source" in text
+# Errors of a format that is not installed, and of Delta in a session without its settings.
+_UNUSABLE = (
+    "DATA_SOURCE_NOT_FOUND",
+    "Failed to find the data source",
+    "DELTA_CONFIGURE_SPARK_SESSION_WITH_EXTENSION_AND_CATALOG",
+)
+
+
+def _unusable_format(err: Exception) -> bool:
+    return any(text in str(err) for text in _UNUSABLE)
 
 
 def write_table(
@@ -31,14 +41,14 @@ def write_table(
 ) -> str:
     """Overwrite ``path`` with ``df`` and return the format written.
 
-    ``fmt="auto"`` writes Delta when that format is installed, else Parquet, to the same
-    path. Only a missing format triggers the fallback; any other error propagates.
+    ``fmt="auto"`` writes Delta when that format is usable, else Parquet, to the same
+    path. Only an unusable format triggers the fallback; any other error propagates.
     """
     if fmt == "auto":
         try:
             return write_table(df, path, DELTA, partition_by, rebalance)
         except Exception as err:
-            if not _missing_format(err):
+            if not _unusable_format(err):
                 raise
             return write_table(df, path, PARQUET, partition_by, rebalance)
     out = df
@@ -77,12 +87,13 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = PAR
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, location: str | None = None) -> None:
-    """Create or replace catalog table ``name`` (``db.table``) from ``df``, schema included."""
-    if "." in name:
-        db = name.split(".", 1)[0]
-        if location:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
-        else:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(name)
+def publish(spark: SparkSession, df: DataFrame, name: str) -> None:
+    """Create or replace catalog table ``name`` (``db.table``) from ``df``, schema included.
+
+    Rows go to a new folder in the warehouse, and the table then points there. Readers of the
+    earlier version keep its files, and files left by an older catalog are never in the way.
+    """
+    db, table = name.split(".")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), f"{db}-{table}-{uuid.uuid4().hex[:12]}")
+    df.write.mode("overwrite").option("overwriteSchema", "true").option("path", folder).saveAsTable(name)

@@ -1,13 +1,11 @@
-"""Spark's CSV source as used for landed files on storage: permissive, strict header, ledger."""
+"""Spark's CSV source as used for landed files on storage: permissive, strict header, inferred types."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 import pytest
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from statlake.sources.csv import CORRUPT_COLUMN, read_inferred, read_ledger, read_typed
+from statlake.sources.csv import CORRUPT_COLUMN, read_inferred, read_typed
 
 SCHEMA = StructType([StructField("k", StringType()), StructField("y", IntegerType()), StructField("v", IntegerType())])
 
@@ -35,14 +33,6 @@ def test_positional_binding_ignores_header_names_unless_strict(spark, tmp_path):
         read_typed(spark, path, SCHEMA, strict_header=True).collect()
 
 
-def test_inferred_and_ledger_readers(spark, tmp_path):
+def test_inferred_reader(spark, tmp_path):
     path = _write(tmp_path, "I.csv", ["a,b", "1,x", "2,y"])
     assert dict(read_inferred(spark, path).dtypes) == {"a": "int", "b": "string"}
-    # Made-up export for the test: columns in another order, a quoted usage type with a comma.
-    ledger = _write(
-        tmp_path,
-        "export.csv",
-        ["usage_type,date,service,amount,app,env,owner,costcenter", '"a,b",2025-01-02,logs,12.50,shop,prod,,cc'],
-    )
-    row = read_ledger(spark, ledger).first()
-    assert (row.service, row.usage_type, row.amount, row.App, row.Owner) == ("logs", "a,b", Decimal("12.50"), "shop", None)

@@ -73,7 +73,7 @@ def test_ingest_counts_and_curated_contents(spark, tmp_path):
     salaries = spark.createDataFrame([(2000, None, None, None, None)], SALARIES.schema)
     curated = str(tmp_path / "curated/")
     report = ingest.ingest(spark, [(BATTING, batting), (SALARIES, salaries)], curated)
-    got = {r.table_name: tuple(r)[1:] for r in report.collect()}
+    got = {r.table_name: tuple(r)[1:5] for r in report.collect()}
     assert got == {"Batting": (9, 3, 3, 6), "Salaries": (1, 1, 0, 0)}
     kept = read_back(spark, ingest.curated_path(curated, BATTING), BATTING.schema)
     assert canon(kept.collect()) == canon(batting.where("playerID IS NOT NULL AND yearID IS NOT NULL AND teamID IS NOT NULL").collect())
@@ -90,7 +90,7 @@ def test_ingest_reads_each_csv_once_and_handles_header_only_files(spark, tmp_pat
             lines += ["p1,2000,1,AAA,AL,1,100,1,30,5,1,4", ",2000,1,AAA", "p2,xx,1,AAA", "p3,2031,1,BBB"]
         (landing / f"{spec.name}.csv").write_text("\n".join(lines) + "\n")
     report = ingest.ingest(spark, ingest.landed_csv_tables(spark, str(landing)), str(tmp_path / "curated"))
-    got = {r.table_name: tuple(r)[1:] for r in report.collect()}
+    got = {r.table_name: tuple(r)[1:5] for r in report.collect()}
     assert got["Batting"] == (4, 2, 1, 2)
     assert got["People"] == (0, 0, None, 0)
 
