@@ -86,6 +86,7 @@ def team_efficiency_sql(spark: SparkSession, root: str) -> DataFrame:
     batting.createOrReplaceTempView("batting")
     salaries.createOrReplaceTempView("salaries")
     publish(own, own.sql(TEAM_EFFICIENCY_SPARK_SQL), PUBLISHED_TABLE)
+    spark.catalog.refreshTable(PUBLISHED_TABLE)  # the caller's session may remember an earlier version
     return _ordered(read_named(spark, PUBLISHED_TABLE))
 
 

@@ -54,10 +54,11 @@ def test_published_format_and_rows(spark, data_dir):
 
 
 def test_sql_job_publishes_again_and_keeps_the_callers_views(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
     spark.range(3).createOrReplaceTempView("batting")
-    first = canon(efficiency.team_efficiency_sql(spark, root).collect())
-    assert canon(efficiency.team_efficiency_sql(spark, root).collect()) == first
+    for name in ("sf0.001", "odd", "odd"):
+        root = os.path.join(data_dir, name)
+        published = efficiency.team_efficiency_sql(spark, root).collect()
+        assert canon(published) == canon(efficiency.team_efficiency_frame(spark, root).collect())
     assert spark.table("batting").count() == 3
     spark.catalog.dropTempView("batting")
 
