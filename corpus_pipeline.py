@@ -23,8 +23,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once if it is repeated."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id")
+    """Keep the document with the smallest id of each group of near-duplicates, once if it is repeated.
+
+    Documents that share at least 80 percent of their five-word shingles are near-duplicates.
+    """
+    kept = near_dedup.near_duplicates(docs, percent=80).where("kept").select("doc_id")
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 

@@ -6,7 +6,8 @@ values and in more than 21 only once in some ten thousand pairs. The signature i
 chunks; if two signatures differ in at most 21 places, some chunk differs in at most one
 (pigeonhole). Each signature is therefore filed once for every single place of every chunk, with
 that place left out: two signatures meet under a key exactly when that chunk allows at most this
-one error. All pairs within the distance meet, and each link is confirmed on the full sets.
+one error. All pairs within the distance meet, and each link is confirmed on the full sets. For
+other similarities, the distance and the number of chunks are chosen to miss no more pairs.
 
 Groups are never expanded into all pairs. Equal sets are one class. The members of a key are first
 compared with the key's smallest and largest member only; what that connects needs no more
@@ -17,7 +18,9 @@ what belongs together, and at last every pair of different components that the s
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +34,38 @@ from statlake.llm.words import LOWER, NOT_SPACE, mix, pieces, words_of
 
 SHINGLE = 5
 PLACES = 64
-CHUNKS = 11
-DISTANCE = 2 * CHUNKS - 1
-#: The longer signature, and the distance that sets of similarity 0.85 exceed once in some ten thousand pairs.
 LONG_PLACES = 256
-LONG_DISTANCE = 62
+#: Shares of the pairs just similar enough that the short and the long signature may miss.
+MISSED = 1e-4
+LONG_MISSED = 5e-5
 MOST_ROWS = 4096  # rows hashed together: twelve bits of a sort key
 _SEED = np.random.default_rng(20240501)
 _TURN = _SEED.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASH = _SEED.integers(1, 1 << 63, LONG_PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_EDGES = np.linspace(0, PLACES, CHUNKS + 1).round().astype(int)
+
+
+class Limits(NamedTuple):
+    """How far signatures of sets that share `percent` may differ, and the bounds of the short one's chunks."""
+
+    percent: int
+    distance: int
+    long_distance: int
+    edges: np.ndarray
+
+
+def limits(percent: int) -> Limits:
+    """The least distances that sets of this similarity exceed in no more than the missed shares of pairs."""
+    chunks = next(c for c in range(1, PLACES) if _exceeding(percent, PLACES, 2 * c - 1) <= MISSED)
+    long_distance = next(d for d in range(LONG_PLACES + 1) if _exceeding(percent, LONG_PLACES, d) <= LONG_MISSED)
+    return Limits(percent, 2 * chunks - 1, long_distance, np.linspace(0, PLACES, chunks + 1).round().astype(int))
+
+
+def _exceeding(percent: int, places: int, distance: int) -> float:
+    """The share of pairs of this similarity whose signatures differ in more than `distance` places."""
+    differs = (1 - percent / 100) * 255 / 256  # different values agree in their 8 bits once in 256
+    return sum(
+        math.comb(places, k) * differs**k * (1 - differs) ** (places - k) for k in range(distance + 1, places + 1)
+    )
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,28 +127,32 @@ def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             yield piece.slice(low, MOST_ROWS)
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(edges: np.ndarray):
     """File each signature under every place: its chunk without that place. A key's last six bits are the place."""
-    turn = _HASH[:PLACES][::-1]
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        places = _matrix(batch.column("places"))
-        terms = mix(places.astype(np.uint64) + np.uint64(1)) * turn
-        keys = np.empty(places.shape, np.uint64)
-        for low, high in zip(_EDGES[:-1], _EDGES[1:], strict=True):
-            keys[:, low:high] = terms[:, low:high].sum(axis=1, dtype=np.uint64, keepdims=True) - terms[:, low:high]
-        left_out = np.arange(PLACES, dtype=np.uint64)
-        keys = (mix(keys + left_out * turn) & ~np.uint64(PLACES - 1)) | left_out
-        own = {c: pa.array(np.repeat(batch.column(c).to_numpy(), PLACES)) for c in ("member", "n_shingles")}
-        yield pa.record_batch({"key": pa.array(keys.ravel().view(np.int64))} | own)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = _HASH[:PLACES][::-1]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            places = _matrix(batch.column("places"))
+            terms = mix(places.astype(np.uint64) + np.uint64(1)) * turn
+            keys = np.empty(places.shape, np.uint64)
+            for low, high in zip(edges[:-1], edges[1:], strict=True):
+                keys[:, low:high] = terms[:, low:high].sum(axis=1, dtype=np.uint64, keepdims=True) - terms[:, low:high]
+            left_out = np.arange(PLACES, dtype=np.uint64)
+            keys = (mix(keys + left_out * turn) & ~np.uint64(PLACES - 1)) | left_out
+            own = {c: pa.array(np.repeat(batch.column(c).to_numpy(), PLACES)) for c in ("member", "n_shingles")}
+            yield pa.record_batch({"key": pa.array(keys.ravel().view(np.int64))} | own)
+
+    return run
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
-def _close_pairs(nearest: bool):
+def _close_pairs(nearest: bool, most: Limits):
     """Pairs of a cell in different components whose signatures and sizes allow a link.
 
     A pair is given under the first key that it shares, and no other. With `nearest`, each member
@@ -143,13 +172,13 @@ def _close_pairs(nearest: bool):
                 ok = component[i + 1 :] != component[i]
                 if not within:
                     ok &= own[i + 1 :] != own[i]
-                ok &= 100 * np.minimum(size[i + 1 :], size[i]) >= 85 * np.maximum(size[i + 1 :], size[i])
+                ok &= 100 * np.minimum(size[i + 1 :], size[i]) >= most.percent * np.maximum(size[i + 1 :], size[i])
                 at = np.flatnonzero(ok) + i + 1
-                at = at[np.count_nonzero(short[at] != short[i], axis=1) <= DISTANCE]
+                at = at[np.count_nonzero(short[at] != short[i], axis=1) <= most.distance]
                 apart = np.count_nonzero(places[at] != places[i], axis=1)
-                at, apart = at[apart <= LONG_DISTANCE], apart[apart <= LONG_DISTANCE]
+                at, apart = at[apart <= most.long_distance], apart[apart <= most.long_distance]
                 if len(at):
-                    new = _first_shared(short[at] != short[i]) == left_out
+                    new = _first_shared(short[at] != short[i], most.edges) == left_out
                     at, apart = at[new], apart[new]
                 if nearest and len(at):
                     at = at[[apart.argmin()]]
@@ -160,10 +189,10 @@ def _close_pairs(nearest: bool):
     return run
 
 
-def _first_shared(differs: np.ndarray) -> np.ndarray:
+def _first_shared(differs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The first place under which each pair meets, from the places where their signatures differ."""
-    errors = np.add.reduceat(differs, _EDGES[:-1], axis=1, dtype=np.int64)
-    return (np.repeat(errors, np.diff(_EDGES), axis=1) == differs).argmax(axis=1)
+    errors = np.add.reduceat(differs, edges[:-1], axis=1, dtype=np.int64)
+    return (np.repeat(errors, np.diff(edges), axis=1) == differs).argmax(axis=1)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,6 +239,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     different texts stands for all of them and joins their groups. A NULL doc_id gets its group's component_id, or NULL, and is
     never kept. Other columns of `docs` are ignored.
     """
+    most = limits(percent)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = stored(
         texts.mapInArrow(_sketch, "doc_id long, n_shingles long, set_a long, set_b long, places binary"), "sketches"
@@ -221,7 +251,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("member"), F.first("places").alias("places")),
         "classes",
     )
-    keys = classes.select("member", "n_shingles", "places").mapInArrow(_keys, "key long, member long, n_shingles long")
+    keys = classes.select("member", "n_shingles", "places").mapInArrow(_keys(most.edges), "key long, member long, n_shingles long")
     hubs = (
         keys.groupBy("key")
         .agg(
@@ -264,7 +294,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .select("key", "group_rows")
         )
         described = placed.join(sets.drop("shingles"), "member")
-        rest = deal_pairs(described, ["key"], split, "member", 1024).mapInArrow(_close_pairs(nearest), "a long, b long")
+        rest = deal_pairs(described, ["key"], split, "member", 1024).mapInArrow(_close_pairs(nearest, most), "a long, b long")
         more = stored(confirmed(rest.distinct()), "more-links")
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 

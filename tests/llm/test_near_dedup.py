@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+import corpus_pipeline
 from statlake.llm.components import connected_components
-from statlake.llm.near_dedup import near_duplicates
+from statlake.llm.near_dedup import LONG_PLACES, PLACES, limits, near_duplicates, signatures
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -25,18 +27,19 @@ def groups(nodes, links):
     return least
 
 
-def plain(rows):
+def plain(rows, percent):
     sets = {}
     for i, text, _ in rows:
         w = (text or "").encode().lower().split()
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     ids = sorted(sets)
-    links = [(a, b) for a in ids for b in ids if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in ids for b in ids if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     least = groups(ids, links)
     return {i: (len(sets[i]), least[i], least[i] == i) for i in ids}
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("percent", [85, 80])
+def test_groups_equal_brute_force(spark, percent):
     rng = random.Random(12)
     vocabulary = [f"w{i}" for i in range(300)]
     rows = []
@@ -49,9 +52,35 @@ def test_groups_equal_brute_force(spark):
             rows.append((len(rows) * 2, " ".join(copy), "x"))
     rows += [(9000 + i, t, "y") for i, t in enumerate([None, "", " \n", "One two", "one  TWO", "two one", "one", "É a", "é a", "a\xa0b c"])]
     rows += [(9020, "z " * 30000, ""), (9021, "z " * 20000, ""), rows[0], rows[0]]
-    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), percent).collect()
     assert len(got) == len(rows)
-    assert {r.doc_id: tuple(r)[1:] for r in got} == plain(rows)
+    assert {r.doc_id: tuple(r)[1:] for r in got} == plain(rows, percent)
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_signatures_miss_few_pairs_just_similar_enough(percent):
+    rng = np.random.default_rng(4)
+    common, own = 2 * percent, 100 - percent  # percent = common / (common + 2 * own)
+    most, missed = limits(percent), 0
+    for _ in range(2000):
+        x = rng.integers(0, 1 << 52, common + 2 * own, dtype=np.uint64)
+        pair = np.concatenate([x[: common + own], x[:common], x[common + own :]])
+        a, b = signatures(pair, np.array([0, common + own]), LONG_PLACES)
+        missed += (a != b)[:PLACES].sum() > most.distance or (a != b).sum() > most.long_distance
+    assert missed <= 3
+
+
+def test_limits_of_the_default_similarity():
+    assert limits(85)[:3] == (85, 21, 62)
+
+
+def test_corpus_drops_copies_that_share_80_percent(spark):
+    words = [f"w{k}" for k in range(94)]
+    rows = [(1, " ".join(words), ""), (2, " ".join([*words[:84], *"abcdefghij"]), ""), (3, " ".join([*words[:83], *"abcdefghijk"]), "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows[:2], SCHEMA), "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows[::2], SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
 def test_ids_may_be_null_or_repeated(spark):
