@@ -91,14 +91,19 @@ class Encoder:
             starts = starts + _BLANK[data[starts]]
             full = starts < ends
             starts, ends = starts[full], ends[full]
-        number = self._look_up(data, starts, ends)
-        low = self.bounds[number]
-        size = self.bounds[number + 1] - low
-        before = np.concatenate([[0], np.cumsum(size)])
-        ids = self.ids[np.repeat(low - before[:-1], size) + np.arange(before[-1])]
-        return ids, before[np.searchsorted(starts, offsets)]
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        portion = SLOTS // 4  # what is new in a portion fits into a memory that is half full
+        for i in range(0, len(starts), portion):
+            number = self._look_up(data, starts[i : i + portion], ends[i : i + portion])
+            low = self.bounds[number]
+            size = self.bounds[number + 1] - low
+            before = np.cumsum(size) - size
+            ids.append(self.ids[np.repeat(low - before, size) + np.arange(size.sum())])
+            sizes.append(size)
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))[np.searchsorted(starts, offsets)]
 
     def _look_up(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number of each chunk in the memory, which may be cleared first. At most SLOTS // 4 chunks at once."""
         if self.known > SLOTS // 2:
             self._forget()
         hashes = hash_ranges(data, starts, ends, self.fold) | np.uint64(1)
@@ -107,8 +112,6 @@ class Encoder:
         if len(new):
             unique, first = np.unique(hashes[new], return_index=True)
             first = new[first]
-            if self.known + len(unique) > SLOTS * 3 // 4:
-                raise ValueError("one piece of text has more distinct chunks than the memory holds")
             self._learn(unique, [bytes(data[a:b]).decode() for a, b in zip(starts[first], ends[first], strict=True)])
             slot[new] = self._find(hashes[new])
         return self.at[slot].astype(np.int64)

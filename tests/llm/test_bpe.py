@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from statlake.llm import bpe
 from statlake.llm.bpe import decoder, encode_texts, encoder, token_digests
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
@@ -66,6 +67,17 @@ def test_columns_of_documents(spark):
     assert token_digests(docs.limit(0), path(FILES[0])).count() == 0
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_one_text_may_have_more_chunks_than_the_memory(monkeypatch, name):
+    monkeypatch.setattr(bpe, "SLOTS", 1 << 8)
+    small = bpe.Encoder(path(name))
+    texts = ["a few words", " ".join(map(str, range(3000))), None, "", "7 8 9 " * 200, "the end"]
+    for _ in range(2):
+        ids, bounds = small.encode(pa.array(texts))
+        got = [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        assert got == [small.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_ids_are_unsigned_32_bit():
     ids, _ = encoder(path(FILES[0])).encode(pa.array(["one two"]))
     assert ids.dtype == np.uint32
