@@ -8,7 +8,7 @@ import re
 import pytest
 
 from statlake.llm import decontaminate
-from statlake.llm.decontaminate import find_leaks, has_leak
+from statlake.llm.decontaminate import find_leaks, item_blocks, without_leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -51,7 +51,7 @@ def test_hits_equal_window_comparison(spark, monkeypatch, block):
         assert (got[i].n_words, got[i].n_hit, got[i].item_ids) == plain(text, items), text
         inside = [m for m in words(text) if any(s.start <= m.start() and m.end() <= s.end for s in got[i].spans)]
         assert len(inside) == got[i].n_hit
-    kept = {r.doc_id for r in frame.where(~has_leak(tests)).collect()}
+    kept = {r.doc_id for r in without_leaks(frame, tests).collect()}
     assert kept == {i for i in got if got[i].n_hit == 0}
 
 
@@ -60,3 +60,13 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in find_leaks(docs, none).collect()] == [(1, 2, 0, [], [])]
     assert find_leaks(docs.limit(0), none).count() == 0
+
+
+def test_blocks_are_small_and_cut_no_passage(spark):
+    long = [f"w{i}" for i in range(400_000)]
+    tests = spark.createDataFrame([(1, " ".join(long)), (2, None), (3, "one two")], "item_id long, text string").coalesce(1)
+    blocks = [b.value for b in item_blocks(tests)]
+    assert len(blocks) > 2 and all(sum(len(t) for _, t in b) <= 1 << 20 for b in blocks)
+    parts = [t.split() for b in blocks for i, t in b if i == "1"]
+    assert [w for k, p in enumerate(parts) for w in p[9 if k else 0 :]] == long
+    assert all(a[-9:] == b[:9] for a, b in zip(parts, parts[1:]))
