@@ -106,7 +106,7 @@ class Encoder:
         """The number of each chunk in the memory, which may be cleared first. At most SLOTS // 4 chunks at once."""
         if self.known > SLOTS // 2:
             self._forget()
-        hashes = hash_ranges(data, starts, ends, self.fold) | np.uint64(1)
+        hashes = self._hashes(data, starts, ends) | np.uint64(1)
         slot = self._find(hashes)
         new = np.flatnonzero(self.keys[slot] != hashes)
         if len(new):
@@ -116,6 +116,21 @@ class Encoder:
             slot[new] = self._find(hashes[new])
         return self.at[slot].astype(np.int64)
 
+    def _hashes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Equal for chunks with equal ids: case only counts in chunks with a special token if the tokenizer drops it."""
+        hashes = hash_ranges(data, starts, ends, self.fold)
+        if self.fold is LOWER:
+            text, found = data[starts[0] : ends[-1]].tobytes().lower(), set()
+            for token in {s.encode().lower() for s in self.special}:
+                at = text.find(token)
+                while at >= 0:
+                    found.add(int(np.searchsorted(starts, starts[0] + at, "right")) - 1)
+                    at = text.find(token, at + 1)
+            if found:
+                exact = np.array(sorted(found))
+                hashes[exact] = hash_ranges(data, starts[exact], ends[exact], SAME)
+        return hashes
+
     def _find(self, hashes: np.ndarray) -> np.ndarray:
         """For each hash its slot, or the free one where it would go."""
         slot = (hashes >> np.uint64(40)).astype(np.int64) & (SLOTS - 1)

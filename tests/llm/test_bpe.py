@@ -78,6 +78,13 @@ def test_one_text_may_have_more_chunks_than_the_memory(monkeypatch, name):
         assert got == [small.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_case_of_special_tokens_counts(name):
+    fresh = bpe.Encoder(path(name))
+    for text in ["<|endoftext|>", "<|EndOfText|>", "a <|ENDOFTEXT|>b", "a <|endoftext|>b", "A <|endoftext|>B"]:
+        assert fresh.encode(pa.array([text]))[0].tolist() == fresh.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_ids_are_unsigned_32_bit():
     ids, _ = encoder(path(FILES[0])).encode(pa.array(["one two"]))
     assert ids.dtype == np.uint32
