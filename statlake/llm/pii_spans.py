@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pandas as pd
@@ -212,6 +213,7 @@ def fit_spans(docs: DataFrame, rows: int = 400) -> SpanField:
     """Learn from at most `rows` documents with an at sign or a long number, those with the smallest id hashes.
 
     Only the stretches around these characters are collected, at most 20 of 200 characters for each.
+    The field learns from 2 * rows of them: every document's first, then every document's second, and so on.
     """
     near = F.expr(r"slice(regexp_extract_all(text, '.{0,40}(@|[0-9][0-9 ().-]{5})[^\n]{0,60}', 0), 1, 20)")
     sample = (
@@ -221,7 +223,7 @@ def fit_spans(docs: DataFrame, rows: int = 400) -> SpanField:
         .orderBy(F.xxhash64("doc_id"), "doc_id", "near")
         .limit(rows)
     )
-    texts = [t for r in sample.collect() for t in r.near]
+    texts = [t for turn in zip_longest(*(r.near for r in sample.collect())) for t in turn if t is not None]
     field = SpanField()
     field.learn([x for i, t in enumerate(texts[: 2 * rows]) for x in _examples(t, i)])
     return field

@@ -8,7 +8,7 @@ import time
 
 import pytest
 
-from statlake.llm.pii_spans import KINDS, find_spans, fit_spans, luhn, pattern_spans, personal_data, redacted
+from statlake.llm.pii_spans import KINDS, SpanField, find_spans, fit_spans, luhn, pattern_spans, personal_data, redacted
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -69,6 +69,15 @@ def test_field_adds_variants_and_leaves_other_numbers(spark, documents):
     assert all(plain(r.t or "") == [] for r in clean) and {r.t for r in clean if r.doc_id >= 900} == {None, ""}
 
 
+def test_field_learns_from_every_sampled_document(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(SpanField, "learn", lambda self, texts: seen.extend(t for t, _ in texts))
+    # Made-up addresses, twenty lines of them in each text.
+    rows = [(i, "\n".join(f"write to person{i} at p{k}@example.org" for k in range(20))) for i in range(6)]
+    fit_spans(spark.createDataFrame(rows, "doc_id long, text string"), rows=6)
+    assert all(any(f"person{i} " in t for t in seen) for i in range(6))
+
+
 def test_empty_table(spark, documents):
     field = fit_spans(documents.limit(0))
     assert personal_data(documents.limit(0), field).count() == 0
