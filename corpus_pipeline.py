@@ -25,10 +25,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates, once if it is repeated.
 
-    Documents that share at least 80 percent of their five-word shingles are near-duplicates.
+    Documents that share at least 80 percent of their five-word shingles are near-duplicates. Those
+    without an id come after all others, and different texts with one id are different documents.
     """
-    kept = near_dedup.near_duplicates(docs, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    numbered = stored(ordered.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    texts = numbered.select(F.col("row").alias("doc_id"), "doc.text")
+    kept = near_dedup.near_duplicates(texts, percent=80).where("kept").select(F.col("doc_id").alias("row"))
+    return numbered.join(kept, "row", "left_semi").select("doc.*").dropDuplicates(["doc_id", "text"])
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

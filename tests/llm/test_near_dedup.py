@@ -83,6 +83,14 @@ def test_corpus_drops_copies_that_share_80_percent(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_corpus_keeps_texts_without_an_id_of_their_own(spark):
+    rows = [(None, "only here", ""), (None, "a b c", ""), (4, "a b c", ""), (4, "x y", ""), (4, "x y", ""), (2, "A b c", ""), (None, "only here", "")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert kept.columns == ["doc_id", "text", "component_id"]
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "only here"), (4, "x y"), (2, "A b c")}
+    assert kept.count() == 3
+
+
 def test_ids_may_be_null_or_repeated(spark):
     rows = [(None, "a b c d e f", ""), (5, "a b c d e f", ""), (5, "q r", ""), (7, "q r", ""), (None, "only here", ""), (None, None, "")]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
