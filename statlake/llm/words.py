@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_BYTES = 1 << 19
+#: Longer ranges get a cryptographic hash: sums of powers can be equal for long words of a regular pattern.
+LONG_BYTES = 128
 
 
 class Words(NamedTuple):
@@ -110,7 +113,11 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np
         at, to = starts[i:j] - low, ends[i:j] - low
         out[i:j] = (sums[to - 1] - sums[at] + terms[at]) * inverse[at] + (to - at).astype(np.uint64) * ODD
         i = j
-    return mix(out)
+    out = mix(out)
+    for k in np.flatnonzero(ends - starts > LONG_BYTES).tolist():
+        digest = blake2b(fold[data[starts[k] : ends[k]]].tobytes(), digest_size=8).digest()
+        out[k] = int.from_bytes(digest, "little")
+    return out
 
 
 def words_of(column: pa.Array, kept: np.ndarray, fold: np.ndarray = SAME) -> Words:

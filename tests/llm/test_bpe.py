@@ -85,6 +85,15 @@ def test_case_of_special_tokens_counts(name):
         assert fresh.encode(pa.array([text]))[0].tolist() == fresh.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", FILES)
+@pytest.mark.parametrize("letters", [1024, 4096])
+def test_long_words_of_two_letters_in_regular_order_keep_their_own_ids(name, letters):
+    word = "".join("ab"[k.bit_count() % 2] for k in range(letters))  # each half is the half before with its letters swapped
+    texts = [word, word.translate({97: 98, 98: 97})]
+    tokenizer = Tokenizer.from_file(path(name))
+    assert encoded(name, texts) == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_ids_are_unsigned_32_bit():
     ids, _ = encoder(path(FILES[0])).encode(pa.array(["one two"]))
     assert ids.dtype == np.uint32

@@ -98,6 +98,12 @@ def test_ids_may_be_null_or_repeated(spark):
     assert sorted((r[2], r[3]) for r in got if r[0] is None and r[2]) == [(5, False)]
 
 
+def test_long_words_of_two_letters_in_regular_order_are_different_words(spark):
+    word = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    rows = [(1, word, ""), (2, word.translate({97: 98, 98: 97}), "")]
+    assert all(r.kept for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
