@@ -8,9 +8,11 @@ neighbour where the edit touches a leaf's edge, and the sums above are brought u
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.llm.bpe import chunks_of, encoder
@@ -53,6 +55,10 @@ class CountTree:
         for i in range(self.size - 1, 0, -1):
             self._add_up(i)
 
+    @property
+    def leaf_tokens(self) -> list[int]:
+        return self.tokens[self.size : self.size + len(self.leaves)]
+
     def _add_up(self, i: int) -> None:
         self.chars[i] = self.chars[2 * i] + self.chars[2 * i + 1]
         self.tokens[i] = self.tokens[2 * i] + self.tokens[2 * i + 1]
@@ -92,13 +98,24 @@ class CountTree:
             leaf += step
         return leaf
 
-    def replace(self, first: int, last: int, text: str, tokens: int) -> None:
-        """Put new text into the first leaf, empty the others, and update the sums above them."""
+    def replace(self, first: int, last: int, leaves: list[str], tokens: list[int]) -> None:
+        """Put new leaves in the place of those from first to last, and update the sums above them.
+
+        Up to two new leaves share a place; if there are more, the tree is laid out again, so a leaf
+        never grows beyond twice its first size.
+        """
+        places = last - first + 1
+        if len(leaves) > 2 * places:
+            tokens = [*self.leaf_tokens[:first], *tokens, *self.leaf_tokens[last + 1 :]]
+            self.__init__([*self.leaves[:first], *leaves, *self.leaves[last + 1 :]], tokens)
+            return
+        step = 1 if len(leaves) <= places else 2
         nodes = set()
-        for leaf in range(first, last + 1):
-            self.leaves[leaf] = text if leaf == first else ""
-            i = leaf + self.size
-            self.chars[i], self.tokens[i] = (len(text), tokens) if leaf == first else (0, 0)
+        for k in range(places):
+            part = slice(k * step, (k + 1) * step)
+            i = first + k + self.size
+            self.leaves[first + k] = "".join(leaves[part])
+            self.chars[i], self.tokens[i] = len(self.leaves[first + k]), sum(tokens[part])
             nodes.add(i // 2)
         while nodes and max(nodes):
             for i in nodes:
@@ -106,6 +123,27 @@ class CountTree:
             nodes = {i // 2 for i in nodes}
 
 
+def count_leaves(texts: pa.Array, tokenizer_file: str) -> list[tuple[list[str], list[int]]]:
+    """The leaves of each text and their token counts, all encoded together."""
+    leaves = leaves_of(texts)
+    counts = iter(count_tokens([x for row in leaves for x in row], tokenizer_file))
+    return [(row, [next(counts) for _ in row]) for row in leaves]
+
+
+def apply_edits(trees: list[CountTree], edits: list[list[dict | None] | None], tokenizer_file: str) -> list[int]:
+    """Apply each tree's edits in order and return the characters that were encoded again."""
+    todo = [[_parts(e) for e in row or [] if e] for row in edits]
+    read = [0] * len(trees)
+    for k in range(max(map(len, todo), default=0)):  # the k-th edits of all documents are encoded together
+        rows = [i for i, row in enumerate(todo) if k < len(row)]
+        places = [trees[i].edit(*todo[i][k]) for i in rows]
+        counted = count_leaves(pa.array([text for _, _, text in places], pa.large_string()), tokenizer_file)
+        for i, (first, last, text), new in zip(rows, places, counted, strict=True):
+            trees[i].replace(first, last, *new)
+            read[i] += len(text)
+    return read
+
+
 def token_tree(text: str | Column, tokenizer_file: str) -> Column:
     """Encode a text once and return its tree's leaves and their tokens. NULL counts as empty."""
 
@@ -113,9 +151,7 @@ def token_tree(text: str | Column, tokenizer_file: str) -> Column:
     def build(texts: pa.Array) -> pa.Array:
         out = []
         for piece in pieces(pa.record_batch({"text": texts})):
-            leaves = leaves_of(piece.column(0))
-            counts = iter(count_tokens([x for row in leaves for x in row], tokenizer_file))
-            out += [{"leaves": row, "tokens": [next(counts) for _ in row]} for row in leaves]
+            out += [{"leaves": x, "tokens": n} for x, n in count_leaves(piece.column(0), tokenizer_file)]
         return pa.array(out, _TREE)
 
     return build((F.col(text) if isinstance(text, str) else text).cast("string"))
@@ -135,19 +171,8 @@ def edited_tree(tree: Column, edits: str | Column, tokenizer_file: str) -> Colum
         out = []
         for low in range(0, len(trees), 512):  # bounds what is held as Python objects
             kept = [CountTree(t["leaves"], t["tokens"]) for t in trees[low : low + 512].to_pylist()]
-            todo = [[e for e in c or [] if e] for c in changes[low : low + 512].to_pylist()]
-            read = [0] * len(kept)
-            for k in range(max(map(len, todo), default=0)):  # the k-th edits of all documents are encoded together
-                rows = [i for i, c in enumerate(todo) if k < len(c)]
-                parts = [kept[i].edit(*_parts(todo[i][k])) for i in rows]
-                counts = count_tokens([text for _, _, text in parts], tokenizer_file)
-                for i, (first, last, text), n in zip(rows, parts, counts, strict=True):
-                    kept[i].replace(first, last, text, n)
-                    read[i] += len(text)
-            out += [
-                {"leaves": t.leaves, "tokens": t.tokens[t.size : t.size + len(t.leaves)], "reencoded": n}
-                for t, n in zip(kept, read, strict=True)
-            ]
+            read = apply_edits(kept, changes[low : low + 512].to_pylist(), tokenizer_file)
+            out += [{"leaves": t.leaves, "tokens": t.leaf_tokens, "reencoded": n} for t, n in zip(kept, read, strict=True)]
         return pa.array(out, schema)
 
     return apply(tree, F.col(edits) if isinstance(edits, str) else edits)
@@ -160,3 +185,25 @@ def _parts(edit: dict) -> tuple[int, int, str]:
 def total(tree: Column) -> Column:
     """A tree's token count."""
     return F.aggregate(tree["tokens"], F.lit(0).cast("long"), lambda a, b: a + b)
+
+
+def count_edited(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Count the tokens of documents (doc_id, text, edits) before and after their edits, in one pass.
+
+    Returns doc_id, n_chars, n_tokens, n_tokens_edited and n_chars_reencoded, a row per input row.
+    Trees live only as long as the megabyte of text they belong to. NULL texts are empty; `edits`
+    are as for `edited_tree`. Other columns are ignored.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                trees = [CountTree(*x) for x in count_leaves(piece.column("text"), tokenizer_file)]
+                chars, before = [t.chars[1] for t in trees], [t.tokens[1] for t in trees]
+                read = apply_edits(trees, piece.column("edits").to_pylist(), tokenizer_file)
+                counts = [chars, before, [t.tokens[1] for t in trees], read]
+                yield pa.record_batch([piece.column("doc_id"), *(pa.array(c, pa.int64()) for c in counts)], names)
+
+    names = ["doc_id", "n_chars", "n_tokens", "n_tokens_edited", "n_chars_reencoded"]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "edits")
+    return rows.mapInArrow(run, ", ".join(f"{n} long" for n in names))
