@@ -27,12 +27,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents that share at least 80 percent of their five-word shingles are near-duplicates. Those
     without an id come after all others, and different texts with one id are different documents.
+    NULL, empty and blank texts are in no group; for each id, one of them stays.
     """
-    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text")
-    numbered = stored(ordered.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
-    texts = numbered.select(F.col("row").alias("doc_id"), "doc.text")
-    kept = near_dedup.near_duplicates(texts, percent=80).where("kept").select(F.col("doc_id").alias("row"))
-    return numbered.join(kept, "row", "left_semi").select("doc.*").dropDuplicates(["doc_id", "text"])
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+    found = near_dedup.near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), percent=80)
+    blank = F.col("n_shingles") == 0
+    groups = found.select(F.col("doc_id").alias("row"), blank.alias("blank"), F.when(~blank, F.col("component_id")).alias("component"))
+    groups = groups.join(numbered.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))["row"]
+    kept = groups.groupBy("component", F.when(F.col("blank"), F.col("doc_id"))).agg(first.alias("row")).select("row")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
