@@ -34,11 +34,12 @@ from statlake.llm.words import LOWER, NOT_SPACE, mix, pieces, words_of
 
 SHINGLE = 5
 PLACES = 64
-LONG_PLACES = 256
+LONG_PLACES = 1024
 #: Shares of the pairs just similar enough that the short and the long signature may miss.
 MISSED = 1e-4
 LONG_MISSED = 5e-5
 MOST_ROWS = 4096  # rows hashed together: twelve bits of a sort key
+MOST_SHINGLES = 1 << 20  # shingles that get their long signatures together
 _SEED = np.random.default_rng(20240501)
 _TURN = _SEED.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASH = _SEED.integers(1, 1 << 63, LONG_PLACES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -203,17 +204,31 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(full):
                 continue
             rows = [sets[bounds[i] : bounds[i + 1]].tobytes() for i in full]
-            places = [x.tobytes() for x in signatures(sets, bounds[full], LONG_PLACES)]
             yield pa.record_batch(
                 {
                     "member": piece.column("doc_id").take(pa.array(full)),
                     "n_shingles": pa.array(np.diff(bounds)[full]),
-                    "places": pa.array(places, pa.binary()),
                     "shingles": pa.array(rows, pa.binary()),
                 }
             )
 
 
+def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = np.cumsum(batch.column("n_shingles").to_numpy())
+        low = 0
+        while low < batch.num_rows:
+            before = int(ends[low - 1]) if low else 0
+            high = max(low + 1, int(np.searchsorted(ends, before + MOST_SHINGLES, "right")))
+            part = batch.slice(low, high - low)
+            sets = np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint64)
+            starts = np.concatenate([[0], ends[low : high - 1] - before])
+            places = [x.tobytes() for x in signatures(sets, starts, LONG_PLACES)]
+            columns = {c: part.column(c) for c in ("member", "n_shingles")}
+            yield pa.record_batch(columns | {"places": pa.array(places, pa.binary())})
+            low = high
+
+
 def _confirm(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,7 +285,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs = stars.where(alike).select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct()
 
     wanted = filed.select(F.col("member").alias("doc_id")).distinct()
-    schema = "member long, n_shingles long, places binary, shingles binary"
+    schema = "member long, n_shingles long, shingles binary"
     sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, schema), "sets")
     confirm = _confirm(percent)
 
@@ -281,6 +296,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     links = stored(confirmed(pairs), "star-links")
     found = connected_components(links)
+    described = None
     for nearest in (True, False):
         placed = (
             filed.where("group_rows > 2")
@@ -293,9 +309,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .where("x < y")
             .select("key", "group_rows")
         )
-        described = placed.join(sets.drop("shingles"), "member")
-        rest = deal_pairs(described, ["key"], split, "member", 1024).mapInArrow(_close_pairs(nearest, most), "a long, b long")
-        more = stored(confirmed(rest.distinct()), "more-links")
+        placed = placed.join(split, "key", "left_semi")
+        if described is None:  # later on, no other keys are split
+            needed = sets.join(placed.select("member").distinct(), "member", "left_semi")
+            described = stored(needed.mapInArrow(_long_signatures, "member long, n_shingles long, places binary"), "described")
+        rest = deal_pairs(placed.join(described, "member"), ["key"], split, "member", 1024)
+        more = stored(confirmed(rest.mapInArrow(_close_pairs(nearest, most), "a long, b long").distinct()), "more-links")
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     by_class = classes.join(found.withColumnRenamed("node", "member"), "member", "left").select(

@@ -71,7 +71,7 @@ def test_signatures_miss_few_pairs_just_similar_enough(percent):
 
 
 def test_limits_of_the_default_similarity():
-    assert limits(85)[:3] == (85, 21, 62)
+    assert limits(85)[:3] == (85, 21, 199)
 
 
 def test_corpus_drops_copies_that_share_80_percent(spark):
