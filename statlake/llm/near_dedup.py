@@ -34,7 +34,7 @@ from statlake.llm.words import LOWER, NOT_SPACE, mix, pieces, words_of
 
 SHINGLE = 5
 PLACES = 64
-LONG_PLACES = 1024
+LONG_PLACES = 1024  # of one bit each, which tells more about the similarity than as many bits in fewer places
 #: Shares of the pairs just similar enough that the short and the long signature may miss.
 MISSED = 1e-4
 LONG_MISSED = 5e-5
@@ -56,14 +56,14 @@ class Limits(NamedTuple):
 
 def limits(percent: int) -> Limits:
     """The least distances that sets of this similarity exceed in no more than the missed shares of pairs."""
-    chunks = next(c for c in range(1, PLACES) if _exceeding(percent, PLACES, 2 * c - 1) <= MISSED)
-    long_distance = next(d for d in range(LONG_PLACES + 1) if _exceeding(percent, LONG_PLACES, d) <= LONG_MISSED)
+    chunks = next(c for c in range(1, PLACES) if _exceeding(percent, PLACES, 8, 2 * c - 1) <= MISSED)
+    long_distance = next(d for d in range(LONG_PLACES + 1) if _exceeding(percent, LONG_PLACES, 1, d) <= LONG_MISSED)
     return Limits(percent, 2 * chunks - 1, long_distance, np.linspace(0, PLACES, chunks + 1).round().astype(int))
 
 
-def _exceeding(percent: int, places: int, distance: int) -> float:
+def _exceeding(percent: int, places: int, bits: int, distance: int) -> float:
     """The share of pairs of this similarity whose signatures differ in more than `distance` places."""
-    differs = (1 - percent / 100) * 255 / 256  # different values agree in their 8 bits once in 256
+    differs = (1 - percent / 100) * (1 - 2**-bits)  # different values agree in all bits once in 2 ** bits
     return sum(
         math.comb(places, k) * differs**k * (1 - differs) ** (places - k) for k in range(distance + 1, places + 1)
     )
@@ -99,6 +99,11 @@ def signatures(sets: np.ndarray, starts: np.ndarray, places: int = PLACES) -> np
     return out
 
 
+def long_signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One bit for each of LONG_PLACES places, packed into 64-bit integers."""
+    return np.packbits(signatures(sets, starts, LONG_PLACES) & 1, axis=1).view(np.uint64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in _small(batch):
@@ -165,8 +170,8 @@ def _close_pairs(nearest: bool, most: Limits):
             member, component, size, own = (
                 cell.column(c).to_numpy() for c in ("member", "component", "n_shingles", "own_block")
             )
-            places = _matrix(cell.column("places").combine_chunks())
-            short = np.ascontiguousarray(places[:, :PLACES])
+            short = _matrix(cell.column("places"))
+            bits = _matrix(cell.column("bits")).view(np.uint64)
             left_out = cell.column("key")[0].as_py() & (PLACES - 1)
             within = cell.column("block_a")[0] == cell.column("block_b")[0]
             for i in range(len(member) - 1):
@@ -176,7 +181,7 @@ def _close_pairs(nearest: bool, most: Limits):
                 ok &= 100 * np.minimum(size[i + 1 :], size[i]) >= most.percent * np.maximum(size[i + 1 :], size[i])
                 at = np.flatnonzero(ok) + i + 1
                 at = at[np.count_nonzero(short[at] != short[i], axis=1) <= most.distance]
-                apart = np.count_nonzero(places[at] != places[i], axis=1)
+                apart = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
                 at, apart = at[apart <= most.long_distance], apart[apart <= most.long_distance]
                 if len(at):
                     new = _first_shared(short[at] != short[i], most.edges) == left_out
@@ -223,9 +228,10 @@ def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             part = batch.slice(low, high - low)
             sets = np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint64)
             starts = np.concatenate([[0], ends[low : high - 1] - before])
-            places = [x.tobytes() for x in signatures(sets, starts, LONG_PLACES)]
             columns = {c: part.column(c) for c in ("member", "n_shingles")}
-            yield pa.record_batch(columns | {"places": pa.array(places, pa.binary())})
+            columns["places"] = pa.array([x.tobytes() for x in signatures(sets, starts)], pa.binary())
+            columns["bits"] = pa.array([x.tobytes() for x in long_signatures(sets, starts)], pa.binary())
+            yield pa.record_batch(columns)
             low = high
 
 
@@ -282,7 +288,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ends = [F.struct(F.col(end).alias("hub"), F.col(f"{end}_size").alias("hub_size")) for end in ("low", "high")]
     stars = filed.select("member", "n_shingles", F.inline(F.array(*ends))).where("hub != member")
     alike = F.least("hub_size", "n_shingles") * 100 >= F.greatest("hub_size", "n_shingles") * percent
-    pairs = stars.where(alike).select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct()
+    pairs = stars.where(alike).select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b"))
 
     wanted = filed.select(F.col("member").alias("doc_id")).distinct()
     schema = "member long, n_shingles long, shingles binary"
@@ -290,8 +296,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     confirm = _confirm(percent)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.distinct(), "pairs")
+        involved = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct(), "member", "left_semi")
         for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("member").alias(side), F.col("shingles").alias(f"set_of_{side}")), side)
+            pairs = pairs.join(involved.select(F.col("member").alias(side), F.col("shingles").alias(f"set_of_{side}")), side)
         return pairs.mapInArrow(confirm, "a long, b long")
 
     links = stored(confirmed(pairs), "star-links")
@@ -312,9 +320,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         placed = placed.join(split, "key", "left_semi")
         if described is None:  # later on, no other keys are split
             needed = sets.join(placed.select("member").distinct(), "member", "left_semi")
-            described = stored(needed.mapInArrow(_long_signatures, "member long, n_shingles long, places binary"), "described")
+            described = stored(needed.mapInArrow(_long_signatures, "member long, n_shingles long, places binary, bits binary"), "described")
         rest = deal_pairs(placed.join(described, "member"), ["key"], split, "member", 1024)
-        more = stored(confirmed(rest.mapInArrow(_close_pairs(nearest, most), "a long, b long").distinct()), "more-links")
+        more = stored(confirmed(rest.mapInArrow(_close_pairs(nearest, most), "a long, b long")), "more-links")
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     by_class = classes.join(found.withColumnRenamed("node", "member"), "member", "left").select(

@@ -9,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from statlake.llm.components import connected_components
-from statlake.llm.near_dedup import LONG_PLACES, PLACES, limits, near_duplicates, signatures
+from statlake.llm.near_dedup import limits, long_signatures, near_duplicates, signatures
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -65,13 +65,15 @@ def test_signatures_miss_few_pairs_just_similar_enough(percent):
     for _ in range(2000):
         x = rng.integers(0, 1 << 52, common + 2 * own, dtype=np.uint64)
         pair = np.concatenate([x[: common + own], x[:common], x[common + own :]])
-        a, b = signatures(pair, np.array([0, common + own]), LONG_PLACES)
-        missed += (a != b)[:PLACES].sum() > most.distance or (a != b).sum() > most.long_distance
+        starts = np.array([0, common + own])
+        a, b = signatures(pair, starts)
+        x, y = long_signatures(pair, starts)
+        missed += (a != b).sum() > most.distance or np.bitwise_count(x ^ y).sum() > most.long_distance
     assert missed <= 3
 
 
 def test_limits_of_the_default_similarity():
-    assert limits(85)[:3] == (85, 21, 199)
+    assert limits(85)[:3] == (85, 21, 111)
 
 
 def test_corpus_drops_copies_that_share_80_percent(spark):
