@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statlake.llm import (
+    alignment,
     bpe,
     decontaminate,
     language_id,
+    mixing,
     near_dedup,
     pii_spans,
     quality_cnn,
     token_archive,
     url_rules,
+    vector_codes,
     vector_dedup,
 )
 from statlake.session import scratch_path
@@ -105,3 +108,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their five-word shingles."""
     return near_dedup.near_duplicates(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes."""
+    return mixing.mix_sources(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers lie on each other in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_tokenizers(read_table(spark, root, "documents"), *files)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as 16 codes of one byte, with the errors that they make."""
+    return vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
