@@ -20,10 +20,12 @@ from statlake.functions.columns import (
     money_percent,
     month_start,
     percent_of,
+    strip_blanks,
     tag_or_untagged,
     utc_day_start,
 )
 from statlake.operators.ledger import arrived_after, known_at
+from statlake.operators.ranking import number_rows
 from statlake.specs import TAGS
 
 MONEY = "decimal(28,2)"
@@ -54,11 +56,10 @@ def with_share(df: DataFrame, total, col: str = "spend") -> DataFrame:
 def rank_drivers(drivers: DataFrame) -> DataFrame:
     """Rank drivers by spend descending, ties by service then usage_type, ranks distinct.
 
-    The ranking window has no partition: it runs over the driver table, one row per
-    (service, usage_type), whose size is set by the price catalogue, not by ledger volume.
+    Any number of drivers is ranked over range partitions, never in one task.
     """
-    w = Window.orderBy(F.col("spend").desc(), F.col("service").asc(), F.col("usage_type").asc())
-    return drivers.withColumn("rank", F.row_number().over(w).cast("int"))
+    ranked = number_rows(drivers, "rank", F.col("spend").desc(), F.col("service").asc(), F.col("usage_type").asc())
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def cost_by_driver(ledger: DataFrame) -> DataFrame:
@@ -66,9 +67,9 @@ def cost_by_driver(ledger: DataFrame) -> DataFrame:
 
 
 def cost_drivers_ranked(ledger: DataFrame) -> DataFrame:
-    drivers = cost_by_driver(ledger)
-    ranked = rank_drivers(with_share(drivers, rollup_total()))
-    return ranked.select("rank", "service", "usage_type", "spend", "share_pct")
+    ranked = rank_drivers(cost_by_driver(ledger))
+    total = ranked.agg(F.sum("spend").cast(MONEY)).scalar()
+    return with_share(ranked, total).select("rank", "service", "usage_type", "spend", "share_pct")
 
 
 def cost_total(ledger: DataFrame) -> DataFrame:
@@ -128,19 +129,20 @@ def tag_gaps(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
 def report_sections(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     """The rows of `cost_report`, and `drivers`, the number of driver rows.
 
-    The ledger is read once, into a rollup per driver that also counts lines and tags. Only that
-    rollup, whose size follows the price catalogue, is gathered and ranked.
+    The ledger is read once, into a rollup per driver that also counts lines and tags. The rollup is
+    ranked over range partitions; only its totals meet in one row.
     """
     per = ledger.groupBy("service", "usage_type").agg(
         F.sum("amount").cast(MONEY).alias("spend"),
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(is_present(t)).alias(f"_p_{t}") for t in tags],
     )
-    one = per.agg(
+    ranked = rank_drivers(per)
+    one = ranked.agg(
         F.coalesce(F.sum("spend"), _zero()).cast(MONEY).alias("total"),
+        F.count("*").cast("int").alias("drivers"),
         F.coalesce(F.sum("rows"), F.lit(0)).alias("_rows"),
         *[F.coalesce(F.sum(f"_p_{t}"), F.lit(0)).alias(f"_p_{t}") for t in tags],
-        F.array_sort(F.collect_list(F.struct((-F.col("spend")).alias("k"), "service", "usage_type", "spend"))).alias("d"),
     )
 
     def row(section: str, **given):
@@ -149,12 +151,12 @@ def report_sections(ledger: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
         values = [given.get(k, F.lit(None)).cast(t).alias(k) for k, t in kinds.items()]
         return F.struct(F.lit(section).alias("section"), *values)
 
-    drivers = F.transform(
-        "d", lambda x, i: row("driver", rank=i + 1, service=x["service"], usage_type=x["usage_type"], spend=x["spend"])
-    )
+    driver = row("driver", **{c: F.col(c) for c in ("rank", "service", "usage_type", "spend")})
     rest = [row("total", spend=F.col("total"))]
     rest += [row("tag", tag=F.lit(t), populated=F.col(f"_p_{t}"), rows=F.col("_rows")) for t in tags]
-    sections = one.select("total", F.size("d").alias("drivers"), F.explode(F.concat(drivers, F.array(*rest))).alias("r"))
+    totals = one.select(F.struct("drivers", "total")).scalar()
+    sections = ranked.select(totals.alias("of"), driver.alias("r")).select("of.*", "r")
+    sections = sections.unionByName(one.select("drivers", "total", F.explode(F.array(*rest)).alias("r")))
     return sections.select("drivers", "total", "r.*").select(
         "section", "rank", "service", "usage_type", "tag", "spend",
         F.when(F.col("section") == "driver", percent_of(F.col("spend"), F.col("total"))).alias("share_pct"),
@@ -400,3 +402,41 @@ def app_budget_review(lines: DataFrame, budgets: DataFrame, as_of: dt.date = dt.
         (F.col("spend") * 100 > F.col("monthly_limit") * 80).alias("actual_alert"),
         (F.col("spend") * full > F.col("monthly_limit") * passed).alias("forecast_alert"),
     )
+
+
+def steady_compute_spend(ledger: DataFrame) -> DataFrame:
+    """Spend on on-demand production compute for every calendar day of the ledger, 0.00 on days without any."""
+    steady = (
+        (F.col("service") == "compute")
+        & F.col("usage_type").startswith("ondemand:")
+        & (F.lower(strip_blanks("Env")) == "prod")
+    )
+    spent = ledger.groupBy("date").agg(F.sum(F.when(steady, F.col("amount"))).alias("spend"))
+    days = spent.agg(F.min("date").alias("a"), F.max("date").alias("b")).where("a IS NOT NULL")
+    days = days.select(F.explode(F.sequence("a", "b")).alias("date"))
+    return days.join(spent, "date", "left").select("date", F.coalesce("spend", _zero()).cast(MONEY).alias("spend"))
+
+
+def commitment_plan(ledger: DataFrame, levels: Sequence[int] = (50, 75, 90, 95, 100)) -> DataFrame:
+    """Per level: the daily commitment that spend reaches on that percent of days, and how it would be used.
+
+    covered is the spend that the commitment pays for, covered_pct its percent of all steady spend, and
+    used_pct the percent of the commitment that is used. Levels lie between 1 and 100. A ledger
+    without days gives no rows.
+    """
+    ranked = number_rows(steady_compute_spend(ledger), "place", F.col("spend").desc(), F.col("date").asc())
+    days = ranked.count()
+    places = {level: -(-level * days // 100) for level in levels}
+    spend = {r["place"]: r["spend"] for r in ranked.where(F.col("place").isin(list(places.values()))).collect()}
+    chosen = {level: F.lit(spend[place]).cast(MONEY) for level, place in places.items() if place in spend}
+    covered = [F.sum(F.least("spend", c)).cast(MONEY).alias(f"_{level}") for level, c in chosen.items()]
+    sums = ranked.agg(F.sum("spend").cast(MONEY).alias("total"), *covered)
+    rows = [F.struct(F.lit(n).alias("level"), c.alias("commitment"), F.col(f"_{n}").alias("covered")) for n, c in chosen.items()]
+    plan = sums.select("total", F.inline(F.array(*rows))) if rows else ranked.sparkSession.createDataFrame(
+        [], f"total {MONEY}, level int, commitment {MONEY}, covered {MONEY}"
+    )
+    return plan.select(
+        "level", "commitment", "covered",
+        money_percent("covered", "total").alias("covered_pct"),
+        money_percent("covered", F.col("commitment") * days).alias("used_pct"),
+    )

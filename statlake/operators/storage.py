@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statlake.functions.columns import month_start, utc_date
 from statlake.specs import RAW_LANDING_BUCKET
 
 COOL_DAYS = 30
@@ -59,3 +60,39 @@ def storage_footprint(inventory: DataFrame) -> DataFrame:
             F.max("created").alias("newest"),
         )
     )
+
+
+def last_access(inventory: DataFrame, reads: DataFrame, as_of: dt.date) -> DataFrame:
+    """One row per object with `last_access`, the later of its creation and its latest read up to `as_of`.
+
+    Reads are cut to the latest per path before they meet the objects, so a path that is read very
+    often costs one partial row per task.
+    """
+    day = utc_date("read_at")
+    latest = reads.where(day <= F.lit(as_of)).groupBy("path").agg(F.max(day).alias("read"))
+    return objects(inventory).join(latest, "path", "left").withColumn("last_access", F.greatest("created", "read")).drop("read")
+
+
+def cold_storage_savings(
+    inventory: DataFrame, reads: DataFrame, ledger: DataFrame, as_of: dt.date, cold_days: int = COOL_DAYS, rate: float = 0.40
+) -> DataFrame:
+    """Per bucket: its standard objects, those not accessed for `cold_days`, and what moving them would save.
+
+    Savings are a share of what the ledger pays for standard storage in a month, in proportion to
+    bytes, at the given rate. They are NULL when no object has bytes or the ledger has no months.
+    """
+    standard = last_access(inventory.where(F.col("storage_class") == "STANDARD"), reads, as_of)
+    cold = F.datediff(F.lit(as_of), "last_access") >= cold_days
+    buckets = standard.groupBy("bucket").agg(
+        F.count("*").alias("objects"),
+        F.sum("size_bytes").cast("long").alias("bytes"),
+        F.count_if(cold).alias("cold_objects"),
+        F.coalesce(F.sum(F.when(cold, F.col("size_bytes"))), F.lit(0)).cast("long").alias("cold_bytes"),
+    )
+    stored = (F.col("service") == "object-storage") & F.col("usage_type").startswith("stored-bytes:standard")
+    # Months are few, and so are their sums.
+    months = ledger.groupBy(month_start("date").alias("month")).agg(F.sum(F.when(stored, F.col("amount"))).alias("spend"))
+    monthly = months.agg(F.try_divide(F.coalesce(F.sum("spend"), F.lit(0)).cast("double"), F.count("month"))).scalar()
+    all_bytes = standard.agg(F.sum("size_bytes")).scalar()
+    saved = F.try_divide(monthly * F.lit(rate) * F.col("cold_bytes"), all_bytes)
+    return buckets.select("*", saved.alias("monthly_savings"), (saved * 12).alias("annual_savings"))

@@ -128,6 +128,11 @@ def spend_anomalies(spark: SparkSession, root: str, k: float = 2.0) -> DataFrame
     return forecast.spend_anomalies(current(spark, root), k)
 
 
+def commitment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """How much steady production compute to commit to, and how well each commitment would be used."""
+    return costs.commitment_plan(current(spark, root))
+
+
 def report_text(spark: SparkSession, cur: DataFrame, tags=TAGS) -> DataFrame:
     """Render the cost report as fixed-width text lines, numbered from 1.
 
@@ -388,3 +393,28 @@ def spend_forecast_model(spark: SparkSession, root: str, horizon: int = 3) -> Da
     from statlake.operators.forecast import spend_forecast
 
     return spend_forecast(current(spark, root), horizon)
+
+
+COMMITMENT_PLAN_SQL = r"""
+WITH cur AS (
+  SELECT * FROM cost_lines QUALIFY ROW_NUMBER() OVER (PARTITION BY line_id ORDER BY exported_at DESC) = 1
+), days AS (
+  SELECT unnest(generate_series((SELECT MIN(date) FROM cur), (SELECT MAX(date) FROM cur), INTERVAL 1 DAY))::DATE AS date
+), daily AS (
+  SELECT date, COALESCE(SUM(amount), 0)::DECIMAL(28,2) AS spend
+  FROM days LEFT JOIN (
+    SELECT date, amount FROM cur WHERE service = 'compute' AND usage_type LIKE 'ondemand:%'
+      AND lower(regexp_replace(Env, '^[\t\n\x0B\f\r\x{85}\pZ]+|[\t\n\x0B\f\r\x{85}\pZ]+$', '', 'g')) = 'prod'
+  ) USING (date) GROUP BY date
+), plan AS (
+  SELECT level, (SELECT MAX(c.spend) FROM daily c
+                 WHERE (SELECT COUNT(*) FROM daily d WHERE d.spend >= c.spend) * 100 >= level * (SELECT COUNT(*) FROM daily)) AS commitment
+  FROM (VALUES (50), (75), (90), (95), (100)) v(level)
+), sums AS (
+  SELECT level, commitment, SUM(LEAST(spend, commitment))::DECIMAL(28,2) AS covered, SUM(spend) AS total, COUNT(*) AS days
+  FROM plan, daily GROUP BY ALL
+)
+SELECT level, commitment, covered, 100.0 * covered::DOUBLE / NULLIF(total::DOUBLE, 0) AS covered_pct,
+       100.0 * covered::DOUBLE / NULLIF((commitment * days)::DOUBLE, 0) AS used_pct
+FROM sums
+"""

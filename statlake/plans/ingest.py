@@ -7,17 +7,35 @@ lost executor makes Spark run part of a write again.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from statlake.functions.columns import out_of_range
 from statlake.operators import quality
-from statlake.session import join_path, scratch_path
+from statlake.operators.efficiency import efficiency as build_efficiency
+from statlake.operators.efficiency import preview
+from statlake.operators.expectations import FAILURES_SCHEMA, Expectation, expectation_report, failing_rows
+from statlake.plans.efficiency import PUBLISHED_TABLE, TEAM_EFFICIENCY_SCHEMA, written_efficiency
+from statlake.session import child_names, join_path, scratch_path
 from statlake.sources import landing
-from statlake.sources.sinks import read_back, replace_partitions, write_table
+from statlake.sources.sinks import publish, read_back, replace_partitions, write_table
 from statlake.sources.tables import read_table
-from statlake.specs import BASEBALL_TABLES, BATTING, COLLEGE_PLAYING, LEDGER_EXPORT, PEOPLE, SALARIES, SCHOOLS, TableSpec
+from statlake.specs import (
+    BASEBALL_TABLES,
+    BATTING,
+    COLLEGE_PLAYING,
+    LEDGER_EXPORT,
+    PEOPLE,
+    SALARIES,
+    SCHOOLS,
+    YEAR_HIGH,
+    YEAR_LOW,
+    TableSpec,
+)
 
 INGEST_SCHEMA = StructType(
     [
@@ -107,41 +125,120 @@ def parsed_landed(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return landing.parse_by_position(landing.table_lines(lines, spec), spec)
 
 
-def tables_with_files(lines: DataFrame, specs: Sequence[TableSpec]) -> list[TableSpec]:
-    """The specs that have at least one landed file (a small aggregate over file names)."""
-    named = lines.where(F.col("line_no") == 1).select(landing.table_name_of().alias("t"))
-    present = {r.t for r in named.where(F.col("t").isin([s.name for s in specs])).distinct().collect()}
-    return [s for s in specs if s.name in present]
+def split_tables(spark: SparkSession, lines: DataFrame) -> list[tuple[TableSpec, DataFrame]]:
+    """The tables that have a landed file, header-only ones included, each with its parsed rows.
+
+    All files are read and split into fields in one scan, which writes the fields laid out by table.
+    Each table then reads only its own part.
+    """
+    path = scratch_path(spark, "fields")
+    fields = landing.lines_of_tables(lines, BASEBALL_TABLES).select("table_name", landing.is_data().alias("data"), F.col("_v").alias("values"))
+    fields.write.partitionBy("table_name").parquet(path)
+    present = set(child_names(spark, path))
+    found = []
+    for spec in BASEBALL_TABLES:
+        if f"table_name={spec.name}" in present:
+            part = spark.read.schema("data boolean, values array<string>").parquet(join_path(path, f"table_name={spec.name}"))
+            columns = [landing.column_value(spec, n, "values").alias(n) for n in spec.column_names]
+            found.append((spec, part.where("data").select(*columns)))
+    return found
 
 
 def ingest_landed_csv(spark: SparkSession, root: str) -> DataFrame:
     """Parse every landed baseball file by position, gate it, and write curated tables."""
-    lines = landing_lines(spark, root)
-    specs = tables_with_files(lines, BASEBALL_TABLES)
-    sources = [(s, parsed_landed(lines, s)) for s in specs]
+    sources = split_tables(spark, landing_lines(spark, root))
     return ingest(spark, sources, scratch_path(spark, "curated_from_csv")).select(*quality.DQ_COLUMNS)
 
 
+def landing_to_analytics(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run over the landed files; returns what was written."""
+    return run_daily(spark, landing_lines(spark, root), scratch_path(spark, "curated_daily"))
+
+
+def run_daily(spark: SparkSession, lines: DataFrame, curated_root: str, fmt: str = "auto") -> DataFrame:
+    """Write curated tables from landed lines, build team efficiency from them, check it and publish it.
+
+    Efficiency is built only if a Batting file landed; without a Salaries file, payroll is NULL. A
+    failed check ends the run before anything is published. The first team-years are printed.
+
+    Returns a row per written table: table_name, zone, format, landed (parsed rows) and rows (written).
+    """
+    gates = ingest(spark, split_tables(spark, lines), curated_root, fmt).collect()
+    formats = {g["table_name"]: g["format"] for g in gates}
+    report = [(g["table_name"], "curated", g["format"], g["total"], g["passed"]) for g in gates]
+    if BATTING.name in formats:
+        batting, salaries = (
+            read_back(spark, curated_path(curated_root, s), s.schema, formats[s.name])
+            if s.name in formats
+            else spark.createDataFrame([], s.schema)
+            for s in (BATTING, SALARIES)
+        )
+        path = join_path(curated_root, "team_efficiency")
+        written = write_table(build_efficiency(batting, salaries), path, formats[BATTING.name], partition_by=["yearID"])
+        result = read_back(spark, path, TEAM_EFFICIENCY_SCHEMA, written)
+        failed = quality.efficiency_checks(result, batting, salaries).where("NOT passed").collect()
+        if failed:
+            raise ValueError(f"team efficiency was not published; failed checks: {', '.join(r['check'] for r in failed)}")
+        publish(spark, result, PUBLISHED_TABLE, written, partition_by=["yearID"])
+        rows = result.count()
+        print(f"{rows} team-years")
+        preview(written_efficiency(spark, path, written), 10).show()
+        report.append(("team_efficiency", "analytics", written, None, rows))
+    return spark.createDataFrame(report, "table_name string, zone string, format string, landed long, rows long")
+
+
+#: Checks of the landed tables. A new one is a new line here.
+BASEBALL_CHECKS = (
+    *(Expectation("required_present", (s.name,), " OR ".join(f"{k} IS NULL" for k in s.required)) for s in BASEBALL_TABLES),
+    Expectation("year_in_range", ("Batting", "Salaries", "CollegePlaying"), "yearID < 1850 OR yearID > 2030"),
+    Expectation("player_known", ("Batting", "Salaries", "CollegePlaying"), known=("People", "playerID")),
+    Expectation("hits_within_at_bats", ("Batting",), "H > AB"),
+    Expectation("extra_bases_within_hits", ("Batting",), "doubles + triples + HR > H"),
+    Expectation("salary_not_negative", ("Salaries",), "salary < 0"),
+    Expectation(
+        "career_in_order",
+        ("People",),
+        "debut RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' AND finalGame RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'"
+        " AND try_cast(finalGame AS DATE) < try_cast(debut AS DATE)",
+    ),
+)
+
+
+def expectation_suite(spark: SparkSession, root: str, failures_path: str | None = None) -> DataFrame:
+    """Run the declared checks over the landed tables, keep the failing rows, and report their number."""
+    tables = {spec.name: declared(df, spec) for spec, df in landed_tables(spark, root)}
+    path = failures_path or scratch_path(spark, "failed-checks")
+    write_table(failing_rows(tables, BASEBALL_CHECKS), path)
+    return expectation_report(tables, BASEBALL_CHECKS, spark.read.schema(FAILURES_SCHEMA).parquet(path))
+
+
 def dq_report_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Gate counts and corrupt lines per landed baseball file, header-only files included."""
-    lines = landing_lines(spark, root)
-    parts = []
-    for spec in BASEBALL_TABLES:
-        t_lines = landing.table_lines(lines, spec)
-        rows = landing.parse_by_position(t_lines, spec, keep_corrupt=True, only_data=False)
-        data, keep = landing.is_data(), quality.required_present(rows, spec.required)
-        flagged = F.count_if(data & keep & quality.year_flag(rows)) if spec.has_year else F.lit(None).cast("long")
-        parts.append(
-            rows.groupBy("file_name").agg(
-                F.lit(spec.name).alias("table_name"),
-                F.count_if(data).alias("total"),
-                F.count_if(data & ~keep).alias("dropped"),
-                flagged.alias("out_of_range"),
-                F.count_if(data & keep).alias("passed"),
-                F.count_if(data & F.col("corrupt")).alias("corrupt"),
-            )
-        )
-    return union_all(parts)
+    rows = landing.lines_of_tables(landing_lines(spark, root), BASEBALL_TABLES)
+
+    def complete(spec: TableSpec) -> Column:
+        return reduce(and_, [landing.column_value(spec, k).isNotNull() for k in spec.required])
+
+    def odd_year(spec: TableSpec) -> Column:
+        year = landing.column_value(spec, "yearID") if spec.has_year else F.lit(None).cast("int")
+        return out_of_range(year, YEAR_LOW, YEAR_HIGH)
+
+    rows = rows.select(
+        "file_name",
+        "table_name",
+        landing.is_data().alias("data"),
+        landing.by_table(BASEBALL_TABLES, complete).alias("keep"),
+        landing.by_table(BASEBALL_TABLES, odd_year).alias("odd_year"),
+        landing.by_table(BASEBALL_TABLES, landing.misfits).alias("corrupt"),
+    )
+    dated = F.col("table_name").isin([s.name for s in BASEBALL_TABLES if s.has_year])
+    return rows.groupBy("file_name", "table_name").agg(
+        F.count_if("data").alias("total"),
+        F.count_if(F.expr("data AND NOT keep")).alias("dropped"),
+        F.count_if(F.expr("data AND keep AND odd_year")).alias("out_of_range"),
+        F.count_if(F.expr("data AND keep")).alias("passed"),
+        F.count_if(F.expr("data AND corrupt")).alias("corrupt"),
+    ).withColumn("out_of_range", F.when(dated, F.col("out_of_range")))
 
 
 def csv_scan_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -151,14 +248,8 @@ def csv_scan_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_scan_corrupt_lines(spark: SparkSession, root: str) -> DataFrame:
     """Landed baseball data lines that do not fit their table's fixed schema, with raw text."""
-    lines = landing_lines(spark, root)
-    parts = [
-        landing.parse_by_position(landing.table_lines(lines, s), s, keep_corrupt=True)
-        .where("corrupt")
-        .select("file_name", "line_no", F.lit(s.name).alias("table_name"), "line")
-        for s in BASEBALL_TABLES
-    ]
-    return union_all(parts)
+    rows = landing.lines_of_tables(landing.data_lines(landing_lines(spark, root)), BASEBALL_TABLES)
+    return rows.where(landing.by_table(BASEBALL_TABLES, landing.misfits)).select("file_name", "line_no", "table_name", "line")
 
 
 def strict_header_check(spark: SparkSession, root: str) -> DataFrame:
@@ -179,9 +270,7 @@ def accepted_lines(lines: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
 
 def ingest_strict(spark: SparkSession, lines: DataFrame, curated_root: str) -> DataFrame:
     """Like the landed-CSV ingestion, but files with an unexpected header are not ingested."""
-    accepted = accepted_lines(lines, BASEBALL_TABLES)
-    specs = tables_with_files(accepted, BASEBALL_TABLES)
-    return ingest(spark, [(s, parsed_landed(accepted, s)) for s in specs], curated_root)
+    return ingest(spark, split_tables(spark, accepted_lines(lines, BASEBALL_TABLES)), curated_root)
 
 
 def dq_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -319,3 +408,21 @@ WHERE ({_GATES[name]}) AND {_OOR} GROUP BY yearID"""
 
 CURATED_BATTING_BY_YEAR_SQL = f"""SELECT yearID, COUNT(*)::BIGINT AS rows FROM batting
 WHERE {_GATES["Batting"]} GROUP BY yearID"""
+
+EXPECTATION_SUITE_SQL = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{check}' AS check, COUNT(*)::BIGINT AS rows,
+       COUNT(*) FILTER (WHERE {fails})::BIGINT AS failed, COUNT(*) FILTER (WHERE {fails}) = 0 AS passed
+FROM {table.lower()}"""
+    for table, check, fails in (
+        *((name, "required_present", f"NOT ({gate})") for name, gate in _GATES.items()),
+        *((name, "year_in_range", _OOR) for name in ("Batting", "Salaries", "CollegePlaying")),
+        *(
+            (name, "player_known", "playerID NOT IN (SELECT playerID FROM people WHERE playerID IS NOT NULL)")
+            for name in ("Batting", "Salaries", "CollegePlaying")
+        ),
+        ("Batting", "hits_within_at_bats", "H > AB"),
+        ("Batting", "extra_bases_within_hits", "doubles + triples + HR > H"),
+        ("Salaries", "salary_not_negative", "salary < 0"),
+        ("People", "career_in_order", "length(debut) = 10 AND length(finalGame) = 10 AND TRY_CAST(finalGame AS DATE) < TRY_CAST(debut AS DATE)"),
+    )
+)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from statlake.operators import storage
+from statlake.operators.ledger import current_ledger
 from statlake.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -24,6 +25,12 @@ def storage_footprint(spark: SparkSession, root: str) -> DataFrame:
     return storage.storage_footprint(read_table(spark, root, "stored_objects"))
 
 
+def cold_storage_savings(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """What moving objects that nobody reads to infrequent-access storage would save."""
+    inventory, reads, lines = (read_table(spark, root, t) for t in ("stored_objects", "object_reads", "cost_lines"))
+    return storage.cold_storage_savings(inventory, reads, current_ledger(lines), as_of)
+
+
 # Expected-result SQL (DuckDB dialect) stating what the inventory queries return, for tests.
 
 RETENTION_TIER_SQL = """
@@ -45,3 +52,20 @@ SELECT bucket, split_part(path, '/', 1) AS prefix, storage_class, COUNT(*)::BIGI
        SUM(size_bytes)::BIGINT AS bytes, MIN(created) AS oldest, MAX(created) AS newest
 FROM o GROUP BY 1, 2, 3
 """
+
+COLD_STORAGE_SAVINGS_SQL = """
+WITH o AS (SELECT DISTINCT ON (path) * FROM stored_objects WHERE storage_class = 'STANDARD'),
+r AS (SELECT path, MAX(CAST(read_at AT TIME ZONE 'UTC' AS DATE)) AS day FROM object_reads
+      WHERE CAST(read_at AT TIME ZONE 'UTC' AS DATE) <= DATE '2025-12-31' GROUP BY path),
+a AS (SELECT bucket, size_bytes, DATE '2025-12-31' - GREATEST(created, COALESCE(day, created)) >= 30 AS cold
+      FROM o LEFT JOIN r USING (path)),
+cur AS (SELECT * FROM cost_lines QUALIFY ROW_NUMBER() OVER (PARTITION BY line_id ORDER BY exported_at DESC) = 1),
+m AS (SELECT COALESCE(SUM(amount) FILTER (WHERE service = 'object-storage' AND usage_type LIKE 'stored-bytes:standard%'), 0)::DOUBLE
+             / COUNT(DISTINCT date_trunc('month', date)) AS monthly FROM cur),
+b AS (
+SELECT bucket, COUNT(*)::BIGINT AS objects, SUM(size_bytes)::BIGINT AS bytes,
+       COUNT(*) FILTER (WHERE cold)::BIGINT AS cold_objects, COALESCE(SUM(size_bytes) FILTER (WHERE cold), 0)::BIGINT AS cold_bytes,
+       (SELECT monthly FROM m) * 0.4 * cold_bytes / (SELECT SUM(size_bytes) FROM a) AS monthly_savings
+FROM a GROUP BY bucket)
+SELECT *, 12 * monthly_savings AS annual_savings FROM b
+"""

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from statlake.session import join_path
+from statlake.session import join_path, path_exists
 
 DELTA = "delta"
 PARQUET = "parquet"
@@ -66,16 +66,31 @@ def write_table(
     return fmt
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay untouched."""
+def table_format(spark: SparkSession, path: str) -> str:
+    """The format of a written table: Delta if the folder holds a Delta log, else Parquet."""
+    return DELTA if path_exists(spark, join_path(path, "_delta_log")) else PARQUET
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True, fmt: str = "auto") -> str:
+    """Replace only the partitions present in ``df``; other partitions stay untouched.
+
+    ``fmt="auto"`` merges in the format the table already has and returns it. Parquet files are never
+    put into a Delta table, whose log would not know them.
+    """
+    found = table_format(df.sparkSession, path)
+    if fmt == "auto":
+        fmt = found
+    elif fmt == PARQUET and found == DELTA:
+        raise ValueError(f"{path} is a Delta table; merging {fmt} files into it would damage it")
     out = df.hint("rebalance", *partition_by) if rebalance else df
     (
-        out.write.format(PARQUET)
+        out.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .save(path)
     )
+    return fmt
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = PARQUET) -> DataFrame:
@@ -87,7 +102,7 @@ def read_back(spark: SparkSession, path: str, schema: StructType, fmt: str = PAR
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str) -> None:
+def publish(spark: SparkSession, df: DataFrame, name: str, fmt: str = PARQUET, partition_by: Sequence[str] = ()) -> None:
     """Create or replace catalog table ``name`` (``db.table``) from ``df``, schema included.
 
     Rows go to a new folder in the warehouse, and the table then points there. Readers of the
@@ -96,4 +111,7 @@ def publish(spark: SparkSession, df: DataFrame, name: str) -> None:
     db, table = name.split(".")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), f"{db}-{table}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("overwrite").option("overwriteSchema", "true").option("path", folder).saveAsTable(name)
+    writer = df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").option("path", folder)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)

@@ -28,6 +28,7 @@ CASES = [
     (ingest.duplicate_rows_report, ingest.DUPLICATE_ROWS_REPORT_SQL),
     (ingest.orphan_keys_report, ingest.ORPHAN_KEYS_REPORT_SQL),
     (ingest.out_of_range_years, ingest.OUT_OF_RANGE_YEARS_SQL),
+    (ingest.expectation_suite, ingest.EXPECTATION_SUITE_SQL),
     (ingest.curated_batting_by_year, ingest.CURATED_BATTING_BY_YEAR_SQL),
     (costs.cost_by_driver, costs.COST_BY_DRIVER_SQL),
     (costs.cost_drivers_ranked, costs.COST_DRIVERS_RANKED_SQL),
@@ -50,10 +51,12 @@ CASES = [
     (costs.late_cost_lines, costs.LATE_COST_LINES_SQL),
     (costs.ledger_quality_report, costs.LEDGER_QUALITY_REPORT_SQL),
     (costs.month_close_restatements, costs.MONTH_CLOSE_RESTATEMENTS_SQL),
+    (costs.commitment_plan, costs.COMMITMENT_PLAN_SQL),
     (ledger_merge.ledger_current_upsert, ledger_merge.LEDGER_CURRENT_UPSERT_SQL),
     (storage.retention_tier, storage.RETENTION_TIER_SQL),
     (storage.retention_summary, storage.RETENTION_SUMMARY_SQL),
     (storage.storage_footprint, storage.STORAGE_FOOTPRINT_SQL),
+    (storage.cold_storage_savings, storage.COLD_STORAGE_SAVINGS_SQL),
 ]
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
