@@ -29,6 +29,8 @@ from statlake.llm.storage import stored
 from statlake.llm.words import pieces
 
 BLOCK_BYTES = 2 << 20
+PART_BYTES = 1 << 18  # of text encoded together
+BLOCKS_PER_TASK = 8
 
 
 class Tokens(NamedTuple):
@@ -133,6 +135,21 @@ def _groups_text(pair: Pair, a: Tokens, b: Tokens, group_a: np.ndarray, group_b:
     return ["".join(out[low:high].tolist())[:-1] for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
+def _aligned(pair: Pair, column: pa.Array) -> dict:
+    """Counts and digest of each text, and the ids of every link, A's above B's 32 bits."""
+    a, b = pair.encode([t or "" for t in column.to_pylist()])
+    group_a, group_b, link_a, link_b = align(a, b)
+    groups = np.concatenate([group_a, [group_a[-1] + 1 if len(group_a) else 0]])[a.bounds]
+    return {
+        "n_a": np.diff(a.bounds),
+        "n_b": np.diff(b.bounds),
+        "n_groups": np.diff(groups),
+        "n_links": np.diff(np.searchsorted(link_a, a.bounds)),  # links come in the order of their A tokens
+        "digests": [sha256(t.encode()).hexdigest() if t else "" for t in _groups_text(pair, a, b, group_a, group_b)],
+        "links": (a.ids[link_a] << 32) | b.ids[link_b],
+    }
+
+
 def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     """Align two tokenizers on every whole text (doc_id, text), and count the id pairs that overlap.
 
@@ -147,24 +164,12 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
         pair, number = tokenizer_pair(file_a, file_b), TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in pieces(batch, most=BLOCK_BYTES):
-                a, b = pair.encode([t or "" for t in piece.column("text").to_pylist()])
-                group_a, group_b, link_a, link_b = align(a, b)
-                ids = (a.ids[link_a] << 32) | b.ids[link_b]
-                pairs, code, times = np.unique(ids, return_inverse=True, return_counts=True)
-                links = np.searchsorted(link_a, a.bounds)  # links come in the order of their A tokens
-                groups = np.concatenate([group_a, [group_a[-1] + 1 if len(group_a) else 0]])[a.bounds]
-                texts = _groups_text(pair, a, b, group_a, group_b)
-                columns = {
-                    "doc_ids": piece.column("doc_id"),
-                    "n_a": np.diff(a.bounds),
-                    "n_b": np.diff(b.bounds),
-                    "n_groups": np.diff(groups),
-                    "n_links": np.diff(links),
-                    "digests": pa.array([sha256(t.encode()).hexdigest() if t else "" for t in texts], pa.string()),
-                    "codes": code.astype(np.int32),
-                    "pairs": pairs,
-                    "times": times,
-                }
+                parts = [_aligned(pair, part.column("text")) for part in pieces(piece, most=PART_BYTES)]
+                columns = {"doc_ids": piece.column("doc_id")}
+                columns |= {k: np.concatenate([p[k] for p in parts]) for k in ("n_a", "n_b", "n_groups", "n_links")}
+                pairs, code, times = np.unique(np.concatenate([p["links"] for p in parts]), return_inverse=True, return_counts=True)
+                columns |= {"digests": pa.array([d for p in parts for d in p["digests"]], pa.string())}
+                columns |= {"codes": code.astype(np.int32), "pairs": pairs, "times": times}
                 row = {k: pa.array([v], pa.list_(pa.array(v).type)) for k, v in columns.items()}
                 yield pa.record_batch({"block": pa.array([number], pa.int64())} | row)
                 number += 1
@@ -196,5 +201,6 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("pair", "count", "best"))).alias("totals")
     )
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    rows = blocks.drop("pairs", "times").join(totals, "block", "left").drop("block")
+    tasks = max(1, -(-blocks.count() // BLOCKS_PER_TASK))  # whole blocks are large rows
+    rows = blocks.drop("pairs", "times").repartition(tasks, "block").join(totals, "block", "left").drop("block")
     return rows.mapInArrow(add_up, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")

@@ -59,6 +59,7 @@ def plain(rows):
 
 def test_every_overlap_is_found(spark, monkeypatch):
     monkeypatch.setattr("statlake.llm.alignment.BLOCK_BYTES", 500)
+    monkeypatch.setattr("statlake.llm.alignment.PART_BYTES", 100)
     rng = random.Random(8)
     rows = [(k, "".join(rng.choices(PARTS, k=rng.randint(1, 40))), 0) for k in range(150)]
     rows += [(900, None, 1), (901, "", 1), (902, "▁ changed by the second tokenizer", 1), (None, "no id", 1), (3, "repeated", 1), (3, "repeated", 1)]
