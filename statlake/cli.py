@@ -1,6 +1,7 @@
 """Command-line entry for the batch jobs, for ``spark-submit`` or ``python -m statlake.cli``.
 
     ingest <landing> <curated>          landed <Table>.csv files -> curated tables; prints DQ counts
+    daily <landing> <curated>           landed files -> curated tables and analytics.team_efficiency
     efficiency <data> <output>          batting/salaries Parquet -> team efficiency (Delta or Parquet)
     efficiency-csv <landing> <output>   landed Batting/Salaries CSV files -> team efficiency
     cost-report <data>                  cost_lines Parquet -> the cost report as text
@@ -23,6 +24,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("ingest")
     p.add_argument("landing")
     p.add_argument("curated")
+    p = sub.add_parser("daily")
+    p.add_argument("landing")
+    p.add_argument("curated")
     p = sub.add_parser("efficiency")
     p.add_argument("data")
     p.add_argument("output")
@@ -41,6 +45,11 @@ def main(argv: list[str] | None = None) -> None:
         from statlake.plans import ingest
 
         ingest.ingest(spark, ingest.landed_csv_tables(spark, args.landing), args.curated).show(truncate=False)
+    elif args.job == "daily":
+        from statlake.plans import ingest
+        from statlake.sources.landing import lines_from_files
+
+        ingest.run_daily(spark, lines_from_files(spark, args.landing), args.curated).show(truncate=False)
     elif args.job == "efficiency":
         from statlake.plans import efficiency
 

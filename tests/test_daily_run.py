@@ -14,6 +14,7 @@ from statlake.operators import costs, storage
 from statlake.operators.expectations import Expectation, expectation_report, failing_rows
 from statlake.operators.ranking import number_rows
 from statlake.plans import ingest
+from statlake.sources.landing import lines_from_files
 from statlake.sources.sinks import replace_partitions
 from statlake.specs import BATTING, SALARIES
 
@@ -41,6 +42,24 @@ def test_landed_lines_are_scanned_once_for_all_tables(spark):
     assert seen.value == lines.count()
 
 
+def test_large_files_are_numbered_over_several_tasks(spark, tmp_path):
+    want = {}
+    for name, count in (("a", 3000), ("b", 1), ("c", 700)):
+        rows = [f"{name},{i}," + "x" * (i % 50) for i in range(count)]
+        rows[count // 2] = "" if count > 1 else "b"
+        (tmp_path / f"{name}.csv").write_bytes(("\r\n" if name == "c" else "\n").join(rows).encode() + b"\n" * (name != "b"))
+        want |= {(name, i + 1): row for i, row in enumerate(rows)}
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "5000")
+    try:
+        lines = lines_from_files(spark, str(tmp_path))
+        got = {(r.file_name[-5], r.line_no): r.line for r in lines.collect()}
+        assert lines.select("file_name", F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.unset(setting)
+    assert got == want
+
+
 def test_daily_run_reports_what_it_wrote(spark, tmp_path):
     lines = landed(spark, ["p,2000,1,A,AL,1,4,1,2,0,0,1", ",2000,1,A", "q,2001,1,B,AL,1,0,0,0"], ["2000,A,AL,p,2000000", "2000,,AL,p,5"])
     for _ in range(2):
