@@ -173,6 +173,8 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
                 row = {k: pa.array([v], pa.list_(pa.array(v).type)) for k, v in columns.items()}
                 yield pa.record_batch({"block": pa.array([number], pa.int64())} | row)
                 number += 1
+        del pair
+        tokenizer_pair.cache_clear()  # a waiting worker holds no tokenizers while Spark joins the blocks
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
