@@ -73,6 +73,16 @@ def test_efficiency_join_reuses_the_aggregates_partitioning(spark, data_dir):
     [costs.cost_by_category, costs.cost_drivers_ranked, costs.monthly_run_rate, costs.cost_report, costs.cost_report_text],
     ids=lambda f: f.__name__,
 )
-def test_reports_read_the_ledger_once(spark, data_dir, report):
-    plan = report(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 1
+def test_reports_read_the_ledger_once(spark, data_dir, report, monkeypatch):
+    """Counts the rows that all jobs of a report read, those that write a step of it included."""
+    root, read = os.path.join(data_dir, "sf0.001"), spark.sparkContext.accumulator(0)
+    lines = costs.lines_of(spark, root)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(costs, "lines_of", lambda *_: lines.mapInArrow(count, lines.schema))
+    assert report(spark, root).collect()
+    assert read.value == lines.count()
