@@ -6,7 +6,8 @@ cover the same bytes ends where a start reaches that maximum. Within a group, ev
 pair of an A and a B token that overlap.
 
 How often two ids meet in the whole corpus is counted from blocks of two megabytes: each block
-gives its distinct pairs once, with their number, and gets their totals back in the same order.
+gives its distinct pairs once, with their number, and gets their totals back in the same order, row
+by row, so no task holds the totals of more than one block.
 """
 
 from __future__ import annotations
@@ -177,18 +178,21 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
         tokenizer_pair.cache_clear()  # a waiting worker holds no tokenizers while Spark joins the blocks
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []  # the pairs of a block come before its texts
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i].values for c in batch.schema.names if batch.column(c)[i].is_valid}
-                n_links = row["n_links"].to_numpy()
-                bounds = np.concatenate([[0], np.cumsum(n_links)])
+            texts, low = batch.column("texts"), 0
+            for at in np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                held.append(batch.slice(low, at - low).select(["best", "count"]))
+                totals, held, low = pa.Table.from_batches(held), [], at + 1
+                row = {f.name: texts.field(f.name)[at].values for f in texts.type}
+                bounds = np.concatenate([[0], np.cumsum(row["n_links"].to_numpy())])
                 codes = row["codes"].to_numpy()
-                sums = {}
                 for name in ("best", "count"):
-                    known = row["totals"].field(name).to_numpy(zero_copy_only=False).astype(np.int64) if len(codes) else codes
-                    sums[name] = np.diff(np.concatenate([[0], np.cumsum(known[codes])])[bounds])
-                out = [row["doc_ids"], row["n_a"], row["n_b"], row["n_groups"], row["n_links"]]
-                yield pa.record_batch([*out, pa.array(sums["best"]), pa.array(sums["count"]), row["digests"]], names)
+                    known = totals.column(name).to_numpy().astype(np.int64)
+                    row[name] = pa.array(np.diff(np.concatenate([[0], np.cumsum(known[codes])])[bounds]))
+                out = ("doc_ids", "n_a", "n_b", "n_groups", "n_links", "best", "count", "digests")
+                yield pa.record_batch([row[c] for c in out], names)
+            held.append(batch.slice(low).select(["best", "count"]))
 
     lists = ", ".join(f"{c} array<long>" for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links"))
     schema = f"block long, {lists}, digests array<string>, codes array<int>, pairs array<long>, times array<long>"
@@ -199,10 +203,10 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     counts = met.groupBy(F.col("pairs").alias("pair")).agg(F.sum("times").alias("count"))
     most = F.max("count").over(Window.partitionBy(F.expr("pair & 4294967295")))
     counts = counts.select("pair", "count", (F.col("count") == most).alias("best"))
-    totals = met.join(counts, F.col("pairs") == F.col("pair")).groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("pair", "count", "best"))).alias("totals")
-    )
+    totals = met.join(counts, F.col("pairs") == F.col("pair")).select("block", "pair", "count", "best")
+    texts = blocks.select("block", F.struct("doc_ids", "n_a", "n_b", "n_groups", "n_links", "digests", "codes").alias("texts"))
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     tasks = max(1, -(-blocks.count() // BLOCKS_PER_TASK))  # whole blocks are large rows
-    rows = blocks.drop("pairs", "times").repartition(tasks, "block").join(totals, "block", "left").drop("block")
+    rows = totals.unionByName(texts, allowMissingColumns=True).repartition(tasks, "block")
+    rows = rows.sortWithinPartitions("block", F.col("pair").asc_nulls_last())
     return rows.mapInArrow(add_up, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")
