@@ -2,10 +2,11 @@
 
 Documents lie in ascending doc_id order, each closed by an end id. A block holds the ids of many
 documents as a short sequence of symbols. A symbol is an id or a rule for two symbols. Re-Pair
-finds the rules: again and again, the most frequent neighbours become a new rule. Each pass here
-replaces many frequent pairs at once, chosen so that no symbol ends one chosen pair and begins
-another; their occurrences then never overlap. Each rule's length in ids is stored too. Adding the
-lengths up finds any document's part of the sequence, so a single document decodes alone.
+finds the rules: again and again, the most frequent neighbours become a new rule, until none is
+frequent. Each pass here replaces all pairs at least a quarter as frequent as the first, chosen so
+that no symbol ends one chosen pair and begins another; their occurrences then never overlap. Each
+rule's length in ids is stored too. Adding the lengths up finds any document's part of the sequence,
+so a single document decodes alone.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,12 +26,9 @@ from statlake.llm.bpe import encoder
 from statlake.llm.words import pieces
 
 BLOCK_IDS = 1 << 19
-PASSES = 8
-FREQUENT = 1023
-PAIRS_A_PASS = 512
-LEAST_COUNT = 32
+LEAST_COUNT = 4  # rules for rarer pairs take more room than they save
 
-BLOCKS = "shard int, block int, n_ids long, first_rule long, rules binary, lengths binary, symbols binary, docs binary, sizes binary"
+BLOCKS = "shard int, block int, n_ids long, first_doc long, last_doc long, first_rule long, rules binary, lengths binary, symbols binary, docs binary, sizes binary"
 
 
 class Grammar(NamedTuple):
@@ -41,56 +40,60 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
-def compress(ids: np.ndarray) -> Grammar:
-    """Replace frequent pairs by rules, pass by pass, until none is frequent."""
-    symbols = ids.astype(np.intp)
+def compress(ids: np.ndarray, least_count: int = LEAST_COUNT) -> Grammar:
+    """Replace frequent pairs by rules, pass by pass, until no pair occurs least_count times."""
+    symbols = ids.astype(np.int64)
     first_rule = int(symbols.max(initial=0)) + 1
-    rules = np.zeros((0, 2), np.uint32)
-    for _ in range(PASSES):
-        new, symbols = _replace_frequent(symbols, first_rule + len(rules))
+    lengths = np.ones(first_rule, np.uint32)
+    rules = [np.zeros((0, 2), np.int64)]
+    while True:
+        new, symbols = _replace_frequent(symbols, len(lengths), least_count)
         if not len(new):
             break
-        rules = np.concatenate([rules, new])
-    lengths = np.ones(len(rules), np.uint32)
-    for i, pair in enumerate(rules.tolist()):
-        lengths[i] = sum(1 if s < first_rule else int(lengths[s - first_rule]) for s in pair)
-    return Grammar(first_rule, rules, lengths, symbols.astype(np.uint32))
-
-
-def _replace_frequent(symbols: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the pairs to replace, and the sequence with symbol number + i in place of pair i.
-
-    A pair is no more frequent than its rarer symbol, so the most frequent symbols are enough.
-    """
-    count = np.bincount(symbols)
-    top = np.flatnonzero(count >= LEAST_COUNT)
-    top = top[np.argsort(-count[top], kind="stable")][:FREQUENT]
-    rare, width = len(top), len(top) + 1
-    rank = np.full(len(count), rare, np.intp)
-    rank[top] = np.arange(rare)
-    of = rank[symbols]
-    neighbours = of[:-1] * width + of[1:]
-    pairs = np.bincount(neighbours, minlength=width * width)
-    best = np.flatnonzero(pairs >= LEAST_COUNT)
-    best = best[(best // width < rare) & (best % width < rare)]
-    best = best[np.argsort(-pairs[best], kind="stable")][: 8 * PAIRS_A_PASS]
+        rules.append(new)
+        lengths = np.concatenate([lengths, lengths[new].sum(axis=1, dtype=np.uint32)])
+    return Grammar(first_rule, np.concatenate(rules).astype(np.uint32), lengths[first_rule:], symbols.astype(np.uint32))
+
+
+def _replace_frequent(symbols: np.ndarray, number: int, least_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the pairs to replace, and the sequence with symbol number + i in place of pair i."""
+    apart = _apart(symbols)
+    pairs = (symbols[:-1] << 32) | symbols[1:]
+    known, count = np.unique(pairs[apart], return_counts=True)
+    often = np.flatnonzero(count >= max(least_count, count.max(initial=0) / 4))
+    often = known[often[np.argsort(-count[often], kind="stable")]]
     begins, ends, chosen = set(), set(), []
-    for pair in best.tolist():
-        a, b = divmod(pair, width)
-        if a != b and a not in ends and b not in begins and len(chosen) < PAIRS_A_PASS:
+    for pair, a, b in zip(often.tolist(), (often >> 32).tolist(), (often & 0xFFFFFFFF).tolist(), strict=True):
+        if a not in ends and b not in begins:
             begins.add(a)
             ends.add(b)
             chosen.append(pair)
-    rule = np.zeros(width * width, np.int32)
-    rule[chosen] = np.arange(number, number + len(chosen))
-    found = rule[neighbours]
-    at = np.flatnonzero(found)
-    out = symbols.copy()
-    out[at] = found[at]
+    if not chosen:
+        return np.zeros((0, 2), np.int64), symbols
+    rules = np.sort(np.array(chosen, np.int64))
+    new = np.stack([rules >> 32, rules & 0xFFFFFFFF], axis=1)
+    is_begin, is_end = np.zeros((2, number), bool)
+    is_begin[new[:, 0]] = True
+    is_end[new[:, 1]] = True
+    at = np.flatnonzero(is_begin[symbols[:-1]] & is_end[symbols[1:]] & apart)
+    rule = np.searchsorted(rules, pairs[at])
+    found = rules[np.minimum(rule, len(rules) - 1)] == pairs[at]
+    at, rule = at[found], rule[found]
+    symbols[at] = number + rule
     kept = np.ones(len(symbols), bool)
     kept[at + 1] = False
-    chosen = np.array(chosen, np.intp)
-    return np.stack([top[chosen // width], top[chosen % width]], axis=1).astype(np.uint32), out[kept]
+    return new, symbols[kept]
+
+
+def _apart(symbols: np.ndarray) -> np.ndarray:
+    """Whether a pair begins at each place; in a run of equal symbols, every other place from the left."""
+    apart = np.ones(max(0, len(symbols) - 1), bool)
+    equal = np.flatnonzero(symbols[1:] == symbols[:-1])
+    opens = np.ones(len(equal), bool)
+    opens[1:] = equal[1:] != equal[:-1] + 1
+    run = np.maximum.accumulate(np.where(opens, equal, 0))
+    apart[equal[(equal - run) % 2 == 1]] = False
+    return apart
 
 
 def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndarray:
@@ -105,21 +108,16 @@ def expand(grammar: Grammar, start: int = 0, stop: int | None = None) -> np.ndar
         return np.zeros(0, np.uint32)
     low = int(np.searchsorted(before, start, "right")) - 1
     high = int(np.searchsorted(before, stop, "left"))
-    symbols, size = g.symbols[low:high], size[low:high]
-    known, place = np.unique(symbols, return_inverse=True)
-    spelled = _spell(g, known)
-    at = np.concatenate([[0], np.cumsum([len(x) for x in spelled])])[place]
-    ends = np.cumsum(size)
-    ids = np.concatenate(spelled)[np.repeat(at - (ends - size), size) + np.arange(ends[-1])]
+    ids = _spell(g, g.symbols[low:high])
     return ids[start - before[low] : stop - before[low]]
 
 
-def _spell(g: Grammar, symbols: np.ndarray) -> list[np.ndarray]:
-    spelled: list[np.ndarray] = []  # rules only refer to earlier ones
-    last = int(symbols[-1]) - g.first_rule + 1
-    for pair in g.rules[: max(0, last)].tolist():
-        spelled.append(np.concatenate([np.array([s], np.uint32) if s < g.first_rule else spelled[s - g.first_rule] for s in pair]))
-    return [np.array([s], np.uint32) if s < g.first_rule else spelled[s - g.first_rule] for s in symbols.tolist()]
+def _spell(g: Grammar, symbols: np.ndarray) -> np.ndarray:
+    plain = np.arange(g.first_rule, dtype="<u4").tobytes()
+    spelled = [plain[i : i + 4] for i in range(0, len(plain), 4)]
+    for a, b in g.rules[: max(0, int(symbols.max()) + 1 - g.first_rule)].tolist():  # rules only refer to earlier ones
+        spelled.append(spelled[a] + spelled[b])
+    return np.frombuffer(b"".join([spelled[s] for s in symbols.tolist()]), "<u4")
 
 
 def write_archive(docs: DataFrame, tokenizer_file: str, path: str, end_id: int = 1) -> None:
@@ -160,7 +158,9 @@ def _pack(shard: int, block: int, held: list) -> pa.RecordBatch:
         "sizes": np.concatenate([s for _, s, _ in held]).astype("<i8"),
     }
     row = {"shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32())}
-    row |= {"n_ids": pa.array([len(ids)], pa.int64()), "first_rule": pa.array([g.first_rule], pa.int64())}
+    ends = pc.min_max(doc_ids).as_py()
+    numbers = {"n_ids": len(ids), "first_doc": ends["min"], "last_doc": ends["max"], "first_rule": g.first_rule}
+    row |= {k: pa.array([v], pa.int64()) for k, v in numbers.items()}
     return pa.record_batch(row | {k: pa.array([v.tobytes()], pa.binary()) for k, v in lists.items()})
 
 
@@ -175,19 +175,24 @@ def _unpack(row: dict) -> tuple[Grammar, list, np.ndarray]:
 
 
 def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
-    """Decode single documents: doc_id, ids. Only their parts of their blocks are expanded."""
+    """Decode single documents: doc_id, ids. Only blocks that may hold them are unpacked."""
     wanted = set(doc_ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                if not any(row["first_doc"] <= d <= row["last_doc"] for d in wanted):
+                    continue
                 g, docs, sizes = _unpack(row)
                 ends = np.cumsum(sizes)
                 for i in [i for i, d in enumerate(docs) if d in wanted]:
                     ids = expand(g, int(ends[i] - sizes[i]), int(ends[i])).astype(np.int32)
                     yield pa.record_batch({"doc_id": pa.array([docs[i]], pa.int64()), "ids": pa.array([ids], pa.list_(pa.int32()))})
 
-    return _blocks(spark, path).mapInArrow(run, "doc_id long, ids array<int>")
+    near = F.lit(bool(wanted))
+    if wanted:
+        near = (F.col("last_doc") >= min(wanted)) & (F.col("first_doc") <= max(wanted))
+    return _blocks(spark, path).where(near).mapInArrow(run, "doc_id long, ids array<int>")
 
 
 def read_digests(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -33,6 +34,34 @@ def test_grammar_round_trip(kind):
             assert (expand(g, min(a, b), max(a, b)) == ids[min(a, b) : max(a, b)]).all()
 
 
+def pair_counts(symbols):
+    """How often each pair can be replaced, read from the left."""
+    found, last = Counter(), {}
+    for i, pair in enumerate(zip(symbols, symbols[1:])):
+        if last.get(pair) != i - 1 or pair[0] != pair[1]:
+            found[pair] += 1
+            last[pair] = i
+    return found
+
+
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(4)
+    ids = np.minimum(rng.geometric(0.08, 30000), 60)
+    ids[5000:5400] = 7
+    for least in (2, 4, 30):
+        g = compress(ids, least)
+        assert (expand(g) == ids).all()
+        assert max(pair_counts(g.symbols.tolist()).values()) < least
+        assert [len(expand(g._replace(symbols=np.array([g.first_rule + i])))) for i in range(len(g.rules))] == g.lengths.tolist()
+
+
+@pytest.mark.parametrize("n", [2, 7, 8, 500_000])
+def test_runs_of_one_id_shrink(n):
+    g = compress(np.full(n, 3, np.uint32))
+    assert len(g.symbols) < 8 + n.bit_length()  # each halving of the run may leave one symbol over
+    assert (expand(g) == np.full(n, 3)).all()
+
+
 def test_archive_round_trip(spark, monkeypatch):
     monkeypatch.setattr(token_archive, "BLOCK_IDS", 500)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
