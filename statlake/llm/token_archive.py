@@ -3,7 +3,7 @@
 Documents lie in ascending doc_id order, each closed by an end id. A block holds the ids of many
 documents as a short sequence of symbols. A symbol is an id or a rule for two symbols. Re-Pair
 finds the rules: again and again, the most frequent neighbours become a new rule, until none is
-frequent. Each pass here replaces all pairs at least a quarter as frequent as the first, chosen so
+frequent. Each pass here replaces all pairs at least a tenth as frequent as the first, chosen so
 that no symbol ends one chosen pair and begins another; their occurrences then never overlap. Each
 rule's length in ids is stored too. Adding the lengths up finds any document's part of the sequence,
 so a single document decodes alone.
@@ -60,7 +60,7 @@ def _replace_frequent(symbols: np.ndarray, number: int, least_count: int) -> tup
     apart = _apart(symbols)
     pairs = (symbols[:-1] << 32) | symbols[1:]
     known, count = np.unique(pairs[apart], return_counts=True)
-    often = np.flatnonzero(count >= max(least_count, count.max(initial=0) / 4))
+    often = np.flatnonzero(count >= max(least_count, count.max(initial=0) / 10))
     often = known[often[np.argsort(-count[often], kind="stable")]]
     begins, ends, chosen = set(), set(), []
     for pair, a, b in zip(often.tolist(), (often >> 32).tolist(), (often & 0xFFFFFFFF).tolist(), strict=True):
