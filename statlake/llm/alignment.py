@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from statlake.llm.bpe import Encoder, token_bytes
-from statlake.llm.storage import stored
+from statlake.llm.storage import return_memory, stored
 from statlake.llm.words import pieces
 
 BLOCK_BYTES = 2 << 20
@@ -151,6 +151,11 @@ def _aligned(pair: Pair, column: pa.Array) -> dict:
     }
 
 
+def _code_type(n_pairs: int) -> type:
+    """The width of a link's place among the distinct pairs of its block."""
+    return np.uint16 if n_pairs <= 1 << 16 else np.uint32
+
+
 def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     """Align two tokenizers on every whole text (doc_id, text), and count the id pairs that overlap.
 
@@ -170,12 +175,14 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
                 columns |= {k: np.concatenate([p[k] for p in parts]) for k in ("n_a", "n_b", "n_groups", "n_links")}
                 pairs, code, times = np.unique(np.concatenate([p["links"] for p in parts]), return_inverse=True, return_counts=True)
                 columns |= {"digests": pa.array([d for p in parts for d in p["digests"]], pa.string())}
-                columns |= {"codes": code.astype(np.int32), "pairs": pairs, "times": times}
+                columns |= {"pairs": pairs, "times": times}
                 row = {k: pa.array([v], pa.list_(pa.array(v).type)) for k, v in columns.items()}
-                yield pa.record_batch({"block": pa.array([number], pa.int64())} | row)
+                row["codes"] = pa.array([code.astype(_code_type(len(pairs))).tobytes()], pa.binary())
+                yield pa.record_batch({"block": pa.array([number], pa.int64())} | {k: row[k] for k in stored_columns})
                 number += 1
         del pair
         tokenizer_pair.cache_clear()  # a waiting worker holds no tokenizers while Spark joins the blocks
+        return_memory()
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # the pairs of a block come before its texts
@@ -184,9 +191,9 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
             for at in np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 held.append(batch.slice(low, at - low).select(["best", "count"]))
                 totals, held, low = pa.Table.from_batches(held), [], at + 1
-                row = {f.name: texts.field(f.name)[at].values for f in texts.type}
+                row = {f.name: texts.field(f.name)[at].values for f in texts.type if f.name != "codes"}
                 bounds = np.concatenate([[0], np.cumsum(row["n_links"].to_numpy())])
-                codes = row["codes"].to_numpy()
+                codes = np.frombuffer(texts.field("codes")[at].as_py(), _code_type(len(totals)))
                 for name in ("best", "count"):
                     known = totals.column(name).to_numpy().astype(np.int64)
                     row[name] = pa.array(np.diff(np.concatenate([[0], np.cumsum(known[codes])])[bounds]))
@@ -195,7 +202,8 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
             held.append(batch.slice(low).select(["best", "count"]))
 
     lists = ", ".join(f"{c} array<long>" for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links"))
-    schema = f"block long, {lists}, digests array<string>, codes array<int>, pairs array<long>, times array<long>"
+    stored_columns = ("doc_ids", "n_a", "n_b", "n_groups", "n_links", "digests", "codes", "pairs", "times")
+    schema = f"block long, {lists}, digests array<string>, codes binary, pairs array<long>, times array<long>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     blocks = stored(texts.mapInArrow(read, schema), "aligned")
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from statlake.session import scratch_path
@@ -13,3 +17,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def return_memory() -> None:
+    """Give a Python worker's free memory back to the system: Spark keeps workers while later stages run."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):  # glibc only
+        libc.malloc_trim(0)
