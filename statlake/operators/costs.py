@@ -329,6 +329,39 @@ def cost_center_chargeback(ledger: DataFrame) -> DataFrame:
     )
 
 
+def untagged_cost_allocation(ledger: DataFrame) -> DataFrame:
+    """Per (cost_center, month): its own spend, its share of the month's untagged spend, and their sum.
+
+    Cost centers with spend above zero share the untagged spend in proportion. Shares are cut to
+    whole cents toward zero; the cents left over go one each to those that lost most, ties to the
+    lower name. Each month's charges add up to its spend. A month in which nobody can take untagged
+    spend keeps it in a row without a cost center. The window holds a month's cost centers, not its lines.
+    """
+    center = F.when(is_present("CostCenter"), strip_blanks("CostCenter"))
+    rows = spend_by(ledger, [center.alias("cost_center"), month_start("date").alias("month")])
+    rows = rows.withColumn("cents", (F.col("spend") * 100).cast("decimal(18,0)"))
+    month = Window.partitionBy("month")
+    untagged, takes = F.col("cost_center").isNull(), F.expr("cost_center IS NOT NULL AND cents > 0")
+    rows = rows.select(
+        "*",
+        takes.alias("takes"),
+        F.sum(F.when(untagged, F.col("cents")).otherwise(0)).over(month).cast("decimal(18,0)").alias("pool"),
+        F.sum(F.when(takes, F.col("cents"))).over(month).cast("decimal(18,0)").alias("taken"),
+    ).where(~untagged | F.col("taken").isNull())
+    rows = rows.select(
+        "*",
+        F.expr("CASE WHEN takes THEN (pool * cents) DIV taken ELSE 0 END").alias("share"),
+        F.expr("CASE WHEN takes THEN abs((pool * cents) % taken) END").alias("lost"),
+    )
+    place = F.row_number().over(month.orderBy(F.col("lost").desc_nulls_last(), "cost_center"))
+    left = F.col("pool") - F.sum("share").over(month)
+    extra = F.when(F.col("takes") & (place <= F.abs(left)), F.signum(left).cast("int")).otherwise(0)
+    money = ((F.col("share") + extra).cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast("decimal(28,2)")
+    return rows.select("cost_center", "month", F.col("spend").alias("direct"), money.alias("allocated")).withColumn(
+        "charged", (F.col("direct") + F.col("allocated")).cast("decimal(28,2)")
+    )
+
+
 def owner_spend_attribution(ledger: DataFrame) -> DataFrame:
     """Per (owner, month): spend, lines and share of the month's spend; untagged is UNTAGGED.
 

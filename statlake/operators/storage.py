@@ -96,3 +96,42 @@ def cold_storage_savings(
     all_bytes = standard.agg(F.sum("size_bytes")).scalar()
     saved = F.try_divide(monthly * F.lit(rate) * F.col("cold_bytes"), all_bytes)
     return buckets.select("*", saved.alias("monthly_savings"), (saved * 12).alias("annual_savings"))
+
+
+def landed_files(inventory: DataFrame, bucket: str = RAW_LANDING_BUCKET) -> DataFrame:
+    """The bucket's files, each path once; paths that end in a slash only mark folders."""
+    return objects(inventory.where((F.col("bucket") == bucket) & ~F.col("path").endswith("/")))
+
+
+def retention_rule_impact(inventory: DataFrame, reads: DataFrame, cool: int = COOL_DAYS, expire: int = EXPIRE_DAYS) -> DataFrame:
+    """Per reader: its reads of raw landed files, and those at an age of slower storage or deletion.
+
+    Reads before a file's creation were of an older object at its path and don't count. Repeated
+    rows are one read. Reads are added up per path, reader and day before they meet the files, so a
+    path that is read very often costs few rows. NULL is a reader of its own.
+    """
+    days = reads.select("path", "read_at", "reader").distinct().groupBy("path", "reader", utc_date("read_at").alias("day")).count()
+    age = F.datediff("day", "created")
+    found = days.join(landed_files(inventory).select("path", "created"), "path").where(age >= 0)
+    lost = F.when(age >= expire, F.col("count")).otherwise(0)
+    files = found.groupBy("reader", "path").agg(
+        F.sum("count").alias("reads"),
+        F.sum(F.when((age >= cool) & (age < expire), F.col("count")).otherwise(0)).alias("cool_reads"),
+        F.sum(lost).alias("lost_reads"),
+    )
+    return files.groupBy("reader").agg(
+        *[F.sum(c).alias(c) for c in ("reads", "cool_reads", "lost_reads")], F.count_if(F.col("lost_reads") > 0).alias("lost_files")
+    )
+
+
+def unread_landing_files(
+    inventory: DataFrame, reads: DataFrame, as_of: dt.date, reader: str = "etl-ingest", expire: int = EXPIRE_DAYS
+) -> DataFrame:
+    """Raw landed files that `reader` has not read since their creation, with the days until they are deleted."""
+    day = utc_date("read_at")
+    latest = reads.where((F.col("reader") == reader) & (day <= F.lit(as_of))).groupBy("path").agg(F.max(day).alias("read"))
+    files = landed_files(inventory).where(F.col("created") <= F.lit(as_of)).join(latest, "path", "left")
+    delete_on = F.date_add("created", expire)
+    return files.where(F.col("read").isNull() | (F.col("read") < F.col("created"))).select(
+        "path", "size_bytes", "created", delete_on.alias("delete_on"), F.datediff(delete_on, F.lit(as_of)).alias("days_left")
+    )

@@ -101,6 +101,11 @@ def cost_center_chargeback(spark: SparkSession, root: str) -> DataFrame:
     return costs.cost_center_chargeback(current(spark, root))
 
 
+def untagged_cost_allocation(spark: SparkSession, root: str) -> DataFrame:
+    """Charge every cent to a cost center: untagged spend is spread over those of its month."""
+    return costs.untagged_cost_allocation(current(spark, root))
+
+
 def owner_spend_attribution(spark: SparkSession, root: str) -> DataFrame:
     return costs.owner_spend_attribution(current(spark, root))
 
@@ -340,6 +345,23 @@ SELECT CASE WHEN {present_sql("CostCenter")} THEN {_STRIP.format(c="CostCenter")
        COUNT(*)::BIGINT AS lines
 FROM ledger GROUP BY 1, 2"""
 
+UNTAGGED_COST_ALLOCATION_SQL = f"""WITH {CURRENT_LEDGER_SQL},
+g AS (SELECT CASE WHEN {present_sql("CostCenter")} THEN {_STRIP.format(c="CostCenter")} END AS cost_center,
+             CAST(date_trunc('month', date) AS DATE) AS month, CAST(SUM(amount) * 100 AS HUGEINT) AS direct
+      FROM ledger GROUP BY 1, 2),
+m AS (SELECT month, COALESCE(SUM(direct) FILTER (WHERE cost_center IS NULL), 0) AS pool,
+             SUM(direct) FILTER (WHERE cost_center IS NOT NULL AND direct > 0) AS taken FROM g GROUP BY month),
+t AS (SELECT cost_center, month, pool * direct // taken AS share, pool,
+             ROW_NUMBER() OVER (PARTITION BY month ORDER BY abs(pool * direct % taken) DESC, cost_center) AS place
+      FROM g JOIN m USING (month) WHERE cost_center IS NOT NULL AND direct > 0),
+a AS (SELECT cost_center, month, share + CASE WHEN place <= abs(pool - SUM(share) OVER w) THEN sign(pool) ELSE 0 END AS share
+      FROM t WINDOW w AS (PARTITION BY month)),
+r AS (SELECT g.cost_center, month, direct, COALESCE(share, 0) AS share
+      FROM g JOIN m USING (month) LEFT JOIN a USING (cost_center, month) WHERE g.cost_center IS NOT NULL OR taken IS NULL)
+SELECT cost_center, month, {", ".join(f"CAST(CAST({v} AS DECIMAL(28, 0)) * 0.01 AS DECIMAL(28, 2)) AS {n}"
+                                      for v, n in (("direct", "direct"), ("share", "allocated"), ("direct + share", "charged")))}
+FROM r"""
+
 OWNER_SPEND_ATTRIBUTION_SQL = f"""WITH {CURRENT_LEDGER_SQL},
 g AS (
   SELECT CASE WHEN {present_sql("Owner")} THEN {_STRIP.format(c="Owner")} ELSE 'UNTAGGED' END AS owner,

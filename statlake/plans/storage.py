@@ -31,6 +31,16 @@ def cold_storage_savings(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
     return storage.cold_storage_savings(inventory, reads, current_ledger(lines), as_of)
 
 
+def retention_rule_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Who still reads raw landed files at an age when the retention rule would slow or delete them."""
+    return storage.retention_rule_impact(read_table(spark, root, "stored_objects"), read_table(spark, root, "object_reads"))
+
+
+def unread_landing_files(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Raw landed files that ingestion never read, before the retention rule deletes them."""
+    return storage.unread_landing_files(read_table(spark, root, "stored_objects"), read_table(spark, root, "object_reads"), as_of)
+
+
 # Expected-result SQL (DuckDB dialect) stating what the inventory queries return, for tests.
 
 RETENTION_TIER_SQL = """
@@ -69,3 +79,21 @@ SELECT bucket, COUNT(*)::BIGINT AS objects, SUM(size_bytes)::BIGINT AS bytes,
 FROM a GROUP BY bucket)
 SELECT *, 12 * monthly_savings AS annual_savings FROM b
 """
+
+_LANDED_FILES = "SELECT DISTINCT ON (path) * FROM stored_objects WHERE bucket = 'raw-landing-7f3a' AND NOT ends_with(path, '/')"
+
+RETENTION_RULE_IMPACT_SQL = f"""
+WITH o AS ({_LANDED_FILES}), r AS (SELECT DISTINCT path, read_at, reader FROM object_reads),
+a AS (SELECT reader, path, CAST(read_at AT TIME ZONE 'UTC' AS DATE) - created AS age FROM r JOIN o USING (path))
+SELECT reader, COUNT(*) AS reads, COUNT(*) FILTER (WHERE age BETWEEN 30 AND 89) AS cool_reads,
+       COUNT(*) FILTER (WHERE age >= 90) AS lost_reads, COUNT(DISTINCT path) FILTER (WHERE age >= 90) AS lost_files
+FROM a WHERE age >= 0 GROUP BY reader
+"""
+
+UNREAD_LANDING_FILES_SQL = f"""
+WITH o AS ({_LANDED_FILES})
+SELECT path, size_bytes, created, created + 90 AS delete_on, created + 90 - DATE '2025-12-31' AS days_left
+FROM o WHERE created <= DATE '2025-12-31' AND NOT EXISTS (
+  SELECT 1 FROM object_reads r WHERE r.path = o.path AND r.reader = 'etl-ingest'
+  AND CAST(r.read_at AT TIME ZONE 'UTC' AS DATE) BETWEEN o.created AND DATE '2025-12-31')
+"""

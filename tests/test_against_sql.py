@@ -57,6 +57,9 @@ CASES = [
     (storage.retention_summary, storage.RETENTION_SUMMARY_SQL),
     (storage.storage_footprint, storage.STORAGE_FOOTPRINT_SQL),
     (storage.cold_storage_savings, storage.COLD_STORAGE_SAVINGS_SQL),
+    (storage.retention_rule_impact, storage.RETENTION_RULE_IMPACT_SQL),
+    (storage.unread_landing_files, storage.UNREAD_LANDING_FILES_SQL),
+    (costs.untagged_cost_allocation, costs.UNTAGGED_COST_ALLOCATION_SQL),
 ]
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
