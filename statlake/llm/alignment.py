@@ -6,8 +6,8 @@ cover the same bytes ends where a start reaches that maximum. Within a group, ev
 pair of an A and a B token that overlap.
 
 How often two ids meet in the whole corpus is counted from blocks of two megabytes: each block
-gives its distinct pairs once, with their number, and gets their totals back in the same order, row
-by row, so no task holds the totals of more than one block.
+gives its distinct pairs once, with their number, and gets their totals back. Blocks are joined with
+their totals one at a time, so no task holds more than one.
 """
 
 from __future__ import annotations
@@ -184,22 +184,17 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
         tokenizer_pair.cache_clear()  # a waiting worker holds no tokenizers while Spark joins the blocks
         return_memory()
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []  # the pairs of a block come before its texts
-        for batch in batches:
-            texts, low = batch.column("texts"), 0
-            for at in np.flatnonzero(texts.is_valid().to_numpy(zero_copy_only=False)).tolist():
-                held.append(batch.slice(low, at - low).select(["best", "count"]))
-                totals, held, low = pa.Table.from_batches(held), [], at + 1
-                row = {f.name: texts.field(f.name)[at].values for f in texts.type if f.name != "codes"}
-                bounds = np.concatenate([[0], np.cumsum(row["n_links"].to_numpy())])
-                codes = np.frombuffer(texts.field("codes")[at].as_py(), _code_type(len(totals)))
-                for name in ("best", "count"):
-                    known = totals.column(name).to_numpy().astype(np.int64)
-                    row[name] = pa.array(np.diff(np.concatenate([[0], np.cumsum(known[codes])])[bounds]))
-                out = ("doc_ids", "n_a", "n_b", "n_groups", "n_links", "best", "count", "digests")
-                yield pa.record_batch([row[c] for c in out], names)
-            held.append(batch.slice(low).select(["best", "count"]))
+    def add_up(totals: pa.Table, texts: pa.Table) -> pa.Table:
+        row = {c: texts.column(c)[0] for c in texts.column_names}
+        bounds = np.concatenate([[0], np.cumsum(row["n_links"].values.to_numpy())])
+        codes = np.frombuffer(row["codes"].as_py(), _code_type(len(totals)))
+        order = np.argsort(totals.column("pair").to_numpy())
+        sums = []
+        for name in ("best", "count"):
+            known = totals.column(name).to_numpy().astype(np.int64)[order]
+            sums.append(pa.array(np.diff(np.concatenate([[0], np.cumsum(known[codes])])[bounds])))
+        before = [row[c].values for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links")]
+        return pa.table([*before, *sums, row["digests"].values], names)
 
     lists = ", ".join(f"{c} array<long>" for c in ("doc_ids", "n_a", "n_b", "n_groups", "n_links"))
     stored_columns = ("doc_ids", "n_a", "n_b", "n_groups", "n_links", "digests", "codes", "pairs", "times")
@@ -212,9 +207,8 @@ def align_tokenizers(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
     most = F.max("count").over(Window.partitionBy(F.expr("pair & 4294967295")))
     counts = counts.select("pair", "count", (F.col("count") == most).alias("best"))
     totals = met.join(counts, F.col("pairs") == F.col("pair")).select("block", "pair", "count", "best")
-    texts = blocks.select("block", F.struct("doc_ids", "n_a", "n_b", "n_groups", "n_links", "digests", "codes").alias("texts"))
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     tasks = max(1, -(-blocks.count() // BLOCKS_PER_TASK))  # whole blocks are large rows
-    rows = totals.unionByName(texts, allowMissingColumns=True).repartition(tasks, "block")
-    rows = rows.sortWithinPartitions("block", F.col("pair").asc_nulls_last())
-    return rows.mapInArrow(add_up, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")
+    texts = blocks.drop("pairs", "times").withColumnRenamed("block", "number").repartition(tasks, "number").groupBy("number")
+    rows = totals.repartition(tasks, "block").groupBy("block").cogroup(texts)
+    return rows.applyInArrow(add_up, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")
