@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from statlake.functions.columns import out_of_range
-from statlake.operators import quality
+from statlake.operators import baseball, quality
 from statlake.operators.efficiency import efficiency as build_efficiency
 from statlake.operators.efficiency import preview
 from statlake.operators.expectations import FAILURES_SCHEMA, Expectation, expectation_report, failing_rows
@@ -23,7 +23,7 @@ from statlake.plans.efficiency import PUBLISHED_TABLE, TEAM_EFFICIENCY_SCHEMA, w
 from statlake.session import child_names, join_path, scratch_path
 from statlake.sources import landing
 from statlake.sources.sinks import publish, read_back, replace_partitions, write_table
-from statlake.sources.tables import read_table
+from statlake.sources.tables import read_named, read_table
 from statlake.specs import (
     BASEBALL_TABLES,
     BATTING,
@@ -49,6 +49,9 @@ INGEST_SCHEMA = StructType(
 )
 
 
+PROFILES_TABLE = "analytics.player_profiles"
+
+
 def declared(df: DataFrame, spec: TableSpec) -> DataFrame:
     """The spec's columns in declared order and types."""
     return df.select(*[F.col(n).cast(t).alias(n) for n, t in spec.columns])
@@ -212,6 +215,14 @@ def expectation_suite(spark: SparkSession, root: str, failures_path: str | None
     return expectation_report(tables, BASEBALL_CHECKS, spark.read.schema(FAILURES_SCHEMA).parquet(path))
 
 
+def player_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one row per player from all five gated tables, for users of the analytics layer alone."""
+    gated = {s.name: quality.drop_null_keys(declared(df, s), s.required) for s, df in landed_tables(spark, root)}
+    order = (PEOPLE, COLLEGE_PLAYING, SCHOOLS, BATTING, SALARIES)
+    publish(spark, baseball.player_profiles(*[gated[s.name] for s in order]), PROFILES_TABLE)
+    return read_named(spark, PROFILES_TABLE)
+
+
 def dq_report_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Gate counts and corrupt lines per landed baseball file, header-only files included."""
     rows = landing.lines_of_tables(landing_lines(spark, root), BASEBALL_TABLES)
@@ -426,3 +437,24 @@ FROM {table.lower()}"""
         ("People", "career_in_order", "length(debut) = 10 AND length(finalGame) = 10 AND TRY_CAST(finalGame AS DATE) < TRY_CAST(debut AS DATE)"),
     )
 )
+
+PLAYER_PROFILES_SQL = f"""
+WITH b AS (SELECT * FROM batting WHERE {_GATES["Batting"]}),
+s AS (SELECT playerID, yearID, CAST(salary AS DECIMAL(38, 6)) AS pay FROM salaries WHERE {_GATES["Salaries"]} AND salary IS NOT NULL),
+n AS (SELECT DISTINCT ON (playerID) playerID, nameFirst, nameLast FROM people WHERE playerID IS NOT NULL
+      ORDER BY playerID, nameFirst DESC NULLS LAST, nameLast DESC NULLS LAST),
+c AS (SELECT playerID, list_sort(list(DISTINCT name_full)) AS school_names
+      FROM collegeplaying JOIN schools USING (schoolID) WHERE playerID IS NOT NULL AND name_full IS NOT NULL GROUP BY 1),
+t AS (SELECT playerID, MIN(yearID) AS first_year, MAX(yearID) AS last_year, SUM(COALESCE(AB, 0))::HUGEINT AS AB,
+             SUM(COALESCE(H, 0))::HUGEINT AS H, SUM(COALESCE(HR, 0))::HUGEINT AS HR,
+             SUM(COALESCE(H, 0) + COALESCE(doubles, 0) + 2 * COALESCE(triples, 0) + 3 * COALESCE(HR, 0))::HUGEINT AS bases
+      FROM b GROUP BY 1),
+p AS (SELECT playerID, SUM(pay) AS pay, CAST(SUM(pay) * 1000000 AS HUGEINT) AS pu FROM s GROUP BY 1),
+h AS (SELECT playerID, SUM(COALESCE(HR, 0))::HUGEINT AS hit FROM b SEMI JOIN s USING (playerID, yearID) GROUP BY 1)
+SELECT playerID, nameFirst, nameLast, COALESCE(school_names, []) AS school_names, first_year, last_year,
+       COALESCE(AB, 0)::BIGINT AS AB, COALESCE(H, 0)::BIGINT AS H, COALESCE(HR, 0)::BIGINT AS HR,
+       CAST((20000 * H + AB) // NULLIF(2 * AB, 0) AS DOUBLE) / 10000 AS BA,
+       CAST((20000 * bases + AB) // NULLIF(2 * AB, 0) AS DOUBLE) / 10000 AS SLG, CAST(pay AS DOUBLE) AS total_pay,
+       CAST((20000 * COALESCE(hit, 0) * 1000000000000 + pu) // NULLIF(2 * pu, 0) AS DOUBLE) / 10000 AS HR_per_Million
+FROM n LEFT JOIN c USING (playerID) LEFT JOIN t USING (playerID) LEFT JOIN p USING (playerID) LEFT JOIN h USING (playerID)
+"""

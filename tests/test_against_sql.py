@@ -29,6 +29,7 @@ CASES = [
     (ingest.orphan_keys_report, ingest.ORPHAN_KEYS_REPORT_SQL),
     (ingest.out_of_range_years, ingest.OUT_OF_RANGE_YEARS_SQL),
     (ingest.expectation_suite, ingest.EXPECTATION_SUITE_SQL),
+    (ingest.player_profiles, ingest.PLAYER_PROFILES_SQL),
     (ingest.curated_batting_by_year, ingest.CURATED_BATTING_BY_YEAR_SQL),
     (costs.cost_by_driver, costs.COST_BY_DRIVER_SQL),
     (costs.cost_drivers_ranked, costs.COST_DRIVERS_RANKED_SQL),
