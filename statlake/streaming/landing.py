@@ -18,24 +18,33 @@ from statlake.sources import landing
 from statlake.specs import BATTING, TableSpec
 
 
-def _relative(path_col, source: str):
-    """The file path relative to the landing folder, as landed file names are recorded."""
+def _landed_name(path_col, source: str):
+    """The landed name in a folder ``file_name=<name>``, else the path relative to the landing folder."""
     folder = source.rstrip("/").replace("file:", "")
-    return F.regexp_replace(path_col, r"^.*?\Q" + folder + r"\E/", "")
+    relative = F.regexp_replace(path_col, r"^.*?\Q" + folder + r"\E/", "")
+    named = F.regexp_extract(relative, "^file_name=([^/]*)/[^/]*$", 1)
+    # Spark escapes the value in the folder's name, and that name again in the path.
+    for _ in range(2):
+        named = F.url_decode(F.replace(named, F.lit("+"), F.lit("%2B")))
+    return F.when(relative.startswith("file_name="), named).otherwise(relative)
 
 
 def landed_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of ``(file_name, line_no, line)`` rows from whole CSV files arriving in ``source``."""
+    """A stream of ``(file_name, line_no, line)`` rows from whole CSV files arriving in ``source``.
+
+    Files lie there under their own names, or as text files in folders ``file_name=<name>``, as Spark
+    writes them.
+    """
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", "*.{csv,txt}")
         .option("recursiveFileLookup", "true")
         .load(source)
     )
     return files.select(
-        _relative(F.col("_metadata.file_path"), source).alias("file_name"),
+        _landed_name(F.col("_metadata.file_path"), source).alias("file_name"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("_i", "line"),
     ).select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 

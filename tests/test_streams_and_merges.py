@@ -94,6 +94,15 @@ def test_spend_stream_with_restart_equals_batch_and_alerts_once(spark, tmp_path)
     assert ("lab", dt.date(2025, 1, 1)) in alerts
 
 
+def test_landing_stream_reads_files_from_folders_named_after_them(spark, tmp_path):
+    name = "landing/b+c/50% off/Batting.csv"
+    lines = [(name, line) for line in (BATTING.header, "p1,2000,1,AAA,AL,1")]
+    source, table, ck = (str(tmp_path / p) for p in ("landing", "curated", "ck"))
+    spark.createDataFrame(lines, "file_name string, line string").coalesce(1).write.partitionBy("file_name").text(source)
+    landing_stream.start_landing_ingest(spark, source, table, ck).awaitTermination()
+    assert [(r.file_name, r.line_no, r.playerID) for r in landing_stream.read_curated(spark, table).collect()] == [(name, 2, "p1")]
+
+
 def test_landing_stream_reads_each_file_once_across_restarts(spark, tmp_path):
     source, table, ck = (str(tmp_path / p) for p in ("landing", "curated", "ck"))
     header = BATTING.header
