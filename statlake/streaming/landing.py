@@ -17,6 +17,8 @@ from statlake.operators.quality import drop_null_keys
 from statlake.sources import landing
 from statlake.specs import BATTING, TableSpec
 
+BATCH_BYTES = 64 << 20  # of landed text that a batch takes where no number of files is set
+
 
 def _landed_name(path_col, source: str):
     """The landed name in a folder ``file_name=<name>``, else the path relative to the landing folder."""
@@ -29,16 +31,17 @@ def _landed_name(path_col, source: str):
     return F.when(relative.startswith("file_name="), named).otherwise(relative)
 
 
-def landed_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def landed_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = 1) -> DataFrame:
     """A stream of ``(file_name, line_no, line)`` rows from whole CSV files arriving in ``source``.
 
     Files lie there under their own names, or as text files in folders ``file_name=<name>``, as Spark
-    writes them.
+    writes them. Without ``files_per_trigger`` a batch takes files up to BATCH_BYTES, however many.
     """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("pathGlobFilter", "*.{csv,txt}")
         .option("recursiveFileLookup", "true")
         .load(source)
@@ -61,13 +64,17 @@ def start_landing_ingest(
     table_path: str,
     checkpoint: str,
     spec: TableSpec = BATTING,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = 1,
     available_now: bool = True,
 ):
-    """Start ingesting ``spec``'s landed files from ``source`` into ``table_path``."""
+    """Start ingesting ``spec``'s landed files from ``source`` into ``table_path``.
+
+    Each batch writes a partition of the table in one task, so it adds one file to it at most.
+    """
     lines = landed_line_stream(spark, source, files_per_trigger)
     lines = lines.where(F.col("file_name").endswith(f"/{spec.name}.csv") | (F.col("file_name") == f"{spec.name}.csv"))
     rows = drop_null_keys(landing.parse_by_position(lines, spec), spec.required)
+    rows = rows.repartition(*spec.partition_by) if spec.partition_by else rows
     writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

@@ -103,6 +103,21 @@ def test_landing_stream_reads_files_from_folders_named_after_them(spark, tmp_pat
     assert [(r.file_name, r.line_no, r.playerID) for r in landing_stream.read_curated(spark, table).collect()] == [(name, 2, "p1")]
 
 
+def test_landing_stream_takes_many_small_files_in_one_batch(spark, tmp_path):
+    """The number of batches, and of files in the table, follows the landed bytes, not the landed files."""
+    source, table, ck = (str(tmp_path / p) for p in ("landing", "curated", "ck"))
+    for i in range(100):
+        os.makedirs(os.path.join(source, f"run-{i}"))
+        with open(os.path.join(source, f"run-{i}", "Batting.csv"), "w") as fh:
+            fh.write(f"{BATTING.header}\np{i},2000,1,AAA,AL,1\np{i},2001,1,AAA,AL,1\n")
+    q = landing_stream.start_landing_ingest(spark, source, table, ck, files_per_trigger=None)
+    q.awaitTermination()
+    assert sum(p.numInputRows > 0 for p in q.recentProgress) == 1
+    written = [f for _, _, files in os.walk(table) for f in files if f.endswith(".parquet")]
+    assert len(written) == 2
+    assert landing_stream.read_curated(spark, table).count() == 200
+
+
 def test_landing_stream_reads_each_file_once_across_restarts(spark, tmp_path):
     source, table, ck = (str(tmp_path / p) for p in ("landing", "curated", "ck"))
     header = BATTING.header
