@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from statlake.operators.quality import drop_null_keys
+from statlake.session import listing_many_folders
 from statlake.sources import landing
 from statlake.specs import BATTING, TableSpec
 
@@ -71,19 +72,20 @@ def start_landing_ingest(
 
     Each batch writes a partition of the table in one task, so it adds one file to it at most.
     """
-    lines = landed_line_stream(spark, source, files_per_trigger)
-    lines = lines.where(F.col("file_name").endswith(f"/{spec.name}.csv") | (F.col("file_name") == f"{spec.name}.csv"))
-    rows = drop_null_keys(landing.parse_by_position(lines, spec), spec.required)
-    rows = rows.repartition(*spec.partition_by) if spec.partition_by else rows
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table_path)
-        .partitionBy(*spec.partition_by)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with listing_many_folders(spark):
+        lines = landed_line_stream(spark, source, files_per_trigger)
+        lines = lines.where(F.col("file_name").endswith(f"/{spec.name}.csv") | (F.col("file_name") == f"{spec.name}.csv"))
+        rows = drop_null_keys(landing.parse_by_position(lines, spec), spec.required)
+        rows = rows.repartition(*spec.partition_by) if spec.partition_by else rows
+        writer = (
+            rows.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .option("path", table_path)
+            .partitionBy(*spec.partition_by)
+            .outputMode("append")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        return writer.start()
 
 
 def read_curated(spark: SparkSession, table_path: str, spec: TableSpec = BATTING) -> DataFrame:
