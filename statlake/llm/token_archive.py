@@ -23,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statlake.llm.bpe import encoder
-from statlake.llm.words import pieces
+from statlake.llm.words import ODD, pieces
 
 BLOCK_IDS = 1 << 19
 LEAST_COUNT = 4  # rules for rarer pairs take more room than they save
+BUCKET_BITS = 17  # pairs are first counted in this many bits of their hashes, which fit into a processor's cache
 
 BLOCKS = "shard int, block int, n_ids long, first_doc long, last_doc long, first_rule long, rules binary, lengths binary, symbols binary, docs binary, sizes binary"
 
@@ -46,43 +47,72 @@ def compress(ids: np.ndarray, least_count: int = LEAST_COUNT) -> Grammar:
     first_rule = int(symbols.max(initial=0)) + 1
     lengths = np.ones(first_rule, np.uint32)
     rules = [np.zeros((0, 2), np.int64)]
+    hopeful = np.ones(len(symbols), bool)  # whether the pair that begins here may still become a rule
     while True:
-        new, symbols = _replace_frequent(symbols, len(lengths), least_count)
-        if not len(new):
+        at, pairs, known, count = _frequent(symbols, hopeful, least_count)
+        if not len(known):
             break
-        rules.append(new)
-        lengths = np.concatenate([lengths, lengths[new].sum(axis=1, dtype=np.uint32)])
+        new = _compatible(known[np.argsort(-count, kind="stable")])
+        rules.append(np.stack([new >> 32, new & 0xFFFFFFFF], axis=1))
+        symbols, hopeful = _replace(symbols, hopeful, at, pairs, new, len(lengths))
+        lengths = np.concatenate([lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32)])
     return Grammar(first_rule, np.concatenate(rules).astype(np.uint32), lengths[first_rule:], symbols.astype(np.uint32))
 
 
-def _replace_frequent(symbols: np.ndarray, number: int, least_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the pairs to replace, and the sequence with symbol number + i in place of pair i."""
-    apart = _apart(symbols)
-    pairs = (symbols[:-1] << 32) | symbols[1:]
-    known, count = np.unique(pairs[apart], return_counts=True)
-    often = np.flatnonzero(count >= max(least_count, count.max(initial=0) / 10))
-    often = known[often[np.argsort(-count[often], kind="stable")]]
+def _frequent(symbols: np.ndarray, hopeful: np.ndarray, least_count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs at least a tenth as frequent as the first, with their counts; before them, places and pairs that include all of theirs.
+
+    A pair is at most as frequent as its bucket, so only pairs in full buckets are sorted. It never
+    becomes more frequent either: places of pairs rarer than least_count are struck off `hopeful`.
+    """
+    at = np.flatnonzero(hopeful[:-1] & _apart(symbols))
+    pairs = (symbols[at] << 32) | symbols[at + 1]
+    if not len(pairs):
+        return at, pairs, pairs, pairs
+    bucket = _bucket(pairs)
+    size = np.bincount(bucket)
+    hopeful[at[(size < least_count)[bucket]]] = False
+    one = pairs[(bucket == size.argmax()).argmax()]
+    near = np.flatnonzero((size >= max(least_count, np.count_nonzero(pairs == one) / 10))[bucket])
+    at, pairs = at[near], pairs[near]
+    known, count = np.unique(pairs, return_counts=True)
+    often = count >= max(least_count, count.max(initial=0) / 10)
+    return at, pairs, known[often], count[often]
+
+
+def _bucket(pairs: np.ndarray) -> np.ndarray:
+    return ((pairs.view(np.uint64) * ODD) >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+
+
+def _compatible(pairs: np.ndarray) -> np.ndarray:
+    """The pairs to replace in one pass, sorted: no symbol ends one of them and begins another. Earlier pairs come first."""
     begins, ends, chosen = set(), set(), []
-    for pair, a, b in zip(often.tolist(), (often >> 32).tolist(), (often & 0xFFFFFFFF).tolist(), strict=True):
+    for pair, a, b in zip(pairs.tolist(), (pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist(), strict=True):
         if a not in ends and b not in begins:
             begins.add(a)
             ends.add(b)
             chosen.append(pair)
-    if not chosen:
-        return np.zeros((0, 2), np.int64), symbols
-    rules = np.sort(np.array(chosen, np.int64))
-    new = np.stack([rules >> 32, rules & 0xFFFFFFFF], axis=1)
-    is_begin, is_end = np.zeros((2, number), bool)
-    is_begin[new[:, 0]] = True
-    is_end[new[:, 1]] = True
-    at = np.flatnonzero(is_begin[symbols[:-1]] & is_end[symbols[1:]] & apart)
-    rule = np.searchsorted(rules, pairs[at])
-    found = rules[np.minimum(rule, len(rules) - 1)] == pairs[at]
+    return np.sort(np.array(chosen, np.int64))
+
+
+def _replace(
+    symbols: np.ndarray, hopeful: np.ndarray, at: np.ndarray, pairs: np.ndarray, rules: np.ndarray, number: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Put symbol number + i in place of pair rules[i]; pairs with a new symbol are hopeful."""
+    meant = np.zeros(1 << BUCKET_BITS, bool)
+    meant[_bucket(rules)] = True
+    near = meant[_bucket(pairs)]
+    at, pairs = at[near], pairs[near]
+    rule = np.searchsorted(rules, pairs)
+    found = rules[np.minimum(rule, len(rules) - 1)] == pairs
     at, rule = at[found], rule[found]
     symbols[at] = number + rule
     kept = np.ones(len(symbols), bool)
     kept[at + 1] = False
-    return new, symbols[kept]
+    hopeful[at] = True
+    hopeful[at - (at > 0)] = True
+    hopeful[at - 2 * (at > 1)] = True  # the symbol before may have been taken into the one before it
+    return symbols[kept], hopeful[kept]
 
 
 def _apart(symbols: np.ndarray) -> np.ndarray:

@@ -55,6 +55,15 @@ def test_no_frequent_pair_is_left():
         assert [len(expand(g._replace(symbols=np.array([g.first_rule + i])))) for i in range(len(g.rules))] == g.lengths.tolist()
 
 
+def test_passes_sort_only_pairs_that_may_be_frequent(monkeypatch):
+    ids = np.minimum(np.random.default_rng(6).geometric(0.01, 50000), 900)
+    plain, sorted_pairs = np.unique, []
+    monkeypatch.setattr(np, "unique", lambda x, **how: sorted_pairs.append(len(x)) or plain(x, **how))
+    g = compress(ids)
+    assert max(pair_counts(g.symbols.tolist()).values()) < 4
+    assert sum(sorted_pairs) < 2 * len(ids)
+
+
 @pytest.mark.parametrize("n", [2, 7, 8, 500_000])
 def test_runs_of_one_id_shrink(n):
     g = compress(np.full(n, 3, np.uint32))
