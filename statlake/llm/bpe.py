@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from statlake.llm.storage import returning_memory
 from statlake.llm.words import LOWER, SAME, byte_class, hash_ranges, pieces, text_bytes
 
 LEAF_CHARS = 4096
@@ -284,6 +285,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     alike; other columns of `docs` are ignored.
     """
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):

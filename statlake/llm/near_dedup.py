@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from statlake.llm.blocks import cells, deal_pairs
 from statlake.llm.components import connected_components
-from statlake.llm.storage import stored
+from statlake.llm.storage import returning_memory, stored
 from statlake.llm.words import LOWER, NOT_SPACE, mix, pieces, words_of
 
 SHINGLE = 5
@@ -104,6 +104,7 @@ def long_signatures(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(signatures(sets, starts, LONG_PLACES) & 1, axis=1).view(np.uint64)
 
 
+@returning_memory
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in _small(batch):
@@ -136,6 +137,7 @@ def _small(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _keys(edges: np.ndarray):
     """File each signature under every place: its chunk without that place. A key's last six bits are the place."""
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = _HASH[:PLACES][::-1]
         for batch in batches:
@@ -201,6 +203,7 @@ def _first_shared(differs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return (np.repeat(errors, np.diff(edges), axis=1) == differs).argmax(axis=1)
 
 
+@returning_memory
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in _small(batch):
@@ -218,6 +221,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+@returning_memory
 def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ends = np.cumsum(batch.column("n_shingles").to_numpy())
@@ -236,6 +240,7 @@ def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _confirm(percent: int):
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statlake.llm.samples import held_out, labelled_slices
+from statlake.llm.storage import return_memory
 from statlake.llm.words import pieces, text_bytes
 
 CHUNK = 512
@@ -144,9 +145,11 @@ def quality(net: ByteCnn, text: str | Column = "text") -> Column:
     """The probability that a text has label 1, as a column. NULL counts as empty."""
 
     @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
-        batch = pa.record_batch({"text": pa.array(column, pa.large_string(), from_pandas=True)})
-        return pd.Series(np.concatenate([net.score(*text_bytes(p.column(0))) for p in pieces(batch)] or [np.zeros(0)]))
+    def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for column in columns:
+            batch = pa.record_batch({"text": pa.array(column, pa.large_string(), from_pandas=True)})
+            yield pd.Series(np.concatenate([net.score(*text_bytes(p.column(0))) for p in pieces(batch)] or [np.zeros(0)]))
+        return_memory()
 
     return score(F.col(text).cast("string") if isinstance(text, str) else text)
 

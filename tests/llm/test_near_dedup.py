@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from statlake.llm import near_dedup, storage
 from statlake.llm.components import connected_components
 from statlake.llm.near_dedup import limits, long_signatures, near_duplicates, signatures
 
@@ -106,6 +108,19 @@ def test_long_words_of_two_letters_in_regular_order_are_different_words(spark):
     assert all(r.kept for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect())
 
 
+def test_tasks_give_their_workers_free_memory_back(monkeypatch):
+    given_back = []
+    monkeypatch.setattr(storage, "return_memory", lambda: given_back.append(True))
+    docs = pa.record_batch({"doc_id": [1, 2], "text": ["a b c d e f", "g"]})
+    for task in (near_dedup._sketch, near_dedup._sets):
+        batches = task(iter([docs, docs]))
+        assert next(batches).num_rows == 2
+        assert not given_back
+        assert next(batches).num_rows == 2
+        assert list(batches) == []
+        assert given_back.pop()
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
