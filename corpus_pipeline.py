@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statlake.llm import bpe, decontaminate, near_dedup, pii_spans, quality_cnn
 from statlake.llm.jobs import tokenizer_file
+from statlake.llm.selection import rows_numbered
 from statlake.llm.storage import stored
 from statlake.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = groups.join(numbered.select("row", "doc.doc_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))["row"]
     kept = groups.groupBy("component", F.when(F.col("blank"), F.col("doc_id"))).agg(first.alias("row")).select("row")
-    return numbered.join(kept, "row", "left_semi").select("doc.*")
+    return rows_numbered(numbered, F.col("row"), kept).select("doc.*")
 
 
 def drop_leaked_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ one error. All pairs within the distance meet, and each link is confirmed on the
 other similarities, the distance and the number of chunks are chosen to miss no more pairs.
 
 Groups are never expanded into all pairs. Equal sets are one class. The members of a key are first
-compared with the key's smallest and largest member only; what that connects needs no more
-comparison. Members of a key that are still in different components are then compared by a longer
+compared with the key's smallest and largest member only, on full sets unless their signatures
+are far apart; what that connects needs no more comparison. Members of a key that are still in different components are then compared by a longer
 signature, in blocks spread over many tasks: first each only with its nearest, which joins most of
 what belongs together, and at last every pair of different components that the signatures allow.
 """
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from statlake.llm.blocks import cells, deal_pairs
 from statlake.llm.components import connected_components
+from statlake.llm.selection import rows_numbered
 from statlake.llm.storage import returning_memory, stored
 from statlake.llm.words import LOWER, NOT_SPACE, mix, pieces, words_of
 
@@ -38,6 +39,8 @@ LONG_PLACES = 1024  # of one bit each, which tells more about the similarity tha
 #: Shares of the pairs just similar enough that the short and the long signature may miss.
 MISSED = 1e-4
 LONG_MISSED = 5e-5
+#: The share that the short signature may miss of pairs that already share a key.
+FAR_MISSED = 1e-10
 MOST_ROWS = 4096  # rows hashed together: twelve bits of a sort key
 MOST_SHINGLES = 1 << 20  # shingles that get their long signatures together
 _SEED = np.random.default_rng(20240501)
@@ -150,8 +153,8 @@ def _keys(edges: np.ndarray):
                 keys[:, low:high] = terms[:, low:high].sum(axis=1, dtype=np.uint64, keepdims=True) - terms[:, low:high]
             left_out = np.arange(PLACES, dtype=np.uint64)
             keys = (mix(keys + left_out * turn) & ~np.uint64(PLACES - 1)) | left_out
-            own = {c: pa.array(np.repeat(batch.column(c).to_numpy(), PLACES)) for c in ("member", "n_shingles")}
-            yield pa.record_batch({"key": pa.array(keys.ravel().view(np.int64))} | own)
+            member = np.repeat(batch.column("member").to_numpy(), PLACES)
+            yield pa.record_batch({"key": pa.array(keys.ravel().view(np.int64)), "member": pa.array(member)})
 
     return run
 
@@ -160,6 +163,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
+def _not_far(percent: int):
+    """Leave out pairs whose signatures differ in more places than those of similar sets ever do."""
+    far = next(d for d in range(PLACES + 1) if _exceeding(percent, PLACES, 8, d) <= FAR_MISSED)
+
+    @returning_memory
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                differs = _matrix(batch.column("places_of_a")) != _matrix(batch.column("places_of_b"))
+                yield batch.select(["a", "b"]).filter(pa.array(np.count_nonzero(differs, axis=1) <= far))
+
+    return run
+
+
 def _close_pairs(nearest: bool, most: Limits):
     """Pairs of a cell in different components whose signatures and sizes allow a link.
 
@@ -239,6 +256,11 @@ def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             low = high
 
 
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Signatures of texts. Two functions given to mapInArrow in a row would hold two Python workers for each task."""
+    return _long_signatures(_sets(batches))
+
+
 def _confirm(percent: int):
     @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,34 +299,35 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .agg(F.min("doc_id").alias("member"), F.first("places").alias("places")),
         "classes",
     )
-    keys = classes.select("member", "n_shingles", "places").mapInArrow(_keys(most.edges), "key long, member long, n_shingles long")
+    keys = classes.select("member", "places").mapInArrow(_keys(most.edges), "key long, member long").repartition("key")
     hubs = (
         keys.groupBy("key")
-        .agg(
-            F.min("member").alias("low"),
-            F.max("member").alias("high"),
-            F.min_by("n_shingles", "member").alias("low_size"),
-            F.max_by("n_shingles", "member").alias("high_size"),
-            F.count("*").alias("group_rows"),
-        )
+        .agg(F.min("member").alias("low"), F.max("member").alias("high"), F.count("*").alias("group_rows"))
         .where("low < high")
     )
     filed = stored(keys.join(hubs, "key"), "filed")
-    ends = [F.struct(F.col(end).alias("hub"), F.col(f"{end}_size").alias("hub_size")) for end in ("low", "high")]
-    stars = filed.select("member", "n_shingles", F.inline(F.array(*ends))).where("hub != member")
-    alike = F.least("hub_size", "n_shingles") * 100 >= F.greatest("hub_size", "n_shingles") * percent
-    pairs = stars.where(alike).select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b"))
-
-    wanted = filed.select(F.col("member").alias("doc_id")).distinct()
-    schema = "member long, n_shingles long, shingles binary"
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_sets, schema), "sets")
+    stars = filed.select("member", F.explode(F.array("low", "high")).alias("hub")).where("hub != member")
+    pairs = stars.select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct()
+    for side in ("a", "b"):
+        own = [F.col("member").alias(side), F.col("n_shingles").alias(f"size_of_{side}"), F.col("places").alias(f"places_of_{side}")]
+        pairs = pairs.join(classes.select(*own), side)
+    alike = F.least("size_of_a", "size_of_b") * 100 >= F.greatest("size_of_a", "size_of_b") * percent
+    pairs = pairs.where(alike).select("a", "b", "places_of_a", "places_of_b").mapInArrow(_not_far(percent), "a long, b long")
+
+    slots = F.lit(8 * max(1, classes.count()))
     confirm = _confirm(percent)
 
+    def texts_of(members: DataFrame) -> DataFrame:
+        """Texts of these members, and of few others whose ids hash alike."""
+        chosen = members.select(F.pmod(F.xxhash64("member"), slots))
+        return rows_numbered(texts.where("doc_id IS NOT NULL"), F.pmod(F.xxhash64("doc_id"), slots), chosen)
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs.distinct(), "pairs")
-        involved = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct(), "member", "left_semi")
+        involved = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("member")))
+        sets = involved.mapInArrow(_sets, "member long, n_shingles long, shingles binary").select("member", "shingles").repartition("member")
         for side in ("a", "b"):
-            pairs = pairs.join(involved.select(F.col("member").alias(side), F.col("shingles").alias(f"set_of_{side}")), side)
+            pairs = pairs.join(sets.select(F.col("member").alias(side), F.col("shingles").alias(f"set_of_{side}")), side)
         return pairs.mapInArrow(confirm, "a long, b long")
 
     links = stored(confirmed(pairs), "star-links")
@@ -324,8 +347,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         )
         placed = placed.join(split, "key", "left_semi")
         if described is None:  # later on, no other keys are split
-            needed = sets.join(placed.select("member").distinct(), "member", "left_semi")
-            described = stored(needed.mapInArrow(_long_signatures, "member long, n_shingles long, places binary, bits binary"), "described")
+            schema = "member long, n_shingles long, places binary, bits binary"
+            described = stored(texts_of(placed.select("member")).mapInArrow(_described, schema), "described")
         rest = deal_pairs(placed.join(described, "member"), ["key"], split, "member", 1024)
         more = stored(confirmed(rest.mapInArrow(_close_pairs(nearest, most), "a long, b long")), "more-links")
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))

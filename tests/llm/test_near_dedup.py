@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import corpus_pipeline
 from statlake.llm import near_dedup, storage
 from statlake.llm.components import connected_components
 from statlake.llm.near_dedup import limits, long_signatures, near_duplicates, signatures
+from statlake.llm.selection import rows_numbered
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -95,6 +97,32 @@ def test_corpus_keeps_texts_without_an_id_of_their_own(spark):
     assert kept.count() == 3
 
 
+def test_corpus_groups_are_found_without_shuffling_texts(spark, monkeypatch, capsys):
+    def plan_checked(rows, purpose):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        assert not re.findall(r"\) Exchange\s+Input \[\d+\]: \[[^\]]*\b(?:text|doc)#", plan), purpose
+        return storage.stored(rows, purpose)
+
+    monkeypatch.setattr(near_dedup, "stored", plan_checked)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        docs = spark.createDataFrame([(1, "a b c d e f", ""), (2, "A b c d e f", ""), (3, "g", "")], SCHEMA)
+        kept = plan_checked(corpus_pipeline.keep_one_of_each_group(spark, docs, ""), "kept")
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rows_are_picked_by_number(spark):
+    chosen = [-40000, -1, 0, 1, 7, 8, 9, 32768, 32769, 65536, 1 << 33, (1 << 33) + 5, None]
+    near = {n + d for n in chosen if n is not None for d in (-1, 0, 1)}
+    rows = spark.createDataFrame([(n, str(n)) for n in [*near, 7, None]], "n long, name string")
+    got = rows_numbered(rows, rows.n, spark.createDataFrame([(n,) for n in [*chosen, 9]], "m long")).collect()
+    assert sorted(map(tuple, got)) == sorted((n, str(n)) for n in [*chosen[:-1], 7])
+
+
 def test_ids_may_be_null_or_repeated(spark):
     rows = [(None, "a b c d e f", ""), (5, "a b c d e f", ""), (5, "q r", ""), (7, "q r", ""), (None, "only here", ""), (None, None, "")]
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()), key=str)
