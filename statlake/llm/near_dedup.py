@@ -9,11 +9,14 @@ that place left out: two signatures meet under a key exactly when that chunk all
 one error. All pairs within the distance meet, and each link is confirmed on the full sets. For
 other similarities, the distance and the number of chunks are chosen to miss no more pairs.
 
-Groups are never expanded into all pairs. Equal sets are one class. The members of a key are first
-compared with the key's smallest and largest member only, on full sets unless their signatures
-are far apart; what that connects needs no more comparison. Members of a key that are still in different components are then compared by a longer
-signature, in blocks spread over many tasks: first each only with its nearest, which joins most of
-what belongs together, and at last every pair of different components that the signatures allow.
+Groups are never expanded into all pairs. Equal sets are one class. Each member is first compared
+with the smallest member that it shares a key with, and two members alone under a key with each
+other, on full sets unless their signatures are far apart; what that connects needs no more
+comparison. Members of a key that are still in different components are then compared in blocks
+spread over many tasks, by a longer signature and by two bytes of every shingle. Those never count
+too few common shingles, so hardly a pair but the links leaves its block, even where very many
+texts are almost similar enough. First each member gives only its nearest, which joins most of what
+belongs together, and at last every such pair of different components.
 """
 
 from __future__ import annotations
@@ -178,7 +181,7 @@ def _not_far(percent: int):
 
 
 def _close_pairs(nearest: bool, most: Limits):
-    """Pairs of a cell in different components whose signatures and sizes allow a link.
+    """Pairs of a cell in different components whose signatures, sizes and short shingles allow a link.
 
     A pair is given under the first key that it shares, and no other. With `nearest`, each member
     gives only its nearest of the members after it.
@@ -191,6 +194,7 @@ def _close_pairs(nearest: bool, most: Limits):
             )
             short = _matrix(cell.column("places"))
             bits = _matrix(cell.column("bits")).view(np.uint64)
+            shingles = [np.frombuffer(x.as_buffer(), np.uint16) for x in cell.column("short_shingles")]
             left_out = cell.column("key")[0].as_py() & (PLACES - 1)
             within = cell.column("block_a")[0] == cell.column("block_b")[0]
             for i in range(len(member) - 1):
@@ -205,6 +209,9 @@ def _close_pairs(nearest: bool, most: Limits):
                 if len(at):
                     new = _first_shared(short[at] != short[i], most.edges) == left_out
                     at, apart = at[new], apart[new]
+                if len(at):
+                    enough = _most_shared(shingles[i], [shingles[j] for j in at]) * (100 + most.percent) >= most.percent * (size[at] + size[i])
+                    at, apart = at[enough], apart[enough]
                 if nearest and len(at):
                     at = at[[apart.argmin()]]
                 if len(at):
@@ -214,6 +221,13 @@ def _close_pairs(nearest: bool, most: Limits):
     return run
 
 
+def _most_shared(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of the other sets shares with this one, or a few more: equal shingles are equal when cut short."""
+    inside = np.zeros(1 << 16, bool)
+    inside[own] = True
+    return np.array([np.count_nonzero(inside[x]) for x in others])
+
+
 def _first_shared(differs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The first place under which each pair meets, from the places where their signatures differ."""
     errors = np.add.reduceat(differs, edges[:-1], axis=1, dtype=np.int64)
@@ -252,12 +266,13 @@ def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             columns = {c: part.column(c) for c in ("member", "n_shingles")}
             columns["places"] = pa.array([x.tobytes() for x in signatures(sets, starts)], pa.binary())
             columns["bits"] = pa.array([x.tobytes() for x in long_signatures(sets, starts)], pa.binary())
+            columns["short_shingles"] = pa.array([x.tobytes() for x in np.split(sets.astype(np.uint16), starts[1:])], pa.binary())
             yield pa.record_batch(columns)
             low = high
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of texts. Two functions given to mapInArrow in a row would hold two Python workers for each task."""
+    """Signatures and short shingles of texts. Two functions given to mapInArrow in a row would hold two Python workers for each task."""
     return _long_signatures(_sets(batches))
 
 
@@ -306,8 +321,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         .where("low < high")
     )
     filed = stored(keys.join(hubs, "key"), "filed")
-    stars = filed.select("member", F.explode(F.array("low", "high")).alias("hub")).where("hub != member")
-    pairs = stars.select(F.least("hub", "member").alias("a"), F.greatest("hub", "member").alias("b")).distinct()
+    stars = filed.groupBy("member").agg(F.min("low").alias("a")).where("a < member").select("a", F.col("member").alias("b"))
+    pairs = stars.union(filed.where("group_rows = 2").select("low", "high")).distinct()
     for side in ("a", "b"):
         own = [F.col("member").alias(side), F.col("n_shingles").alias(f"size_of_{side}"), F.col("places").alias(f"places_of_{side}")]
         pairs = pairs.join(classes.select(*own), side)
@@ -347,7 +362,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         )
         placed = placed.join(split, "key", "left_semi")
         if described is None:  # later on, no other keys are split
-            schema = "member long, n_shingles long, places binary, bits binary"
+            schema = "member long, n_shingles long, places binary, bits binary, short_shingles binary"
             described = stored(texts_of(placed.select("member")).mapInArrow(_described, schema), "described")
         rest = deal_pairs(placed.join(described, "member"), ["key"], split, "member", 1024)
         more = stored(confirmed(rest.mapInArrow(_close_pairs(nearest, most), "a long, b long")), "more-links")

@@ -61,6 +61,27 @@ def test_groups_equal_brute_force(spark, percent):
     assert {r.doc_id: tuple(r)[1:] for r in got} == plain(rows, percent)
 
 
+def test_texts_almost_similar_enough_are_not_paired_with_each_other(spark, monkeypatch):
+    paired = []
+
+    def counted(rows, purpose):
+        out = storage.stored(rows, purpose)
+        paired.append(out.count() if purpose == "pairs" else 0)
+        return out
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):  # most two of them share about 75 percent, some more than 80
+        words = [f"w{k}" for k in range(144)]
+        for k in rng.sample(range(7, 137, 5), 2):
+            words[k] = f"own{i}x{k}"
+        rows.append((i, " ".join(words), ""))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), 80).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == plain(rows, 80)
+    assert sum(paired) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_signatures_miss_few_pairs_just_similar_enough(percent):
     rng = np.random.default_rng(4)
